@@ -6,6 +6,9 @@ generation and never leaves the JVM.
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,3 +74,41 @@ def strict_readings(df: DataFrame, line: str = "line", keep: tuple[str, ...] = (
     guard = F.when(~F.col("valid"),
                    F.raise_error(F.concat(F.lit("malformed sensor line: "), F.col(line).substr(1, 200))))
     return parsed.where(F.coalesce(guard.cast("boolean"), F.lit(True))).select(*keep, "id", "ts", "vc")
+
+
+_DIGITS = re.compile(r"[+-]?[0-9]+")
+_INT64 = (-(1 << 63), (1 << 63) - 1)
+_INT32 = (-(1 << 31), (1 << 31) - 1)
+
+
+def _number(text, bounds):
+    if not isinstance(text, str) or _DIGITS.fullmatch(text) is None:
+        return None
+    value = int(text)
+    return value if bounds[0] <= value <= bounds[1] else None
+
+
+def parse_reading_text(line: str) -> tuple[str, int, int] | None:
+    """The same rule as :func:`reading_fields`, for one line in Python user code."""
+    if line is None:
+        return None
+    parts = line.rstrip(" ").split(" ")
+    if len(parts) < 3:
+        return None
+    ts, vc = _number(parts[1], _INT64), _number(parts[2], _INT32)
+    if ts is None or vc is None:
+        return None
+    return parts[0], ts, vc
+
+
+def parse_reading_batch(batch: pd.DataFrame, line: str = "line") -> pd.DataFrame:
+    """Valid readings of a pandas batch of sensor lines: ``log_offset, id, ts, vc``."""
+    parsed = batch[line].map(parse_reading_text)
+    ok = parsed.notna()
+    good = parsed[ok]
+    return pd.DataFrame({
+        "log_offset": batch.loc[ok, "log_offset"].astype("int64").to_numpy(),
+        "id": [p[0] for p in good],
+        "ts": pd.array([p[1] for p in good], dtype="int64"),
+        "vc": pd.array([p[2] for p in good], dtype="int32"),
+    })

@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from eventide.session import ship_package
+
 
 class TaskMapper:
     """User code for :func:`map_with_resource`: override the three hooks."""
@@ -46,4 +48,5 @@ def map_with_resource(df: DataFrame, mapper: TaskMapper, schema: str) -> DataFra
         finally:
             mapper.teardown(task)
 
+    ship_package(df.sparkSession)
     return df.mapInPandas(run, schema)

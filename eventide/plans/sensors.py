@@ -182,3 +182,10 @@ SELECT user_id, make_timestamp((ts - ts % 5) * 1000000) AS window_start,
 FROM m WHERE seen IS NULL OR seen < ts - ts % 5 + 5
 GROUP BY 1, 2, 3
 """
+
+
+def sharded_sensor_source(spark: SparkSession, folder: str, shards: int = 3) -> DataFrame:
+    """Readings of the raw feed read through ``shards`` parallel user-defined shard readers."""
+    from eventide.session import table_path
+    from eventide.sources.sharded import read_sharded
+    return read_sharded(spark, table_path(folder, "sensor_feed"), shards)

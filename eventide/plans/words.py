@@ -17,7 +17,7 @@ from eventide.functions.parsing import tokens
 from eventide.functions.time import tumbling_bounds
 from eventide.operators.running import running_aggregate, running_sum
 from eventide.operators.windows import count_window_sums, gap_sessions
-from eventide.session import new_run_dir
+from eventide.session import new_run_dir, ship_package
 from eventide.sources.tables import read_log
 
 
@@ -164,6 +164,7 @@ def window_process(toks: DataFrame, size_s: float, fn: WindowFn, schema: str, ke
     """
     start, end = tumbling_bounds(F.col("received_at"), size_s)
     framed = toks.withColumns({"window_start": start, "window_end": end})
+    ship_package(toks.sparkSession)
     return framed.groupBy("window_start", "window_end", *keys).applyInPandas(fn, schema)
 
 

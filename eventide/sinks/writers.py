@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.json import json_payload
+from eventide.session import ship_package
 from eventide.streaming.runner import drain
 
 
@@ -119,6 +120,7 @@ def write_per_task(df: DataFrame, open_writer: Callable[[], RecordWriter]) -> No
         finally:
             writer.close()
 
+    ship_package(df.sparkSession)
     df.foreachPartition(run)
 
 
@@ -161,6 +163,7 @@ def write_key_values(pairs: DataFrame, open_client: Callable[[], KeyValueClient]
         finally:
             client.close()
 
+    ship_package(pairs.sparkSession)
     pairs.select("key", "value").foreachPartition(run)
 
 
@@ -218,6 +221,7 @@ def index_documents(docs: DataFrame, open_client: Callable[[], IndexClient], flu
         finally:
             client.close()
 
+    ship_package(docs.sparkSession)
     docs.select("index", "doc_id", "source").foreachPartition(run)
 
 

@@ -329,3 +329,13 @@ INGEST_MARKETING_EVENTS_SQL = "SELECT DISTINCT *, make_timestamp(ts_ms * 1000) A
 INGEST_ORDER_LOG_SQL = "SELECT DISTINCT *, make_timestamp(event_time * 1000000) AS event_ts FROM order_log"
 INGEST_RECEIPT_LOG_SQL = "SELECT DISTINCT *, make_timestamp(event_time * 1000000) AS event_ts FROM receipt_log"
 INGEST_LOGIN_LOG_SQL = "SELECT DISTINCT *, make_timestamp(ts * 1000000) AS event_time FROM login_log"
+
+INGEST_SENSOR_FEED_SQL = """
+WITH p AS (SELECT log_offset, received_at, string_split(rtrim(line, ' '), ' ') AS f FROM sensor_feed)
+SELECT log_offset, f[1] AS id, TRY_CAST(f[2] AS BIGINT) AS ts, TRY_CAST(f[3] AS INTEGER) AS vc,
+       make_timestamp(TRY_CAST(f[2] AS BIGINT) * 1000000) AS event_time, received_at
+FROM p
+WHERE len(f) >= 3
+  AND regexp_full_match(f[2], '[+-]?[0-9]+') AND regexp_full_match(f[3], '[+-]?[0-9]+')
+  AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL
+"""

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from eventide.session import ship_package
+
 
 def _gather(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     frames = [c for c in chunks if len(c)]
@@ -44,6 +46,7 @@ def _running_count(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 def keyed_running_count(tokens: DataFrame) -> DataFrame:
     """Stream of tokens ``(log_offset, position, word)`` → each token with its word's
     updated total, from per-word state."""
+    ship_package(tokens.sparkSession)
     return (tokens.groupBy("word")
             .applyInPandasWithState(_running_count, RUNNING_COUNT_OUT, RUNNING_COUNT_STATE, "append",
                                     GroupStateTimeout.NoTimeout))
@@ -74,6 +77,7 @@ def _running_max(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
 def keyed_running_max(readings: DataFrame) -> DataFrame:
     """Stream of readings → per reading, the sensor's maximum level so far with the
     sensor's first ``ts``."""
+    ship_package(readings.sparkSession)
     return (readings.groupBy("id")
             .applyInPandasWithState(_running_max, RUNNING_MAX_OUT, RUNNING_MAX_STATE, "append",
                                     GroupStateTimeout.NoTimeout))
@@ -113,5 +117,6 @@ def _pair_once(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) ->
 def keyed_pair_once(tagged: DataFrame) -> DataFrame:
     """Stream of ``(tx_id, side, off, t, order_id, pay_channel)`` records → consume-once
     pairs; state holds at most one waiting record per key."""
+    ship_package(tagged.sparkSession)
     return (tagged.groupBy("tx_id")
             .applyInPandasWithState(_pair_once, PAIR_OUT, PAIR_STATE, "append", GroupStateTimeout.NoTimeout))

@@ -65,3 +65,26 @@ def test_task_mapper_equals_column_parser(spark, odd):
     assert _rows(got, ["log_offset", "id", "ts", "vc"]) == _rows(want, ["log_offset", "id", "ts", "vc"])
     tasks = {r["task"] for r in got.select("task").distinct().collect()}
     assert tasks and all(t.startswith("stage-") for t in tasks)
+
+
+@pytest.mark.parametrize("shards", [1, 3, 7])
+def test_sharded_source_same_for_any_shard_count(spark, odd, shards):
+    from eventide.plans.sensors import sharded_sensor_source
+    got = sharded_sensor_source(spark, odd, shards)
+    assert got.rdd.getNumPartitions() == shards
+    want = readings(read_log(spark, odd, "sensor_feed"))
+    assert _rows(got, ["log_offset", "id", "ts", "vc"]) == _rows(want, ["log_offset", "id", "ts", "vc"])
+
+
+def test_sharded_stream_reader(spark, odd, scratch):
+    import os
+    import shutil
+    from eventide.sources.sharded import stream_sharded
+    from eventide.streaming.runner import append_to_files
+    landing = os.path.join(scratch, "feed")
+    os.makedirs(landing)
+    shutil.copy(os.path.join(odd, "sensor_feed.parquet"), os.path.join(landing, "a.parquet"))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    append_to_files(stream_sharded(spark, landing, 3), out, ckpt)
+    want = readings(read_log(spark, odd, "sensor_feed"))
+    assert _rows(spark.read.parquet(out), ["log_offset", "id", "ts", "vc"]) == _rows(want, ["log_offset", "id", "ts", "vc"])

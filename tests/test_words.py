@@ -90,3 +90,25 @@ def test_sliding_puts_each_token_in_two_windows(spark, sf001):
     totals = {r["word"]: r["n"] for r in words.batch_word_count(spark, sf001).collect()}
     slid = words.sliding_window_word_sum(spark, sf001).groupBy("word").agg(F.sum("n").alias("s"))
     assert {r["word"]: r["s"] for r in slid.collect()} == {w: 2 * n for w, n in totals.items()}
+
+
+def test_each_group_streams_runs_across_batches():
+    import pandas as pd
+    # Runs of equal keys split across three batches; the function reads only part of one.
+    batches = [pd.DataFrame({"k": [1, 1, 2], "v": [1, 2, 3]}), pd.DataFrame({"k": [2, 2], "v": [4, 5]}),
+               pd.DataFrame({"k": [2, 3, None], "v": [6, 7, 8]}), pd.DataFrame({"k": [None], "v": [9]})]
+    seen = []
+
+    def fn(key, chunks):
+        vals = [v for c in chunks for v in c["v"]]
+        seen.append((None if pd.isna(key[0]) else key[0], vals))
+        yield pd.DataFrame({"n": [len(vals)]})
+
+    out = list(words.each_group(iter(batches), ["k"], fn))
+    assert seen == [(1, [1, 2]), (2, [3, 4, 5, 6]), (3, [7]), (None, [8, 9])]
+    assert pd.concat(out)["n"].tolist() == [2, 4, 1, 2]
+
+    def first_only(key, chunks):
+        yield next(iter(chunks))[["v"]]
+    got = pd.concat(list(words.each_group(iter(batches), ["k"], first_only)))["v"].tolist()
+    assert got == [1, 2, 3, 7, 8]

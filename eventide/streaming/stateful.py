@@ -1,7 +1,9 @@
 """Per-key streaming state with ``applyInPandasWithState``.
 
-Each function gets one key's rows of a micro-batch, possibly in several chunks and in
-no particular order, so it concatenates and sorts them by arrival order first. Across
+Each function gets one group's rows of a micro-batch, possibly in several chunks and in
+no particular order, so it concatenates and sorts them by arrival order first. Where
+keys are many (words, transaction ids), keys are hashed into a fixed number of state
+groups, because PySpark's per-group call cost would otherwise dominate. Across
 micro-batches, arrival order is the order of the stream. State lives in the query's
 checkpointed state store and survives restarts; none of it expires.
 """
@@ -13,41 +15,57 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.session import ship_package
 
 
-def _gather(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
+def _columns(chunks: Iterator[pd.DataFrame], names: list[str]) -> dict[str, np.ndarray] | None:
+    """The key's rows of this micro-batch as one numpy array per column (None if empty)."""
     frames = [c for c in chunks if len(c)]
     if not frames:
-        return pd.DataFrame()
-    rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    return rows.sort_values(order, kind="stable").reset_index(drop=True)
+        return None
+    if len(frames) == 1:
+        return {n: frames[0][n].to_numpy() for n in names}
+    return {n: np.concatenate([f[n].to_numpy() for f in frames]) for n in names}
 
 
 # --- running count per key ---------------------------------------------------------
 
 RUNNING_COUNT_OUT = "log_offset long, position int, word string, n long"
-RUNNING_COUNT_STATE = "total long"
+# State of one bucket of words: the words seen so far and their totals, as parallel arrays.
+RUNNING_COUNT_STATE = "words array<string>, totals array<long>"
 
 
 def _running_count(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = _gather(chunks, ["log_offset", "position"])
-    if rows.empty:
+    cols = _columns(chunks, ["log_offset", "position", "word"])
+    if cols is None:
         return
-    before = state.get[0] if state.exists else 0
-    n = before + np.arange(1, len(rows) + 1, dtype="int64")
-    state.update((int(n[-1]),))
-    yield pd.DataFrame({"log_offset": rows["log_offset"], "position": rows["position"],
-                        "word": key[0], "n": n})
-
-
-def keyed_running_count(tokens: DataFrame) -> DataFrame:
+    rows = pd.DataFrame(cols).sort_values(["log_offset", "position"], kind="stable")
+    totals = dict(zip(*state.get)) if state.exists else {}
+    within = rows.groupby("word", sort=False).cumcount().to_numpy() + 1
+    before = rows["word"].map(totals).fillna(0).astype("int64").to_numpy()
+    rows["n"] = before + within
+    last = rows.drop_duplicates("word", keep="last")
+    totals.update(zip(last["word"].tolist(), last["n"].tolist()))
+    state.update((list(totals.keys()), list(totals.values())))
+    yield rows[["log_offset", "position", "word", "n"]]
+
+
+def keyed_running_count(tokens: DataFrame, buckets: int | None = None) -> DataFrame:
     """Stream of tokens ``(log_offset, position, word)`` → each token with its word's
-    updated total, from per-word state."""
-    ship_package(tokens.sparkSession)
-    return (tokens.groupBy("word")
+    updated total, from per-word state.
+
+    Words are hashed into ``buckets`` state groups (default: four per shuffle
+    partition); each group keeps its words' totals and handles a micro-batch's tokens
+    with vectorised pandas, so the per-call cost is paid per bucket, not per word.
+    """
+    spark = tokens.sparkSession
+    ship_package(spark)
+    n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (tokens.withColumn("_bucket", F.pmod(F.xxhash64("word"), F.lit(n)))
+            .groupBy("_bucket")
             .applyInPandasWithState(_running_count, RUNNING_COUNT_OUT, RUNNING_COUNT_STATE, "append",
                                     GroupStateTimeout.NoTimeout))
 
@@ -59,18 +77,18 @@ RUNNING_MAX_STATE = "first_ts long, max_vc int"
 
 
 def _running_max(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = _gather(chunks, ["log_offset"])
-    if rows.empty:
+    cols = _columns(chunks, ["log_offset", "ts", "vc"])
+    if cols is None:
         return
+    order = np.argsort(cols["log_offset"], kind="stable")
+    vc = np.maximum.accumulate(cols["vc"][order].astype("int64"))
     if state.exists:
         first_ts, best = state.get
-    else:
-        first_ts, best = int(rows["ts"].iloc[0]), None
-    vc = rows["vc"].astype("int64").cummax()
-    if best is not None:
         vc = np.maximum(vc, best)
-    state.update((int(first_ts), int(vc.iloc[-1])))
-    yield pd.DataFrame({"log_offset": rows["log_offset"], "id": key[0], "ts": first_ts,
+    else:
+        first_ts = int(cols["ts"][order[0]])
+    state.update((int(first_ts), int(vc[-1])))
+    yield pd.DataFrame({"log_offset": cols["log_offset"][order], "id": key[0], "ts": first_ts,
                         "vc": vc.astype("int32")})
 
 
@@ -87,36 +105,61 @@ def keyed_running_max(readings: DataFrame) -> DataFrame:
 
 PAIR_OUT = ("order_offset long, receipt_offset long, order_id long, tx_id string, pay_time long, "
             "receipt_time long, pay_channel string")
-PAIR_STATE = "side int, off long, t long, order_id long, pay_channel string"
+# State of one bucket of transaction ids: the record waiting for each id, as parallel arrays.
+PAIR_STATE = ("tx array<string>, side array<int>, off array<long>, t array<long>, order_id array<long>, "
+              "pay_channel array<string>")
+PAIR_COLUMNS = ["order_offset", "receipt_offset", "order_id", "tx_id", "pay_time", "receipt_time", "pay_channel"]
 
 
 def _pair_once(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = _gather(chunks, ["t", "side", "off"])
-    if rows.empty:
+    cols = _columns(chunks, ["tx_id", "side", "off", "t", "order_id", "pay_channel"])
+    if cols is None:
         return
-    waiting = tuple(state.get) if state.exists else None
+    waiting = {}
+    if state.exists:
+        for tx, *rec in zip(*state.get):
+            waiting[tx] = tuple(rec)
+    order = np.lexsort((cols["off"], cols["side"], cols["t"])).tolist()
+    tx_ids, side, off, t = cols["tx_id"].tolist(), cols["side"].tolist(), cols["off"].tolist(), cols["t"].tolist()
+    oid, chan = cols["order_id"].tolist(), cols["pay_channel"].tolist()
     out = []
-    for rec in rows[["side", "off", "t", "order_id", "pay_channel"]].itertuples(index=False, name=None):
-        rec = (int(rec[0]), int(rec[1]), int(rec[2]),
-               None if pd.isna(rec[3]) else int(rec[3]), None if pd.isna(rec[4]) else rec[4])
-        if waiting is not None and waiting[0] != rec[0]:
-            pay, rcpt = (waiting, rec) if waiting[0] == 0 else (rec, waiting)
-            out.append((pay[1], rcpt[1], pay[3], key[0], pay[2], rcpt[2], rcpt[4]))
-            waiting = None
+    for i in order:
+        tx = tx_ids[i]
+        rec = (side[i], off[i], t[i], _int_or_none(oid[i]), _str_or_none(chan[i]))
+        held = waiting.get(tx)
+        if held is not None and held[0] != rec[0]:
+            pay, rcpt = (held, rec) if held[0] == 0 else (rec, held)
+            out.append((pay[1], rcpt[1], pay[3], tx, pay[2], rcpt[2], rcpt[4]))
+            del waiting[tx]
         else:
-            waiting = rec
-    if waiting is None:
-        state.remove()
+            waiting[tx] = rec
+    if waiting:
+        state.update((list(waiting.keys()), *[list(x) for x in zip(*waiting.values())]))
     else:
-        state.update(waiting)
+        state.remove()
     if out:
-        yield pd.DataFrame(out, columns=["order_offset", "receipt_offset", "order_id", "tx_id", "pay_time",
-                                         "receipt_time", "pay_channel"])
+        yield pd.DataFrame(out, columns=PAIR_COLUMNS)
+
+
+def _int_or_none(v):
+    return None if v is None or v != v else int(v)
+
+
+def _str_or_none(v):
+    return None if v is None or (isinstance(v, float) and v != v) else v
 
 
-def keyed_pair_once(tagged: DataFrame) -> DataFrame:
+def keyed_pair_once(tagged: DataFrame, buckets: int | None = None) -> DataFrame:
     """Stream of ``(tx_id, side, off, t, order_id, pay_channel)`` records → consume-once
-    pairs; state holds at most one waiting record per key."""
-    ship_package(tagged.sparkSession)
-    return (tagged.groupBy("tx_id")
+    pairs; at most one record waits per transaction id.
+
+    Ids are hashed into ``buckets`` state groups (default: four per shuffle partition);
+    a group keeps the waiting records of its ids and walks a micro-batch's records in
+    order, so the per-call cost is paid per bucket, not per id.
+    """
+    spark = tagged.sparkSession
+    ship_package(spark)
+    n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (tagged.withColumn("_bucket", F.pmod(F.xxhash64("tx_id"), F.lit(n)))
+            .groupBy("_bucket")
             .applyInPandasWithState(_pair_once, PAIR_OUT, PAIR_STATE, "append", GroupStateTimeout.NoTimeout))

@@ -29,13 +29,14 @@ def match_once(tagged: DataFrame, key: str, order: list[str], side: str, payload
     ``b_<col>`` for every ``order`` and ``payload`` column, ``a`` being the side-0 record.
     """
     carried = list(dict.fromkeys([*order, side, *payload]))
-    step1 = running_aggregate(tagged.select(key, *carried), [key], order, {
+    step1 = running_aggregate(tagged.select(key, *carried), [key], order, materialize_input=True, aggs={
         "_idx": running_sum(F.lit(1)),
         "_prev": running_max(F.struct(*[F.col(c) for c in carried]), exclusive=True),
     })
     starts = step1.withColumn("_run_start", F.when(
         F.col("_prev").isNull() | (F.col(f"_prev.{side}") == F.col(side)), F.col("_idx")))
-    step2 = running_aggregate(starts, [key], order, {"_start": running_max(F.col("_run_start"))})
+    step2 = running_aggregate(starts, [key], order, {"_start": running_max(F.col("_run_start"))},
+                              materialize_input=True)
     pairs = step2.where((F.col("_idx") - F.col("_start")) % 2 == 1)
 
     def pick(c: str, want_side: int) -> tuple:

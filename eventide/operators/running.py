@@ -26,6 +26,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.session import materialize
+
 # Rows per bucket aimed for; a bucket is what one window task holds for one key.
 MAX_BUCKET_ROWS = 1 << 21
 
@@ -76,17 +78,23 @@ def bucket_width(df: DataFrame, order_col: str, *, min_buckets: int | None = Non
 
 
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: dict[str, Running], *,
-                      bucket_by: tuple[int, int] | None = None) -> DataFrame:
+                      bucket_by: tuple[int, int] | None = None, materialize_input: bool = False) -> DataFrame:
     """Add one column per entry of ``aggs``: its running value per ``keys`` in ``order``.
 
     ``order`` must be a total order within each key (ties give an arbitrary but
     consistent split of equal rows); its first column must be integral and is the one
     cut into buckets. ``bucket_by`` overrides the computed ``(low, width)``.
     Null keys form their own group.
+
+    The input is read three times (bucket bounds, bucket totals, rows); pass
+    ``materialize_input`` when it is expensive to recompute (it holds a shuffle or an
+    explode), so it is computed once and written to the checkpoint folder.
     """
+    if materialize_input:
+        df = materialize(df, "running_input")
     o0 = order[0]
     lo, width = bucket_by if bucket_by is not None else bucket_width(df, o0)
-    bucket = F.floor((F.col(o0) - F.lit(lo)) / F.lit(width)).cast("long")
+    bucket = F.expr(f"(`{o0}` - {int(lo)}L) div {int(width)}L")
     names = list(aggs)
     vals = {f"_v_{i}": aggs[n].expr for i, n in enumerate(names)}
 
@@ -120,6 +128,6 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: di
 
 
 def global_running_aggregate(df: DataFrame, order: list[str], aggs: dict[str, Running], *,
-                             bucket_by: tuple[int, int] | None = None) -> DataFrame:
+                             bucket_by: tuple[int, int] | None = None, materialize_input: bool = False) -> DataFrame:
     """Running aggregates over the whole table in ``order``, without one-task windows."""
-    return running_aggregate(df, [], order, aggs, bucket_by=bucket_by)
+    return running_aggregate(df, [], order, aggs, bucket_by=bucket_by, materialize_input=materialize_input)

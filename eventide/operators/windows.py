@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import tumbling_bounds_seconds
 from eventide.operators.running import (global_running_aggregate, running_aggregate, running_max,
                                         running_sum)
+from eventide.session import materialize
 
 
 def drop_late(df: DataFrame, time_s: str, order: str, size_s: int) -> DataFrame:
@@ -48,7 +49,8 @@ def count_window_sums(df: DataFrame, keys: list[str], order: list[str], value: s
     evenly over the join. Adds ``k`` and ``total``.
     """
     ran = running_aggregate(df, keys, order, {"k": running_sum(F.lit(1)), "_s": running_sum(F.col(value))})
-    ran = ran.withColumn("k", F.col("k").cast("long"))
+    # Read twice below (emitting rows and their size-back partners): computed once.
+    ran = materialize(ran.withColumn("k", F.col("k").cast("long")), "count_window")
     emit = ran.where(F.col("k") % slide == 0)
     back = ran.select(*[F.col(k).alias(f"_b_{k}") for k in keys], (F.col("k") + size).alias("_b_k"),
                       F.col("_s").alias("_b_s"))
@@ -68,11 +70,12 @@ def gap_sessions(df: DataFrame, keys: list[str], time_us: str, gap_us: int, weig
     """
     w = F.col(weight) if weight else F.lit(1)
     points = df.groupBy(*keys, time_us).agg(F.sum(w).alias("_n"))
-    prev = running_aggregate(points, keys, [time_us], {"_prev": running_max(F.col(time_us), exclusive=True)})
+    prev = running_aggregate(points, keys, [time_us], {"_prev": running_max(F.col(time_us), exclusive=True)},
+                             materialize_input=True)
     flagged = prev.withColumn(
         "_start_here", F.when(F.col("_prev").isNull() | (F.col(time_us) - F.col("_prev") > gap_us),
                               F.col(time_us)))
     started = running_aggregate(flagged.drop("_prev"), keys, [time_us],
-                                {"session_start_us": running_max(F.col("_start_here"))})
+                                {"session_start_us": running_max(F.col("_start_here"))}, materialize_input=True)
     return (started.groupBy(*keys, "session_start_us")
             .agg((F.max(time_us) + F.lit(gap_us)).alias("session_end_us"), F.sum("_n").cast("long").alias("n")))

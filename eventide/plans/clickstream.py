@@ -100,7 +100,7 @@ def approx_unique_visitors_hourly(spark: SparkSession, folder: str) -> DataFrame
 def page_views_running(spark: SparkSession, folder: str) -> DataFrame:
     """A global page-view counter emitted on every distinct page-view event, in log order."""
     events = page_view_events(read_log(spark, folder, "user_behavior")).select("log_offset")
-    return (global_running_aggregate(events, ["log_offset"], {"n": running_sum(F.lit(1))})
+    return (global_running_aggregate(events, ["log_offset"], {"n": running_sum(F.lit(1))}, materialize_input=True)
             .select("log_offset", F.col("n").cast("long").alias("n")))
 
 
@@ -115,7 +115,7 @@ def running_distinct_count(events: DataFrame, key: str, order: str) -> DataFrame
               .select(order, key, F.lit(1).alias("_first"), F.lit(0).alias("_is_event")))
     marked = events.select(order, key, F.lit(0).alias("_first"), F.lit(1).alias("_is_event"))
     counted = global_running_aggregate(marked.unionByName(firsts), [order, "_is_event"],
-                                       {"n": running_sum(F.col("_first"))})
+                                       {"n": running_sum(F.col("_first"))}, materialize_input=True)
     return counted.where(F.col("_is_event") == 1).select(order, key, F.col("n").cast("long").alias("n"))
 
 

@@ -38,7 +38,7 @@ def marketing_by_behavior(spark: SparkSession, folder: str) -> DataFrame:
 def marketing_by_channel_running(spark: SparkSession, folder: str) -> DataFrame:
     """On every distinct event, in log order, the running total of its channel and behavior."""
     events = distinct_events(read_log(spark, folder, "marketing_events").select("log_offset", *KEYS))
-    return (running_aggregate(events, KEYS, ["log_offset"], {"n": running_sum(F.lit(1))})
+    return (running_aggregate(events, KEYS, ["log_offset"], {"n": running_sum(F.lit(1))}, materialize_input=True)
             .select("log_offset", *KEYS, F.col("n").cast("long").alias("n")))
 
 

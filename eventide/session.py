@@ -90,3 +90,15 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def materialize(df, job: str):
+    """Write ``df`` once to a table under the checkpoint root and read it back.
+
+    Used where an intermediate result is read several times (multi-pass operators) and
+    recomputing it would repeat scans and shuffles; it also cuts the lineage, so a lost
+    executor does not replay the whole upstream plan.
+    """
+    path = new_run_dir(df.sparkSession, f"stage/{job}")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

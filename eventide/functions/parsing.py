@@ -11,6 +11,7 @@ import re
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # An optional sign followed by ASCII digits: the accepted form of a numeric field.
 SIGNED_DIGITS = r"^[+-]?[0-9]+$"
@@ -112,3 +113,54 @@ def parse_reading_batch(batch: pd.DataFrame, line: str = "line") -> pd.DataFrame
         "ts": pd.array([p[1] for p in good], dtype="int64"),
         "vc": pd.array([p[2] for p in good], dtype="int32"),
     })
+
+
+_INTEGRAL = {"bigint", "int", "smallint", "tinyint"}
+
+
+def record_fields(line: Column, schema: StructType, delimiter: str = ",") -> dict[str, Column]:
+    """Typed fields of a delimited record line, by position, and whether it is valid.
+
+    Trailing delimiters are dropped (as Java's ``split`` drops trailing empty fields),
+    then the line is split on every delimiter. A line is valid when it has at least as
+    many fields as the schema and every integral field is an optional sign and ASCII
+    digits within its type's range; string fields are taken as they are; later fields
+    are ignored.
+    """
+    esc = re.escape(delimiter)
+    parts = F.split(F.regexp_replace(line, f"({esc})+$", ""), esc, -1)
+    out, checks = {}, [F.size(parts) >= len(schema.fields)]
+    for i, field in enumerate(schema.fields):
+        raw = F.get(parts, i)
+        kind = field.dataType.simpleString()
+        if kind in _INTEGRAL:
+            value = F.when(raw.rlike(SIGNED_DIGITS), raw.try_cast(kind))
+            checks.append(value.isNotNull())
+        elif kind == "string":
+            value = raw
+        else:
+            value = raw.try_cast(kind)
+            checks.append(value.isNotNull())
+        out[field.name] = value
+    valid = checks[0]
+    for c in checks[1:]:
+        valid = valid & c
+    out["valid"] = F.coalesce(valid, F.lit(False))
+    return out
+
+
+def parse_records(lines: DataFrame, schema: StructType, delimiter: str = ",", line: str = "line",
+                  keep: tuple[str, ...] = (), strict: bool = False) -> DataFrame:
+    """A typed table from a table of record lines: ``keep`` columns then the schema's.
+
+    Malformed lines are dropped, or, with ``strict``, fail the job at the first one.
+    Use :func:`record_fields` directly to route malformed lines to a quarantine table.
+    """
+    parsed = lines.withColumns({f"_p_{k}": v for k, v in record_fields(F.col(line), schema, delimiter).items()})
+    if strict:
+        guard = F.when(~F.col("_p_valid"),
+                       F.raise_error(F.concat(F.lit("malformed record: "), F.col(line).substr(1, 200))))
+        parsed = parsed.where(F.coalesce(guard.cast("boolean"), F.lit(True)))
+    else:
+        parsed = parsed.where(F.col("_p_valid"))
+    return parsed.select(*keep, *[F.col(f"_p_{f.name}").alias(f.name) for f in schema.fields])

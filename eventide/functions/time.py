@@ -43,3 +43,17 @@ def tumbling_bounds(ts: Column, size_s: float) -> tuple[Column, Column]:
     micros = F.unix_micros(ts)
     start = micros - F.pmod(micros, F.lit(size_us))
     return F.timestamp_micros(start), F.timestamp_micros(start + F.lit(size_us))
+
+
+def with_event_time(df, source: str, unit: str = "s", delay: str | None = "0 seconds", name: str = "event_time"):
+    """Take event time from an epoch column (``unit`` ``"s"`` or ``"ms"``) as ``name``.
+
+    On a stream, also set a watermark ``delay`` behind the largest event time seen
+    (zero by default: times are taken to arrive in order); windowed aggregations then
+    emit a window once the watermark passes its end and drop rows for closed windows.
+    """
+    ts = millis_to_ts(F.col(source)) if unit == "ms" else seconds_to_ts(F.col(source))
+    timed = df.withColumn(name, ts)
+    if df.isStreaming and delay is not None:
+        timed = timed.withWatermark(name, delay)
+    return timed

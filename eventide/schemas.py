@@ -54,3 +54,15 @@ READING = _schema(("log_offset", LongType()), ("id", StringType()), ("ts", LongT
 def same_shape(actual: StructType, declared: StructType) -> bool:
     """Names and types equal, in order; nullability is not compared."""
     return [(f.name, f.dataType) for f in actual.fields] == [(f.name, f.dataType) for f in declared.fields]
+
+
+# Records as the raw text logs carry them, in field order (comma-delimited, no header).
+USER_BEHAVIOR_RECORD = _schema(("user_id", LongType()), ("item_id", LongType()), ("category_id", IntegerType()),
+                               ("behavior", StringType()), ("ts", LongType()))
+AD_CLICK_RECORD = _schema(("user_id", LongType()), ("ad_id", LongType()), ("province", StringType()),
+                          ("city", StringType()), ("ts", LongType()))
+ORDER_RECORD = _schema(("order_id", LongType()), ("event_type", StringType()), ("tx_id", StringType()),
+                       ("event_time", LongType()))
+RECEIPT_RECORD = _schema(("tx_id", StringType()), ("pay_channel", StringType()), ("event_time", LongType()))
+# A sensor reading as a space-delimited line: id, epoch seconds, level.
+SENSOR_RECORD = _schema(("id", StringType()), ("ts", LongType()), ("vc", IntegerType()))

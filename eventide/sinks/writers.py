@@ -240,3 +240,32 @@ def http_index_client_factory(base_url: str, post: Callable[[str, str], None]) -
         return _Client()
 
     return open_client
+
+
+# --- streaming forms of the store writers ---------------------------------------------
+
+def stream_key_values(stream: DataFrame, key: str, order: str, value_columns: list[str],
+                      open_client: Callable[[], KeyValueClient], checkpoint: str, batch_size: int = 500, **kw):
+    """Per micro-batch, write each key's latest row (largest ``order``) as JSON.
+
+    Batches arrive in stream order, so the store ends with each key's latest row when
+    the stream arrives in ``order``; a re-executed batch writes the same pairs again,
+    which leaves the store unchanged.
+    """
+
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        write_key_values(latest_json_by_key(batch, key, order, value_columns), open_client, batch_size)
+
+    return drain(stream.writeStream.foreachBatch(write), checkpoint, **kw)
+
+
+def stream_documents(stream: DataFrame, index: str, key: str, order: str, value_columns: list[str],
+                     open_client: Callable[[], IndexClient], checkpoint: str, flush_size: int = 500, **kw):
+    """Per micro-batch, index each key's latest row as the document ``key`` in ``index``."""
+
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        docs = latest_json_by_key(batch, key, order, value_columns).select(
+            F.lit(index).alias("index"), F.col("key").alias("doc_id"), F.col("value").alias("source"))
+        index_documents(docs, open_client, flush_size)
+
+    return drain(stream.writeStream.foreachBatch(write), checkpoint, **kw)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.parsing import readings, tokens, with_reading
-from eventide.functions.time import millis_to_ts, seconds_to_ts
+from eventide.functions.time import millis_to_ts, seconds_to_ts, with_event_time
 from eventide.plans.advertising import count_clicks
 from eventide.plans.orders import MATCH_COLUMNS
 from eventide.session import new_run_dir
@@ -308,7 +308,7 @@ def event_time_window_stream(readings: DataFrame, key: str, size: str = "5 secon
     """Rows per key in tumbling event-time windows, emitted once the watermark (the
     largest event time seen minus ``delay``) passes the window end; later rows for a
     closed window are dropped."""
-    timed = readings.withColumn("event_time", seconds_to_ts(F.col("ts"))).withWatermark("event_time", delay)
+    timed = with_event_time(readings, "ts", "s", delay)
     win = F.window("event_time", size)
     return (timed.groupBy(key, win.alias("w")).agg(F.count(F.lit(1)).alias("n"))
             .select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"))

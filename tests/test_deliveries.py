@@ -64,3 +64,31 @@ def test_writer_closed_on_failure(spark, scratch):
     with pytest.raises(Exception):
         index_documents(docs, Failing, 10)
     assert open(f"{scratch}/closed").read().startswith("x")
+
+
+def test_streamed_latest_values_equal_batch(spark, odd, scratch):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from eventide.functions.parsing import readings
+    from eventide.sinks.writers import stream_documents, stream_key_values
+    from eventide.sources.tables import stream_log
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    table = pq.read_table(os.path.join(odd, "sensor_feed.parquet")).sort_by("log_offset")
+    step = -(-table.num_rows // 3)
+    for i in range(3):
+        path = os.path.join(landing, f"p{i}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    kv, idx = os.path.join(scratch, "kv"), os.path.join(scratch, "idx")
+    src = readings(stream_log(spark, landing, "sensor_feed", glob="*.parquet", files_per_trigger=1))
+    stream_key_values(src, "id", "log_offset", ["id", "ts", "vc"], lambda: stand_in.FolderKeyValueStore(kv),
+                      os.path.join(scratch, "c1"))
+    stream_documents(src, "sensor", "id", "log_offset", ["id", "ts", "vc"], lambda: stand_in.FolderIndex(idx),
+                     os.path.join(scratch, "c2"))
+    want = sorted(tuple(r) for r in deliveries.latest_readings(deliveries.sensor_readings(spark, odd)).collect())
+    assert sorted(tuple(r) for r in stand_in.read_key_values(spark, kv).collect()) == want
+    got_docs = sorted((r["doc_id"], r["source"]) for r in stand_in.read_index(spark, idx).collect())
+    assert got_docs == want

@@ -107,3 +107,30 @@ def test_hot_sensor_spread_over_buckets(spark):
     for i, _, _, v in rows:
         best = max(best, v)
         assert got[i] == best
+
+
+def test_record_parser_for_each_log_format(spark):
+    from eventide import schemas
+    from eventide.functions.parsing import parse_records
+    # Made-up log lines in the raw comma-delimited formats, with malformed ones.
+    lines = spark.createDataFrame([
+        (1, "543462,1715,1464116,pv,1511658000"), (2, "543462,1715,x,pv,1511658000"),
+        (3, "543462,1715,1464116,pv"), (4, "543462,1715,1464116,pv,1511658000,extra"),
+        (5, "34729,create,,1558430842"), (6, "34730,pay,sd76f87d6,1558430844,"),
+    ], "log_offset long, line string")
+    ub = {r["log_offset"]: tuple(r)[1:] for r in
+          parse_records(lines.where("log_offset <= 4"), schemas.USER_BEHAVIOR_RECORD, keep=("log_offset",)).collect()}
+    assert ub == {1: (543462, 1715, 1464116, "pv", 1511658000), 4: (543462, 1715, 1464116, "pv", 1511658000)}
+    orders = {r["log_offset"]: tuple(r)[1:] for r in
+              parse_records(lines.where("log_offset >= 5"), schemas.ORDER_RECORD, keep=("log_offset",)).collect()}
+    assert orders == {5: (34729, "create", "", 1558430842), 6: (34730, "pay", "sd76f87d6", 1558430844)}
+    with pytest.raises(Exception, match="malformed record"):
+        parse_records(lines, schemas.USER_BEHAVIOR_RECORD, strict=True).collect()
+
+
+def test_record_parser_agrees_with_sensor_rule(spark, odd):
+    from eventide import schemas
+    from eventide.functions.parsing import parse_records
+    feed = sensors.read_log(spark, odd, "sensor_feed")
+    got = parse_records(feed, schemas.SENSOR_RECORD, delimiter=" ", keep=("log_offset",))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, readings(feed).collect()))

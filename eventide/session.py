@@ -71,24 +71,13 @@ def ship_package(spark: SparkSession) -> None:
 
     Steps that run Python on executors (pandas functions, per-task writers, the sharded
     source) need ``eventide`` there. Where it is installed on the executors this is
-    harmless; otherwise the driver zips the package (the code, not data) and Spark serves
-    the archive to every executor.
+    harmless; otherwise Spark copies the package folder to every executor, whose Python
+    workers import from the copied files' root.
     """
-    import tempfile
-    import zipfile
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="eventide-code-"), "eventide.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(archive)
+    sc.addFile(os.path.dirname(os.path.abspath(__file__)), recursive=True)
     _SHIPPED.add(sc.applicationId)
 
 

@@ -164,9 +164,18 @@ def ad_clicks_by_province_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, out, ["province", "ad_id"], "province string, ad_id long, n long")
 
 
-def marketing_counts(events: DataFrame) -> DataFrame:
+def _distinct_offsets(events: DataFrame, time_col: str, unit: str, replay_horizon: str | None) -> DataFrame:
+    """Drop replayed copies. Exact by default (every offset is remembered); with a
+    ``replay_horizon`` (how late a copy can arrive, in event time) state is bounded."""
+    if events.isStreaming and replay_horizon:
+        timed = with_event_time(events, time_col, unit, delay=replay_horizon, name="_dedup_time")
+        return timed.dropDuplicatesWithinWatermark(["log_offset"]).drop("_dedup_time")
+    return events.dropDuplicates(["log_offset"])
+
+
+def marketing_counts(events: DataFrame, replay_horizon: str | None = None) -> DataFrame:
     """Distinct events per channel and behavior; replays arriving later count once."""
-    return (events.dropDuplicates(["log_offset"]).groupBy("channel", "behavior")
+    return (_distinct_offsets(events, "ts_ms", "ms", replay_horizon).groupBy("channel", "behavior")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -176,9 +185,10 @@ def marketing_by_channel_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, out, ["channel", "behavior"], "channel string, behavior string, n long")
 
 
-def page_view_total(clicks: DataFrame) -> DataFrame:
+def page_view_total(clicks: DataFrame, replay_horizon: str | None = None) -> DataFrame:
     """One row ``('pv', n)``: distinct page-view events so far."""
-    return (clicks.where(F.col("behavior") == "pv").select("log_offset").dropDuplicates(["log_offset"])
+    views = clicks.where(F.col("behavior") == "pv").select("log_offset", "ts")
+    return (_distinct_offsets(views, "ts", "s", replay_horizon)
             .groupBy(F.lit("pv").alias("metric")).agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -73,30 +73,39 @@ def keyed_running_count(tokens: DataFrame, buckets: int | None = None) -> DataFr
 # --- running maximum per sensor ----------------------------------------------------
 
 RUNNING_MAX_OUT = "log_offset long, id string, ts long, vc int"
-RUNNING_MAX_STATE = "first_ts long, max_vc int"
+# State of one bucket of sensors: each sensor's first ts and highest level so far.
+RUNNING_MAX_STATE = "ids array<string>, first_ts array<long>, max_vc array<int>"
 
 
 def _running_max(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    cols = _columns(chunks, ["log_offset", "ts", "vc"])
+    cols = _columns(chunks, ["log_offset", "id", "ts", "vc"])
     if cols is None:
         return
-    order = np.argsort(cols["log_offset"], kind="stable")
-    vc = np.maximum.accumulate(cols["vc"][order].astype("int64"))
-    if state.exists:
-        first_ts, best = state.get
-        vc = np.maximum(vc, best)
-    else:
-        first_ts = int(cols["ts"][order[0]])
-    state.update((int(first_ts), int(vc[-1])))
-    yield pd.DataFrame({"log_offset": cols["log_offset"][order], "id": key[0], "ts": first_ts,
-                        "vc": vc.astype("int32")})
-
-
-def keyed_running_max(readings: DataFrame) -> DataFrame:
+    rows = pd.DataFrame(cols).sort_values(["id", "log_offset"], kind="stable")
+    known = {i: (t, v) for i, t, v in zip(*state.get)} if state.exists else {}
+    prior = rows["id"].map(lambda i: known.get(i, (None, None)))
+    first_here = rows.groupby("id", sort=False)["ts"].transform("first")
+    prior_ts = prior.map(lambda p: p[0])
+    rows["first"] = prior_ts.where(prior_ts.notna(), first_here).astype("int64")
+    best = rows.groupby("id", sort=False)["vc"].cummax().astype("int64")
+    prior_vc = prior.map(lambda p: p[1]).astype("float64").fillna(float("-inf"))
+    rows["best"] = np.maximum(best.to_numpy(), prior_vc.to_numpy()).astype("int64")
+    last = rows.drop_duplicates("id", keep="last")
+    known.update({i: (int(t), int(v)) for i, t, v in zip(last["id"], last["first"], last["best"])})
+    state.update((list(known), [t for t, _ in known.values()], [v for _, v in known.values()]))
+    yield pd.DataFrame({"log_offset": rows["log_offset"], "id": rows["id"], "ts": rows["first"],
+                        "vc": rows["best"].astype("int32")})
+
+
+def keyed_running_max(readings: DataFrame, buckets: int | None = None) -> DataFrame:
     """Stream of readings → per reading, the sensor's maximum level so far with the
-    sensor's first ``ts``."""
-    ship_package(readings.sparkSession)
-    return (readings.groupBy("id")
+    sensor's first ``ts``. Sensors are hashed into ``buckets`` state groups (default:
+    four per shuffle partition), each handling its sensors' rows with vectorised pandas."""
+    spark = readings.sparkSession
+    ship_package(spark)
+    n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (readings.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(n)))
+            .groupBy("_bucket")
             .applyInPandasWithState(_running_max, RUNNING_MAX_OUT, RUNNING_MAX_STATE, "append",
                                     GroupStateTimeout.NoTimeout))
 

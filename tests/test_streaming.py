@@ -159,3 +159,10 @@ def test_event_time_window_stream_drops_late_rows(spark, scratch):
     append_to_files(jobs.event_time_window_stream(src, "id"), out, ckpt)
     got = sorted((int(r["window_start"].timestamp()), r["n"]) for r in spark.read.parquet(out).collect())
     assert got == [(0, 1), (5, 2), (10, 1)]
+
+
+def test_bounded_replay_state_counts_once(spark, odd, scratch):
+    # Late rows in the clickstream trail by at most hours, so a day-long horizon is exact.
+    out = _two_runs(spark, scratch, odd, "user_behavior",
+                    lambda s, o, c: jobs.upsert_changelog(jobs.page_view_total(s, replay_horizon="1 day"), o, c))
+    assert bag(read_latest(spark, out, ["metric"])) == bag(clickstream.page_views(spark, odd))

@@ -9,8 +9,3 @@ from pyspark.sql import functions as F
 def json_payload(columns: list[str]) -> Column:
     """Compact JSON text of the given columns, in that order (``to_json`` of a struct)."""
     return F.to_json(F.struct(*[F.col(c) for c in columns]))
-
-
-def reading_json() -> Column:
-    """JSON text of a sensor reading: ``{"id":...,"ts":...,"vc":...}``."""
-    return json_payload(["id", "ts", "vc"])

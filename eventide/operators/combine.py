@@ -6,6 +6,7 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(*feeds: DataFrame) -> DataFrame:
@@ -25,5 +26,5 @@ def co_map(first: DataFrame, second: DataFrame, map1: Callable[[DataFrame], Data
 
 
 def prefixed(prefix: str, text: Column) -> Column:
-    from pyspark.sql import functions as F
+    """``prefix`` followed by ``text``."""
     return F.concat(F.lit(prefix), text)

@@ -16,7 +16,7 @@ from eventide.plans.sensors import READINGS_CTE, sensor_readings
 from eventide.session import new_run_dir
 from eventide.sinks import folder as stand_in
 from eventide.sinks.writers import (index_documents, kafka_messages, latest_json_by_key, write_jdbc,
-                                    write_key_values, write_labeled, write_per_task)
+                                    write_kafka, write_key_values, write_labeled, write_per_task)
 
 READING_COLUMNS = ["id", "ts", "vc"]
 
@@ -41,7 +41,6 @@ def sensor_kafka_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_readings(spark: SparkSession, folder: str, bootstrap_servers: str, topic: str,
                      options: dict | None = None) -> None:
-    from eventide.sinks.writers import write_kafka
     write_kafka(reading_messages(sensor_readings(spark, folder)), bootstrap_servers, topic, options)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from eventide.functions.parsing import readings, strict_readings, with_reading
 from eventide.operators.running import running_aggregate, running_max, running_min
 from eventide.operators.windows import event_time_window_counts
-from eventide.session import new_run_dir
+from eventide.session import new_run_dir, table_path
+from eventide.sources.sharded import read_sharded
 from eventide.sources.tables import read_log
 
 WINDOW_S = 5
@@ -186,6 +187,4 @@ GROUP BY 1, 2, 3
 
 def sharded_sensor_source(spark: SparkSession, folder: str, shards: int = 3) -> DataFrame:
     """Readings of the raw feed read through ``shards`` parallel user-defined shard readers."""
-    from eventide.session import table_path
-    from eventide.sources.sharded import read_sharded
     return read_sharded(spark, table_path(folder, "sensor_feed"), shards)

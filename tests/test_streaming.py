@@ -16,7 +16,7 @@ from eventide.plans import advertising, clickstream, marketing, orders, sensors,
 from eventide.sources.tables import read_log, stream_log
 from eventide.sources.text import text_stream
 from eventide.streaming import jobs
-from eventide.streaming.runner import append_to_files, read_files, read_latest
+from eventide.streaming.runner import append_to_files, read_latest
 from eventide.streaming.stateful import keyed_running_count, keyed_running_max
 from tests.oracle import assert_same
 

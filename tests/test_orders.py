@@ -25,7 +25,7 @@ def test_json_records_match_sql_and_round_trip(spark, request, which):
     got = orders.json_records(spark, folder)
     assert_same(got, folder, orders.JSON_RECORDS_SQL)
     src = {r["log_offset"]: r for r in read_log(spark, folder, "order_log").collect()}
-    for r in got.limit(500).collect():
+    for r in got.collect():
         back = json.loads(r["value"])
         row = src[r["log_offset"]]
         assert back == {k: row[k] for k in ("order_id", "event_type", "tx_id", "event_time") if row[k] is not None}

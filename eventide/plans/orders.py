@@ -27,10 +27,12 @@ def payments(orders: DataFrame) -> DataFrame:
 def receipts(notices: DataFrame) -> DataFrame:
     """Distinct receipts: ``receipt_offset, tx_id, receipt_time, pay_channel``.
 
-    Copies share their offset and all values. The feed is hash-partitioned on
-    ``tx_id`` first, so de-duplication and the join on ``tx_id`` share one exchange.
+    Copies share their offset and all values, so de-duplication groups by the offset:
+    that exchange is even however hot a transaction id is, and copies are folded
+    map-side. The join then exchanges on ``tx_id``, where adaptive execution can split
+    a hot id.
     """
-    return (notices.repartition("tx_id").dropDuplicates(["tx_id", "log_offset"])
+    return (notices.dropDuplicates(["log_offset"])
             .select(F.col("log_offset").alias("receipt_offset"), "tx_id",
                     F.col("event_time").alias("receipt_time"), "pay_channel"))
 

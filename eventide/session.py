@@ -45,11 +45,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     here, so they survive the loss of any executor. The setting must name storage
     every node sees; it is never replaced by a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir (or call "
+                           "SparkContext.setCheckpointDir) to shared storage")
     return root.rstrip("/")
 
 

@@ -17,8 +17,8 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="eventide-tests-")
     session = build_session(master="local[4]", app_name="eventide-tests", shuffle_partitions=8,
                             conf={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -89,18 +89,22 @@ def running_reduce(rd: DataFrame) -> DataFrame:
 
 
 def sensor_running_max(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, the running maximum level; ts stays that of the sensor's first reading."""
     return running_max_first_fields(sensor_readings(spark, folder))
 
 
 def sensor_running_max_by_first(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, the reading holding the maximum level so far; the earliest wins ties."""
     return running_max_by(sensor_readings(spark, folder), "first")
 
 
 def sensor_running_max_by_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, the reading holding the maximum level so far; the latest wins ties."""
     return running_max_by(sensor_readings(spark, folder), "last")
 
 
 def sensor_running_reduce(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, each reading folded into the last result: current ts, highest level."""
     return running_reduce(sensor_readings(spark, folder))
 
 
@@ -110,6 +114,7 @@ def odd_levels(rd: DataFrame) -> DataFrame:
 
 
 def odd_water_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings whose level is odd by truncating remainder (negative odd levels drop out)."""
     return odd_levels(sensor_readings(spark, folder))
 
 

@@ -56,6 +56,7 @@ def running_word_totals(toks: DataFrame) -> DataFrame:
 
 
 def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Every token of the feed with its word's running total, in arrival order."""
     return running_word_totals(tokenize_lines(spark, folder))
 
 

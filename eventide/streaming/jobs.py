@@ -159,6 +159,7 @@ def click_counts_stream(clicks: DataFrame, out: str, checkpoint: str, **kw):
 
 
 def ad_clicks_by_province_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per province and ad, kept up to date while the click log streams in."""
     out, ckpt = _paths(spark, "ad_clicks_by_province_stream")
     click_counts_stream(stream_log(spark, folder, "ad_click_log"), out, ckpt)
     return read_latest(spark, out, ["province", "ad_id"], "province string, ad_id long, n long")
@@ -180,6 +181,7 @@ def marketing_counts(events: DataFrame, replay_horizon: str | None = None) -> Da
 
 
 def marketing_by_channel_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct app-store events per channel and behavior, kept up to date from the streaming log."""
     out, ckpt = _paths(spark, "marketing_by_channel_stream")
     upsert_changelog(marketing_counts(stream_log(spark, folder, "marketing_events")), out, ckpt)
     return read_latest(spark, out, ["channel", "behavior"], "channel string, behavior string, n long")
@@ -193,6 +195,7 @@ def page_view_total(clicks: DataFrame, replay_horizon: str | None = None) -> Dat
 
 
 def page_views_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Total distinct page-view events, kept up to date from the streaming clickstream."""
     out, ckpt = _paths(spark, "page_views_stream")
     upsert_changelog(page_view_total(stream_log(spark, folder, "user_behavior")), out, ckpt)
     return read_latest(spark, out, ["metric"], "metric string, n long")
@@ -205,6 +208,7 @@ def visitor_total(clicks: DataFrame) -> DataFrame:
 
 
 def unique_visitors_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct page-viewing users, kept up to date from the streaming clickstream."""
     out, ckpt = _paths(spark, "unique_visitors_stream")
     upsert_changelog(visitor_total(stream_log(spark, folder, "user_behavior")), out, ckpt)
     return read_latest(spark, out, ["metric"], "metric string, n long")
@@ -222,6 +226,7 @@ def word_count_stream(lines: DataFrame, out: str, checkpoint: str, **kw):
 
 
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-token totals kept up to date while the chat feed streams in."""
     out, ckpt = _paths(spark, "stream_word_count")
     word_count_stream(stream_log(spark, folder, "text_lines"), out, ckpt)
     return read_latest(spark, out, ["word"], "word string, n long")
@@ -287,6 +292,7 @@ def reconcile_stream(orders: DataFrame, notices: DataFrame) -> DataFrame:
 
 
 def reconcile_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments matched to receipts continuously as both logs stream in, each match once."""
     out, ckpt = _paths(spark, "reconcile_orders_stream")
     joined = reconcile_stream(stream_log(spark, folder, "order_log"), stream_log(spark, folder, "receipt_log"))
     append_to_files(joined, out, ckpt)
@@ -305,6 +311,7 @@ def pair_once_stream(orders: DataFrame, notices: DataFrame) -> DataFrame:
 
 
 def match_once_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Consume-once payment/receipt pairing over both streaming logs."""
     out, ckpt = _paths(spark, "match_once_stream")
     pairs = pair_once_stream(stream_log(spark, folder, "order_log"), stream_log(spark, folder, "receipt_log"))
     append_to_files(pairs, out, ckpt)

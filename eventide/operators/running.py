@@ -20,7 +20,6 @@ value" is ``min(struct(order, value))``; "maximum with the earliest winning ties
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,22 +58,23 @@ _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 def bucket_width(df: DataFrame, order_col: str, *, min_buckets: int | None = None,
                  max_bucket_rows: int = MAX_BUCKET_ROWS) -> tuple[int, int]:
-    """Pick ``(low, width)`` so that buckets ``floor((x - low) / width)`` hold about
-    ``max_bucket_rows`` rows each and there are at least ``min_buckets`` of them.
+    """Pick ``(low, width)`` so that buckets of ``width`` order values starting at
+    ``low`` hold about ``max_bucket_rows`` rows each and there are at least
+    ``min_buckets`` of them.
 
-    One small aggregate job reads the order column; the driver receives three numbers.
+    One small aggregate job reads the order column and the driver receives three
+    numbers. (Expressed as scalar subqueries instead, the bounds were recomputed for
+    every branch of the plan that buckets rows, so one eager job is cheaper.)
     """
-    spark = df.sparkSession
     if min_buckets is None:
-        min_buckets = 4 * spark.sparkContext.defaultParallelism
+        min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
     row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                  F.count(F.lit(1)).alias("n")).first()
     if row is None or row["lo"] is None:
         return 0, 1
     lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    buckets = max(min_buckets, math.ceil(n / max_bucket_rows), 1)
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return lo, width
+    buckets = max(min_buckets, -(-n // max_bucket_rows), 1)
+    return lo, max(1, -(-(hi - lo + 1) // buckets))
 
 
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: dict[str, Running], *,
@@ -83,7 +83,8 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: di
 
     ``order`` must be a total order within each key (ties give an arbitrary but
     consistent split of equal rows); its first column must be integral and is the one
-    cut into buckets. ``bucket_by`` overrides the computed ``(low, width)``.
+    cut into buckets. ``bucket_by`` fixes ``(low, width)`` instead of deriving them
+    from the data.
     Null keys form their own group.
 
     The input is read three times (bucket bounds, bucket totals, rows); pass
@@ -94,7 +95,9 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: di
         df = materialize(df, "running_input")
     o0 = order[0]
     lo, width = bucket_by if bucket_by is not None else bucket_width(df, o0)
-    bucket = F.expr(f"(`{o0}` - {int(lo)}L) div {int(width)}L")
+    # A bucket is named by its first order value, which orders buckets like an index.
+    offset = F.col(o0).cast("long") - F.lit(int(lo))
+    bucket = F.col(o0).cast("long") - F.pmod(offset, F.lit(int(width)))
     names = list(aggs)
     vals = {f"_v_{i}": aggs[n].expr for i, n in enumerate(names)}
 

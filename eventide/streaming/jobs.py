@@ -125,10 +125,11 @@ def land_sensor_feed(stream: DataFrame, out: str, checkpoint: str, **kw):
 
 
 def read_landed_sensor_feed(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
-    readings = read_files(spark, f"{out}/readings", READING_TABLE)
+    """The landed readings and quarantined lines (without their batch folders' ids)."""
+    readings_table = read_files(spark, f"{out}/readings", READING_TABLE)
     quarantine = read_files(spark, f"{out}/quarantine", QUARANTINE_TABLE)
-    return (readings.select(*[c.split()[0] for c in READING_TABLE.split(", ")]),
-            quarantine.select(*[c.split()[0] for c in QUARANTINE_TABLE.split(", ")]))
+    return (readings_table.select("log_offset", "id", "ts", "vc", "event_time", "received_at"),
+            quarantine.select("log_offset", "received_at", "line"))
 
 
 def ingest_sensor_feed(spark: SparkSession, folder: str) -> DataFrame:

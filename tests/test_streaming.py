@@ -166,3 +166,22 @@ def test_bounded_replay_state_counts_once(spark, odd, scratch):
     out = _two_runs(spark, scratch, odd, "user_behavior",
                     lambda s, o, c: jobs.upsert_changelog(jobs.page_view_total(s, replay_horizon="1 day"), o, c))
     assert bag(read_latest(spark, out, ["metric"])) == bag(clickstream.page_views(spark, odd))
+
+
+def test_reconcile_stream_survives_restart(spark, odd, scratch):
+    orders_in, receipts_in = os.path.join(scratch, "orders"), os.path.join(scratch, "receipts")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+
+    def run():
+        joined = jobs.reconcile_stream(
+            stream_log(spark, orders_in, "order_log", glob="*.parquet", files_per_trigger=1),
+            stream_log(spark, receipts_in, "receipt_log", glob="*.parquet", files_per_trigger=1))
+        append_to_files(joined, out, ckpt)
+
+    _land(os.path.join(odd, "order_log.parquet"), orders_in, 4, 0, 2)
+    _land(os.path.join(odd, "receipt_log.parquet"), receipts_in, 4, 0, 1)
+    run()
+    _land(os.path.join(odd, "order_log.parquet"), orders_in, 4, 2, 4)
+    _land(os.path.join(odd, "receipt_log.parquet"), receipts_in, 4, 1, 4)
+    run()
+    assert bag(spark.read.parquet(out), orders.MATCH_COLUMNS) == bag(orders.reconcile_orders(spark, odd))

@@ -20,6 +20,29 @@ DEFAULT_CONF = {
 }
 
 
+def scale_settings(total_cores: int, input_bytes: int, *, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings for running the jobs over ``input_bytes`` of logs on ``total_cores`` cores.
+
+    - shuffle partitions: enough for every partition to stay near
+      ``target_partition_bytes`` of input (at least two waves of tasks); adaptive
+      execution then merges small partitions and splits skewed ones;
+    - scan splits of ``target_partition_bytes`` so map tasks fit executor memory;
+    - streaming state in RocksDB with changelog checkpointing, so per-key state larger
+      than memory (seen offsets, waiting receipts, word totals) spills to local disk
+      and each micro-batch uploads only what changed.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes * 2),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "eventide",
                   shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the package's settings.

@@ -45,3 +45,12 @@ def test_text_scan_keeps_lines_as_they_are(spark, scratch):
         fh.write("hello world\n  two  spaces \n\nlast")
     got = [r["line"] for r in text_scan(spark, path).collect()]
     assert got == ["hello world", "  two  spaces ", "", "last"]
+
+
+def test_scale_settings_size_partitions_to_input():
+    from eventide.session import scale_settings
+    big = scale_settings(8000, 100 << 40)
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    small = scale_settings(8, 1 << 20)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert "RocksDB" in big["spark.sql.streaming.stateStore.providerClass"]

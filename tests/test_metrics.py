@@ -42,3 +42,17 @@ def test_approx_visitors_within_bound(spark, sf001):
     assert hourly.keys() == approx.keys()
     for k, n in hourly.items():
         assert abs(approx[k] - n) <= 0.05 * n
+
+
+def test_running_views_and_visitors_small_case(spark, scratch):
+    import os
+    # Made-up clickstream: (user 1, pv), (user 2, buy), (user 1, pv), (user 3, pv), plus a replayed copy.
+    rows = [(1, 1, 10, 5, "pv", 100), (2, 2, 10, 5, "buy", 101), (3, 1, 11, 5, "pv", 102),
+            (4, 3, 12, 5, "pv", 103), (3, 1, 11, 5, "pv", 102)]
+    df = spark.createDataFrame(rows, "log_offset long, user_id long, item_id long, category_id int, "
+                                     "behavior string, ts long")
+    df.repartition(3).write.parquet(os.path.join(scratch, "user_behavior.parquet"))
+    views = {r["log_offset"]: r["n"] for r in clickstream.page_views_running(spark, scratch).collect()}
+    visitors = {r["log_offset"]: r["n"] for r in clickstream.unique_visitors_running(spark, scratch).collect()}
+    assert views == {1: 1, 3: 2, 4: 3}
+    assert visitors == {1: 1, 3: 1, 4: 2}

@@ -64,7 +64,7 @@ def land_log(stream: DataFrame, name: str, out: str, checkpoint: str, replay_hor
 def _ingest(spark: SparkSession, folder: str, name: str) -> DataFrame:
     out, ckpt = _paths(spark, f"ingest_{name}")
     typed = typed_events(stream_log(spark, folder, name), name)
-    land_log(stream_log(spark, folder, name), name, out, ckpt)
+    append_to_files(typed, out, ckpt)
     return read_files(spark, out, typed.schema.simpleString()).select(*typed.columns)
 
 

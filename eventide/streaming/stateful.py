@@ -172,3 +172,63 @@ def keyed_pair_once(tagged: DataFrame, buckets: int | None = None) -> DataFrame:
     return (tagged.withColumn("_bucket", F.pmod(F.xxhash64("tx_id"), F.lit(n)))
             .groupBy("_bucket")
             .applyInPandasWithState(_pair_once, PAIR_OUT, PAIR_STATE, "append", GroupStateTimeout.NoTimeout))
+
+
+# --- running maximum-holder and reduce per sensor ------------------------------------
+
+# State of one bucket of sensors: per sensor, the reading holding the maximum so far.
+RUNNING_HOLDER_STATE = "ids array<string>, best_vc array<int>, best_ts array<long>"
+
+
+def _running_holder(mode: str):
+    """State function for ``mode`` ``"first"`` / ``"last"`` (the whole reading holding the
+    maximum, earliest or latest winning ties) or ``"reduce"`` (current ts, maximum vc)."""
+
+    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        cols = _columns(chunks, ["log_offset", "id", "ts", "vc"])
+        if cols is None:
+            return
+        rows = pd.DataFrame(cols).sort_values(["id", "log_offset"], kind="stable").reset_index(drop=True)
+        known = {i: (v, t) for i, v, t in zip(*state.get)} if state.exists else {}
+        prior_vc = rows["id"].map(lambda i: known.get(i, (None, None))[0]).astype("float64")
+        prior_ts = rows["id"].map(lambda i: known.get(i, (None, None))[1]).astype("float64")
+        vc = rows["vc"].astype("int64")
+        run_max = vc.groupby(rows["id"], sort=False).cummax()
+        before = run_max.groupby(rows["id"], sort=False).shift(1)
+        before = before.where(before.notna(), prior_vc)
+        before = np.fmax(before.to_numpy(), prior_vc.to_numpy())
+        best_vc = np.fmax(run_max.to_numpy().astype("float64"), prior_vc.to_numpy())
+        if mode == "reduce":
+            out_ts = rows["ts"].to_numpy()
+        else:
+            wins = (vc.to_numpy() > before) if mode == "first" else (vc.to_numpy() >= before)
+            wins |= np.isnan(before)
+            holder_ts = pd.Series(np.where(wins, rows["ts"].to_numpy(), np.nan))
+            holder_ts = holder_ts.groupby(rows["id"], sort=False).ffill()
+            out_ts = holder_ts.where(holder_ts.notna(), prior_ts).to_numpy()
+        rows["out_ts"] = out_ts.astype("int64")
+        rows["out_vc"] = best_vc.astype("int64")
+        last = rows.drop_duplicates("id", keep="last")
+        for i, v, t in zip(last["id"], last["out_vc"], last["out_ts"]):
+            known[i] = (int(v), int(t) if mode != "reduce" else 0)
+        state.update((list(known), [v for v, _ in known.values()], [t for _, t in known.values()]))
+        yield pd.DataFrame({"log_offset": rows["log_offset"], "id": rows["id"], "ts": rows["out_ts"],
+                            "vc": rows["out_vc"].astype("int32")})
+
+    return step
+
+
+def keyed_running_holder(readings: DataFrame, mode: str, buckets: int | None = None) -> DataFrame:
+    """Stream of readings → per reading, by ``mode``: ``"first"`` / ``"last"``: the
+    reading holding the sensor's maximum level so far (earliest / latest winning ties);
+    ``"reduce"``: the reading's own ts with the maximum level so far. Sensors are hashed
+    into ``buckets`` state groups handled with vectorised pandas."""
+    if mode not in ("first", "last", "reduce"):
+        raise ValueError(f"unknown mode {mode!r}")
+    spark = readings.sparkSession
+    ship_package(spark)
+    n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (readings.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(n)))
+            .groupBy("_bucket")
+            .applyInPandasWithState(_running_holder(mode), RUNNING_MAX_OUT, RUNNING_HOLDER_STATE, "append",
+                                    GroupStateTimeout.NoTimeout))

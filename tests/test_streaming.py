@@ -185,3 +185,34 @@ def test_reconcile_stream_survives_restart(spark, odd, scratch):
     _land(os.path.join(odd, "receipt_log.parquet"), receipts_in, 4, 1, 4)
     run()
     assert bag(spark.read.parquet(out), orders.MATCH_COLUMNS) == bag(orders.reconcile_orders(spark, odd))
+
+
+@pytest.mark.parametrize("mode,batch", [("first", lambda rd: sensors.running_max_by(rd, "first")),
+                                        ("last", lambda rd: sensors.running_max_by(rd, "last")),
+                                        ("reduce", sensors.running_reduce)])
+def test_running_holder_stream_survives_restart(spark, odd, scratch, mode, batch):
+    from eventide.streaming.stateful import keyed_running_holder
+    out = _two_runs(spark, scratch, odd, "sensor_feed",
+                    lambda s, o, c: append_to_files(keyed_running_holder(readings(s), mode), o, c), parts=5)
+    assert bag(spark.read.parquet(out)) == bag(batch(sensors.sensor_readings(spark, odd)))
+
+
+def test_running_holder_tie_rules(spark, scratch):
+    from eventide.streaming.stateful import keyed_running_holder
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    # Made-up readings of one sensor, one file per reading: (ts, vc) = (1,3) (2,5) (3,5) (4,2).
+    for i, (ts, vc) in enumerate([(1, 3), (2, 5), (3, 5), (4, 2)]):
+        path = os.path.join(landing, f"r{i}.parquet")
+        spark.createDataFrame([(i, "s1", ts, vc)], "log_offset long, id string, ts long, vc int").toPandas() \
+            .to_parquet(path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    src = (spark.readStream.schema("log_offset long, id string, ts long, vc int")
+           .option("maxFilesPerTrigger", 1).parquet(landing))
+    last = {}
+    for mode in ("first", "last", "reduce"):
+        out = os.path.join(scratch, mode)
+        append_to_files(keyed_running_holder(src, mode), out + "/o", out + "/c")
+        r = spark.read.parquet(out + "/o").orderBy(F.desc("log_offset")).first()
+        last[mode] = (r["ts"], r["vc"])
+    assert last == {"first": (2, 5), "last": (3, 5), "reduce": (4, 5)}

@@ -10,6 +10,7 @@ checkpointed state store and survives restarts; none of it expires.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
 
 from eventide.session import ship_package
 
@@ -232,3 +234,47 @@ def keyed_running_holder(readings: DataFrame, mode: str, buckets: int | None = N
             .groupBy("_bucket")
             .applyInPandasWithState(_running_holder(mode), RUNNING_MAX_OUT, RUNNING_HOLDER_STATE, "append",
                                     GroupStateTimeout.NoTimeout))
+
+
+# --- running totals per arbitrary key columns -----------------------------------------
+
+# State of one bucket of keys: each key (as JSON text of its values) and its total so far.
+RUNNING_TOTAL_STATE = "keys array<string>, totals array<long>"
+
+
+def keyed_running_total(stream: DataFrame, keys: list[str], order: list[str], value: str | None = None,
+                        name: str = "n", buckets: int | None = None) -> DataFrame:
+    """Stream of rows → each row (its ``order`` and ``keys`` columns) with the running
+    total of ``value`` (1 per row by default) of its key, held in bucketed state.
+
+    Keys may be null; a null is a key value of its own. Rows of a micro-batch are taken
+    in ``order``; later micro-batches continue from the saved totals.
+    """
+    spark = stream.sparkSession
+    ship_package(spark)
+    n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = list(dict.fromkeys([*order, *keys]))
+    out_schema = StructType([*[stream.schema[c] for c in cols], StructField(name, LongType())])
+    val = F.col(value).cast("long") if value else F.lit(1).cast("long")
+
+    def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        got = _columns(chunks, [*cols, "_v"])
+        if got is None:
+            return
+        rows = pd.DataFrame(got).sort_values(order, kind="stable").reset_index(drop=True)
+        ids = [json.dumps([None if pd.isna(x) else (x.item() if hasattr(x, "item") else x) for x in t])
+               for t in zip(*[rows[k] for k in keys])]
+        totals = dict(zip(*state.get)) if state.exists else {}
+        rows["_id"] = ids
+        running = rows.groupby("_id", sort=False)["_v"].cumsum().astype("int64")
+        rows[name] = running + rows["_id"].map(lambda i: totals.get(i, 0)).astype("int64")
+        last = rows.drop_duplicates("_id", keep="last")
+        totals.update(zip(last["_id"].tolist(), last[name].tolist()))
+        state.update((list(totals.keys()), [int(t) for t in totals.values()]))
+        yield rows[[*cols, name]]
+
+    hashed = F.xxhash64(*[F.col(k) for k in keys])
+    return (stream.select(*cols, val.alias("_v"))
+            .withColumn("_bucket", F.pmod(hashed, F.lit(n)))
+            .groupBy("_bucket")
+            .applyInPandasWithState(step, out_schema, RUNNING_TOTAL_STATE, "append", GroupStateTimeout.NoTimeout))

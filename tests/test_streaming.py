@@ -216,3 +216,21 @@ def test_running_holder_tie_rules(spark, scratch):
         r = spark.read.parquet(out + "/o").orderBy(F.desc("log_offset")).first()
         last[mode] = (r["ts"], r["vc"])
     assert last == {"first": (2, 5), "last": (3, 5), "reduce": (4, 5)}
+
+
+def test_running_click_totals_stream_survives_restart(spark, odd, scratch):
+    from eventide.streaming.stateful import keyed_running_total
+    out = _two_runs(spark, scratch, odd, "ad_click_log",
+                    lambda s, o, c: append_to_files(keyed_running_total(s, ["province", "ad_id"], ["log_offset"]), o, c))
+    assert bag(spark.read.parquet(out), ["log_offset", "province", "ad_id", "n"]) == \
+        bag(advertising.ad_clicks_running(spark, odd))
+
+
+def test_running_marketing_totals_stream_with_null_keys_and_replays(spark, odd, scratch):
+    from eventide.streaming.stateful import keyed_running_total
+    out = _two_runs(spark, scratch, odd, "marketing_events",
+                    lambda s, o, c: append_to_files(
+                        keyed_running_total(s.dropDuplicates(["log_offset"]), ["channel", "behavior"], ["log_offset"]),
+                        o, c))
+    assert bag(spark.read.parquet(out), ["log_offset", "channel", "behavior", "n"]) == \
+        bag(marketing.marketing_by_channel_running(spark, odd))

@@ -1,0 +1 @@
+"""Column expressions: parsing of raw lines, time helpers, JSON payloads."""

@@ -1,0 +1 @@
+"""Streaming jobs, per-key state and window operators; runner and changelog result tables."""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventide.functions.parsing import tokens
 from eventide.functions.time import tumbling_bounds
 from eventide.operators.running import running_aggregate, running_sum
+from eventide.operators.keyed import each_group
 from eventide.operators.windows import count_window_sums, gap_sessions
 from eventide.session import new_run_dir, ship_package
 from eventide.sources.tables import read_log
@@ -146,10 +147,6 @@ def window_concat_words(spark: SparkSession, folder: str, size_s: float = 5) ->
             .agg(F.expr("listagg(piece, '') WITHIN GROUP (ORDER BY log_offset)").alias("text")))
 
 
-# Outputs of many small windows are handed back to Spark together, in frames of about
-# this many rows, instead of one Arrow conversion per window.
-OUTPUT_BATCH_ROWS = 10_000
-
 WindowFn = Callable[[tuple, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
 
 
@@ -179,68 +176,6 @@ def window_process(toks: DataFrame, size_s: float, fn: WindowFn, schema: str, ke
     return laid_out.mapInPandas(lambda batches: each_group(batches, group, fn), schema)
 
 
-def each_group(batches: Iterator[pd.DataFrame], group: list[str], fn: WindowFn) -> Iterator[pd.DataFrame]:
-    """Call ``fn(key, chunks)`` for every run of equal ``group`` values in sorted batches.
-
-    A run may continue into the next batch; its chunks are produced lazily as ``fn``
-    consumes them, and anything ``fn`` leaves unread is skipped.
-    """
-    runs = _Peekable(_runs(batches, group))
-    ready, rows = [], 0
-    while runs.peek() is not None:
-        key = runs.peek()[0]
-
-        def chunks(key=key):
-            while (nxt := runs.peek()) is not None and _same(nxt[0], key):
-                runs.pop()
-                yield nxt[1]
-
-        produced = chunks()
-        for out in fn(key, produced):
-            ready.append(out)
-            rows += len(out)
-            if rows >= OUTPUT_BATCH_ROWS:
-                yield pd.concat(ready, ignore_index=True)
-                ready, rows = [], 0
-        for _ in produced:
-            pass
-    if ready:
-        yield pd.concat(ready, ignore_index=True)
-
-
-class _Peekable:
-    def __init__(self, it):
-        self.it, self.head, self.done = it, None, False
-
-    def peek(self):
-        if self.head is None and not self.done:
-            self.head = next(self.it, None)
-            self.done = self.head is None
-        return self.head
-
-    def pop(self):
-        head, self.head = self.peek(), None
-        return head
-
-
-def _same(a: tuple, b: tuple) -> bool:
-    return all(x == y or (pd.isna(x) and pd.isna(y)) for x, y in zip(a, b))
-
-
-def _runs(batches: Iterator[pd.DataFrame], group: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
-    """``(key, chunk)`` for each stretch of equal ``group`` values, in batch order."""
-    for batch in batches:
-        if batch.empty:
-            continue
-        keys, prev = batch[group], batch[group].shift()
-        change = (keys.ne(prev) & ~(keys.isna() & prev.isna())).any(axis=1).to_numpy()
-        change[0] = True
-        starts = change.nonzero()[0].tolist() + [len(batch)]
-        for a, b in zip(starts[:-1], starts[1:]):
-            chunk = batch.iloc[a:b]
-            yield tuple(chunk[c].iloc[0] for c in group), chunk
-
-
 def window_process_reemit(spark: SparkSession, folder: str, size_s: float = 5) -> DataFrame:
     """Whole five-second windows handed to user code that re-emits each element."""
     schema = ("log_offset long, position int, window_start timestamp, window_end timestamp, "

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.windows import count_window_sums, gap_sessions
+from eventide.operators.keyed import each_group
 from eventide.plans import words
 from tests.oracle import assert_same
 
@@ -104,11 +105,31 @@ def test_each_group_streams_runs_across_batches():
         seen.append((None if pd.isna(key[0]) else key[0], vals))
         yield pd.DataFrame({"n": [len(vals)]})
 
-    out = list(words.each_group(iter(batches), ["k"], fn))
+    out = list(each_group(iter(batches), ["k"], fn))
     assert seen == [(1, [1, 2]), (2, [3, 4, 5, 6]), (3, [7]), (None, [8, 9])]
     assert pd.concat(out)["n"].tolist() == [2, 4, 1, 2]
 
     def first_only(key, chunks):
         yield next(iter(chunks))[["v"]]
-    got = pd.concat(list(words.each_group(iter(batches), ["k"], first_only)))["v"].tolist()
+    got = pd.concat(list(each_group(iter(batches), ["k"], first_only)))["v"].tolist()
     assert got == [1, 2, 3, 7, 8]
+
+
+def test_keyed_process_user_code_running_count(spark, odd):
+    import pandas as pd
+
+    from eventide.operators.keyed import keyed_process
+
+    def count(key, chunks):
+        seen = 0
+        for chunk in chunks:
+            n = seen + pd.RangeIndex(1, len(chunk) + 1)
+            seen += len(chunk)
+            yield pd.DataFrame({"log_offset": chunk["log_offset"], "position": chunk["position"],
+                                "word": key[0], "n": n})
+
+    toks = words.tokenize_lines(spark, odd)
+    got = keyed_process(toks, ["word"], ["log_offset", "position"], count,
+                        "log_offset long, position int, word string, n long")
+    want = words.running_word_count(spark, odd)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -233,15 +233,16 @@ def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, out, ["word"], "word string, n long")
 
 
-def processing_time_counts(lines: DataFrame, size: str = "5 seconds") -> DataFrame:
-    """Tokens per word in tumbling windows of the wall clock at ingestion.
+def processing_time_counts(lines: DataFrame, size: str = "5 seconds", slide: str | None = None) -> DataFrame:
+    """Tokens per word in tumbling (or, with ``slide``, sliding) windows of the wall clock
+    at ingestion.
 
     The clock has one value per micro-batch, so windows are no finer than the trigger;
     a zero-delay watermark on it lets closed windows leave the state store.
     """
     stamped = lines.withColumn("ptime", F.current_timestamp()).withWatermark("ptime", "0 seconds")
     toks = stamped.select("ptime", F.explode(tokens(F.col("line"))).alias("word"))
-    win = F.window("ptime", size)
+    win = F.window("ptime", size, slide) if slide else F.window("ptime", size)
     return (toks.groupBy("word", win.alias("w")).agg(F.count(F.lit(1)).alias("n"))
             .select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"))
 

@@ -234,3 +234,21 @@ def test_running_marketing_totals_stream_with_null_keys_and_replays(spark, odd,
                         o, c))
     assert bag(spark.read.parquet(out), ["log_offset", "channel", "behavior", "n"]) == \
         bag(marketing.marketing_by_channel_running(spark, odd))
+
+
+def test_processing_time_sliding_counts_cover_each_token_twice(spark, odd, scratch):
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    lines = stream_log(spark, odd, "text_lines")
+    jobs.upsert_changelog(jobs.processing_time_counts(lines, "6 seconds", "3 seconds"), out, ckpt)
+    got = read_latest(spark, out, ["word", "window_start"]).groupBy("word").agg(F.sum("n").alias("s"))
+    totals = {r["word"]: r["n"] for r in words.batch_word_count(spark, odd).collect()}
+    assert {r["word"]: r["s"] for r in got.collect()} == {w: 2 * n for w, n in totals.items()}
+
+
+def test_labeled_stream_in_update_mode(spark, odd, scratch):
+    from eventide.sinks.writers import stream_labeled
+    out = _two_runs(spark, scratch, odd, "ad_click_log",
+                    lambda s, o, c: stream_labeled(advertising.count_clicks(s), o, "clicks", c, output_mode="update"))
+    got = read_latest(spark, out, ["province", "ad_id"])
+    assert got.where("label <> 'clicks'").count() == 0
+    assert bag(got, ["province", "ad_id", "n"]) == bag(advertising.ad_clicks_by_province(spark, odd))

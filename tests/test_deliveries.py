@@ -92,3 +92,65 @@ def test_streamed_latest_values_equal_batch(spark, odd, scratch):
     assert sorted(tuple(r) for r in stand_in.read_key_values(spark, kv).collect()) == want
     got_docs = sorted((r["doc_id"], r["source"]) for r in stand_in.read_index(spark, idx).collect())
     assert got_docs == want
+
+
+def test_jdbc_writer_passes_batching_and_credentials(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from eventide.sinks.writers import write_jdbc
+    calls = {}
+
+    def fake_jdbc(self, url, table, mode=None, properties=None):
+        calls.update(url=url, table=table, mode=mode, properties=properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", fake_jdbc)
+    rows = spark.createDataFrame([("s1", 1, 2)], "id string, ts long, vc int")
+    # Made-up address and credentials for the test.
+    write_jdbc(rows, "jdbc:example://db/test", "sensor", user="u", password="p", batch_size=250, num_connections=4)
+    assert calls["url"] == "jdbc:example://db/test" and calls["table"] == "sensor"
+    assert calls["properties"] == {"batchsize": "250", "user": "u", "password": "p", "numPartitions": "4"}
+
+
+def smoke_folder() -> str:
+    import os
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+def test_kafka_writer_options(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from eventide.sinks.writers import write_kafka
+    seen = {}
+    original_options = DataFrameWriter.options
+
+    def record_options(self, **opts):
+        seen.update(opts)
+        return original_options(self, **opts)
+
+    monkeypatch.setattr(DataFrameWriter, "options", record_options)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self, *a, **k: seen.setdefault("saved", True))
+    msgs = deliveries.reading_messages(deliveries.sensor_readings(spark, smoke_folder()))
+    write_kafka(msgs, "broker:9092", "sensor", {"kafka.security.protocol": "SSL"})
+    assert seen == {"kafka.bootstrap.servers": "broker:9092", "topic": "sensor",
+                    "kafka.security.protocol": "SSL", "saved": True}
+    assert msgs.where("message_key IS NOT NULL").count() == 0
+
+
+def test_kafka_source_subscribes_from_latest_by_default(spark, monkeypatch):
+    from pyspark.sql.streaming.readwriter import DataStreamReader
+
+    from eventide.sources.kafka import kafka_stream
+    seen = {}
+    original_option = DataStreamReader.option
+
+    def record_option(self, key, value):
+        seen[key] = value
+        return original_option(self, key, value)
+
+    monkeypatch.setattr(DataStreamReader, "option", record_option)
+    monkeypatch.setattr(DataStreamReader, "load", lambda self, *a, **k: "loaded")
+    assert kafka_stream(spark, "broker:9092", "chat") == "loaded"
+    assert seen == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "chat", "startingOffsets": "latest"}
+    seen.clear()
+    kafka_stream(spark, "broker:9092", "chat", starting_offsets="earliest")
+    assert seen["startingOffsets"] == "earliest"

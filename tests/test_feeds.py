@@ -88,3 +88,39 @@ def test_sharded_stream_reader(spark, odd, scratch):
     append_to_files(stream_sharded(spark, landing, 3), out, ckpt)
     want = readings(read_log(spark, odd, "sensor_feed"))
     assert _rows(spark.read.parquet(out), ["log_offset", "id", "ts", "vc"]) == _rows(want, ["log_offset", "id", "ts", "vc"])
+
+
+def test_rescale_shrinks_without_shuffle(spark, odd):
+    from eventide.operators.partitioning import rescale
+    src = read_log(spark, odd, "text_lines").repartition(6)
+    out = rescale(src, 2)
+    assert out.rdd.getNumPartitions() == 2
+    final = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Exchange") == 1 and "Coalesce" in final  # only the input's own exchange
+    assert _rows(out, src.columns) == _rows(src, src.columns)
+
+
+def test_union_of_any_number_of_feeds(spark, odd):
+    from eventide.operators.combine import union_all
+    a = read_log(spark, odd, "text_lines")
+    b = read_log(spark, odd, "sensor_feed")
+    got = union_all(a, b, a)
+    assert got.count() == 2 * a.count() + b.count()
+
+
+def test_sharded_stream_reads_new_files_after_restart(spark, odd, scratch):
+    import os
+    import shutil
+
+    from eventide.sources.sharded import stream_sharded
+    from eventide.streaming.runner import append_to_files
+    landing = os.path.join(scratch, "feed")
+    os.makedirs(landing)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    shutil.copy(os.path.join(odd, "sensor_feed.parquet"), os.path.join(landing, "a.parquet"))
+    append_to_files(stream_sharded(spark, landing, 3), out, ckpt)
+    shutil.copy(os.path.join(odd, "sensor_feed.parquet"), os.path.join(landing, "b.parquet"))
+    append_to_files(stream_sharded(spark, landing, 3), out, ckpt)
+    want = readings(read_log(spark, odd, "sensor_feed"))
+    cols = ["log_offset", "id", "ts", "vc"]
+    assert _rows(spark.read.parquet(out), cols) == Counter({k: 2 * v for k, v in _rows(want, cols).items()})

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -93,13 +96,17 @@ def ship_package(spark: SparkSession) -> None:
 
     Steps that run Python on executors (pandas functions, per-task writers, the sharded
     source) need ``eventide`` there. Where it is installed on the executors this is
-    harmless; otherwise Spark copies the package folder to every executor, whose Python
-    workers import from the copied files' root.
+    harmless; otherwise every executor gets a copy of the package as a zip file.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    sc.addFile(os.path.dirname(os.path.abspath(__file__)), recursive=True)
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="eventide-package-"), f"{package.name}.zip")
+    with zipfile.ZipFile(archive, "w") as file:
+        for source in sorted(package.rglob("*.py")):
+            file.write(source, source.relative_to(package.parent))
+    sc.addPyFile(str(archive))
     _SHIPPED.add(sc.applicationId)
 
 

@@ -30,15 +30,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from eventide.llm.batches import free_name
-from eventide.llm.fingerprints import prefix_sums, span_hashes, window_hashes
-from eventide.session import materialize, ship_package, table_path
+from eventide.llm.fingerprints import BASE, mixed, prefix_sums, span_hashes, window_hashes
+from eventide.session import materialize, new_run_dir, ship_package, table_path
 
 WIDTH = 50
 ANCHOR = 24
 #: Text bytes of a batch. Buckets are as many as batches, so a larger corpus wants larger batches.
 BATCH_BYTES = 4 << 20
+CACHED_BYTES = 1 << 18
 #: An anchor in more batches than this has its strings dealt out singly.
-COMMON = 32
+COMMON = 1024
 #: Suffixes that enter the index at a time.
 STEP = 1 << 17
 
@@ -82,28 +83,38 @@ class _Batch:
         parts = [(x.as_py() or "").encode("utf-8", "surrogatepass") for x in texts]
         self.ends = np.cumsum([len(x) for x in parts], dtype=np.int64)
         self.data = np.frombuffer(b"".join(parts), np.uint8)
-        hashes = window_hashes(prefix_sums(self.data), ANCHOR)
-        n = len(self.data) - WIDTH + 1
+        found, first = [], 0
+        while first < len(parts):  # in steps that fit the processor's cache
+            start = int(self.ends[first - 1]) if first else 0
+            last = max(first + 1, int(np.searchsorted(self.ends, start + CACHED_BYTES)))
+            found.append(self._runs(start, self.ends[first:last] - start))
+            first = last
+        empty = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        self.starts, self.counts, self.anchors, self.hashes = map(np.concatenate, zip(empty, *found))
+        self.owners = np.searchsorted(self.ends, self.starts, side="right")
+
+    def _runs(self, start: int, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Runs of strings with one anchor, in the documents between start and the last end: start, length, anchor, hash."""
+        data = self.data[start : start + ends[-1]]
+        n = len(data) - WIDTH + 1
         if n <= 0:
-            self.starts = self.counts = self.owners = np.zeros(0, np.int64)
-            self.anchors = np.zeros(0, np.uint64)
-            return
-        least, width, reach = hashes, 1, WIDTH - ANCHOR + 1
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        sums = prefix_sums(data)
+        least, width, reach = window_hashes(sums, ANCHOR), 1, WIDTH - ANCHOR + 1
         while width * 2 <= reach:
             least = np.minimum(least[:-width], least[width:])
             width *= 2
         least = np.minimum(least[:n], least[reach - width : reach - width + n])
-        inside = np.ones(n, bool)
-        for end in self.ends[:-1].tolist():
+        inside = np.ones(n + WIDTH, bool)
+        for end in ends.tolist():
             inside[max(0, end - WIDTH + 1) : end] = False
-        at = np.flatnonzero(inside)
-        first = np.ones(len(at), bool)
-        first[1:] = (np.diff(at) > 1) | (least[at[1:]] != least[at[:-1]])
-        edges = np.flatnonzero(first)
-        self.starts = at[edges]
-        self.counts = np.diff(np.append(edges, len(at)))
-        self.anchors = least[self.starts]
-        self.owners = np.searchsorted(self.ends, self.starts, side="right")
+        edge = np.ones(n + 1, bool)
+        edge[1:n] = (least[1:] != least[:-1]) | (inside[1:n] != inside[: n - 1])
+        edges = np.flatnonzero(edge)
+        starts, counts = edges[:-1], np.diff(edges)
+        mine = inside[starts]
+        starts, counts = starts[mine], counts[mine]
+        return starts + start, counts, least[starts], span_hashes(sums, starts, starts + counts + WIDTH - 1)
 
     def keys(self, buckets: int) -> np.ndarray:
         """Bucket and 32-bit fingerprint of every run's anchor."""
@@ -122,19 +133,29 @@ class _Batch:
         some, many = np.flatnonzero(kind == 1), np.flatnonzero(kind == 2)
         counts = self.counts[many]
         single = np.repeat(self.starts[many] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        own = window_hashes(prefix_sums(self.data), WIDTH)[single] if len(single) else keys[:0]
+        own = self._string_hashes(single)
         starts = np.concatenate([self.starts[some], single])
         return (starts, np.concatenate([self.counts[some], np.ones(len(single), np.int64)]),
                 np.concatenate([self.owners[some], np.repeat(self.owners[many], counts)]),
-                np.concatenate([keys[some] >> np.uint64(32), own % np.uint64(buckets)]).astype(np.int64))
-
-    def sent(self, starts: np.ndarray, counts: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                np.concatenate([keys[some] >> np.uint64(32), own % np.uint64(buckets)]).astype(np.int64),
+                np.concatenate([self.hashes[some], own]))
+
+    def _string_hashes(self, starts: np.ndarray) -> np.ndarray:
+        """Hashes of the strings of WIDTH bytes at the given places."""
+        hashes = np.full(len(starts), WIDTH, np.uint64)
+        for i in range(0, len(starts), 1 << 15):
+            part = np.zeros((len(starts[i : i + (1 << 15)]), -(-WIDTH // 8) * 8), np.uint8)
+            part[:, :WIDTH] = np.lib.stride_tricks.sliding_window_view(self.data, WIDTH)[starts[i : i + (1 << 15)]]
+            for word in part.view(np.uint64).T:
+                hashes[i : i + (1 << 15)] = mixed(hashes[i : i + (1 << 15)] * BASE + word)
+        return hashes
+
+    def sent(self, owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which pieces are sent, which piece speaks for each, and which are repeated within the batch.
 
         Of equal pieces the one of the smallest document id is sent; those of larger ids are repeated.
         """
         ids = self.ids[owners]
-        hashes = span_hashes(prefix_sums(self.data), starts, starts + counts + WIDTH - 1)
         order = np.lexsort((ids, hashes))
         first = np.ones(len(order), bool)
         first[1:] = hashes[order[1:]] != hashes[order[:-1]]
@@ -171,15 +192,17 @@ def _anchors(buckets: int):
     return rows
 
 
-def _repeated(group: pd.DataFrame) -> pd.DataFrame:
-    """How the anchors of each batch in one bucket occur in other documents."""
-    anchors = [np.frombuffer(x, np.uint32) for x in group["anchors"]]
-    _, inverse, counts = np.unique(np.concatenate(anchors), return_inverse=True, return_counts=True)
-    several = np.zeros(len(counts), bool)
-    several[inverse[np.frombuffer(b"".join(group["several"]), bool)]] = True
-    kind = ((counts > 1) | several).astype(np.uint8) + (counts > COMMON)
-    answers = np.split(kind[inverse], np.cumsum([len(x) for x in anchors])[:-1])
-    return pd.DataFrame({"batch": group["batch"], "bucket": group["bucket"], "answers": [x.tobytes() for x in answers]})
+def _repeated(common: int):
+    def answers(group: pd.DataFrame) -> pd.DataFrame:
+        """How the anchors of each batch in one bucket occur in other documents."""
+        anchors = [np.frombuffer(x, np.uint32) for x in group["anchors"]]
+        _, inverse, counts = np.unique(np.concatenate(anchors), return_inverse=True, return_counts=True)
+        several = np.zeros(len(counts), bool)
+        several[inverse[np.frombuffer(b"".join(group["several"]), bool)]] = True
+        kind = np.where(counts > common, 2, (counts > 1) | several).astype(np.uint8)
+        parts = np.split(kind[inverse], np.cumsum([len(x) for x in anchors])[:-1])
+        return pd.DataFrame({"batch": group["batch"], "bucket": group["bucket"], "answers": [x.tobytes() for x in parts]})
+    return answers
 
 
 def _suffixes(buckets: int):
@@ -188,8 +211,8 @@ def _suffixes(buckets: int):
         for frame in frames:
             for name, packed, found in frame[["batch", "rows", "found"]].itertuples(index=False):
                 batch = _Batch(packed)
-                starts, counts, owners, where = batch.pieces(buckets, found)
-                sent, _, _ = batch.sent(starts, counts, owners)
+                starts, counts, owners, where, hashes = batch.pieces(buckets, found)
+                sent, _, _ = batch.sent(owners, hashes)
                 sent = sent[np.argsort(where[sent], kind="stable")]
                 held, cuts = np.unique(where[sent], return_index=True)
                 rows = []
@@ -268,8 +291,8 @@ def _cut(buckets: int, schema: pa.Schema):
         for frame in frames:
             for row in frame.select(["rows", "found", "matched"]).to_pylist():
                 batch = _Batch(row["rows"])
-                starts, counts, owners, where = batch.pieces(buckets, row["found"] or [])
-                sent, speaks, gone = batch.sent(starts, counts, owners)
+                starts, counts, owners, where, hashes = batch.pieces(buckets, row["found"] or [])
+                sent, speaks, gone = batch.sent(owners, hashes)
                 sent = sent[np.argsort(where[sent], kind="stable")]
                 held, cuts = np.unique(where[sent], return_index=True)
                 answers = {x["bucket"]: np.frombuffer(x["bits"], np.uint8) for x in row["matched"] or []}
@@ -280,25 +303,38 @@ def _cut(buckets: int, schema: pa.Schema):
                 places[sent] = np.cumsum(counts[sent]) - counts[sent]
                 within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
                 repeated = np.repeat(gone, counts) | bits[np.repeat(places[speaks], counts) + within]
-                at = (np.repeat(starts, counts) + within)[repeated]
-                change = np.zeros(len(batch.data) + 1, np.int32)
-                np.add.at(change, at, 1)
-                np.add.at(change, at + WIDTH, -1)
-                removed = np.cumsum(change)[:-1] > 0
-                spans, kept, start = [], [], 0
-                for end in batch.ends.tolist():
-                    mine = removed[start:end]
-                    edges = np.flatnonzero(np.diff(np.concatenate([[False], mine, [False]])))
-                    spans.append(edges.reshape(-1, 2).tolist())
-                    kept.append(batch.data[start:end][~mine].tobytes())
-                    start = end
+                at = np.unique((np.repeat(starts, counts) + within)[repeated])
+                owners = np.searchsorted(batch.ends, at, side="right")
+                new = np.ones(len(at) + 1, bool)
+                new[1:-1] = (np.diff(at) > WIDTH) | (np.diff(owners) > 0)
+                edges = np.flatnonzero(new)
+                removed: dict[int, list[tuple[int, int]]] = {}
+                for owner, start, last in zip(owners[edges[:-1]].tolist(), at[edges[:-1]].tolist(), at[edges[1:] - 1].tolist()):
+                    removed.setdefault(owner, []).append((start, last + WIDTH))
+                spans, kept, begin = [], [], 0
+                for i, end in enumerate(batch.ends.tolist()):
+                    own = removed.get(i, [])
+                    edges = [begin, *[x for span in own for x in span], end]
+                    spans.append([[x - begin, y - begin] for x, y in own])
+                    kept.append(b"".join(batch.data[x:y].tobytes() for x, y in zip(edges[::2], edges[1::2])))
+                    begin = end
                 columns = [*batch.table.columns[2:], pa.array(np.diff(batch.ends, prepend=0)), pa.array(spans, pa.list_(pa.list_(pa.int64()))), pa.array(kept, pa.binary())]
                 for part in pa.table(columns, schema=schema).to_batches(max_chunksize=1000):
                     yield part
     return rows
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def _bucketed(packed: DataFrame) -> DataFrame:
+    """The batches, written once in buckets, so that later joins move the answers and not the texts."""
+    spark = packed.sparkSession
+    path = new_run_dir(spark, "stage/batches")
+    table = f"eventide_batches_{path.rsplit('/', 1)[1]}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    packed.write.bucketBy(buckets, "batch").option("path", path).saveAsTable(table)
+    return spark.table(table)
+
+
+def repeated_spans(docs: DataFrame, *, common: int = COMMON) -> DataFrame:
     """``docs`` with ``n_bytes``, ``removed`` and ``kept`` for every row; its own columns are unchanged.
 
     ``removed`` lists the ``[start, end)`` byte offsets of the spans of ``text`` that earlier
@@ -312,10 +348,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     docs = docs.drop("n_bytes", "removed", "kept")
     key, text = free_name(docs, "key"), free_name(docs, "content")
     rows = docs.select(F.col("doc_id").cast("long").alias(key), F.col("text").alias(text), *docs.columns)
-    packed = materialize(rows.mapInArrow(_packed, "batch long, rows binary"), "batches")
+    packed = _bucketed(rows.mapInArrow(_packed, "batch long, rows binary"))
     buckets = max(8, packed.select("batch").count())
     found = (packed.mapInPandas(_anchors(buckets), "batch long, bucket int, anchors binary, several binary")
-             .groupBy("bucket").applyInPandas(_repeated, "batch long, bucket int, answers binary"))
+             .groupBy("bucket").applyInPandas(_repeated(common), "batch long, bucket int, answers binary"))
     found = materialize(found.groupBy("batch").agg(F.collect_list(F.struct("bucket", "answers")).alias("found")), "anchors")
     packed = packed.join(found, "batch", "left")
     matched = (packed.where("found is not null")

@@ -8,6 +8,7 @@ framing. A payload that another page already stored is written as a revisit of t
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -80,7 +81,7 @@ def _records(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
-    """Write ``pages(page_id, url, html)`` as WARC files in the new folder ``path``.
+    """Write ``pages(page_id, url, html)`` as gzipped WARC files in the new folder ``path``.
 
     Null pages have an empty payload. Of pages with equal payloads of MIN_REVISIT_BYTES or
     more, the one with the largest ``page_id`` is stored and the others refer to it; rows that
@@ -96,7 +97,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.when(~F.col("stored").eqNullSafe(F.col("page_id")) & F.col("stored").isNotNull(), name(F.col("stored"))).alias("refers_to"))
     # Every record ends with an empty line after its block, which is what the text writer puts after a row.
     (named.mapInPandas(_records, "value binary").select(F.col("value").cast("string"))
-     .write.option("lineSep", END.decode()).option("maxRecordsPerFile", FILE_RECORDS).text(path))
+     .write.option("compression", "gzip").option("lineSep", END.decode()).option("maxRecordsPerFile", FILE_RECORDS).text(path))
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -124,7 +125,7 @@ def _read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for data in frame["content"]:
             rows = []
-            for headers, block in parse_records(data):
+            for headers, block in parse_records(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
                 get = headers.get
                 total = get("warc-segment-total-length")
                 rows.append(((get("warc-segment-origin-id") or headers["warc-record-id"]).strip("<>"), int(get("warc-segment-number", 1)),
@@ -153,7 +154,7 @@ def _payload(records: pd.Series) -> pd.DataFrame:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Records of uncompressed WARC files, their segments put together again.
+    """Records of WARC files, plain or gzipped, their segments put together again.
 
     Returns ``record_id``, ``url``, ``record_type``, ``refers_to``, ``payload_digest`` (as stored),
     ``payload`` (empty for revisits) and ``payload_bytes``. Records that are repeated whole come

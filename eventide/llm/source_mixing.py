@@ -21,7 +21,7 @@ from eventide.session import table_path
 SHARES = 1000
 BLOCK_ROWS = 64
 #: Rows of one source that a task numbers, on average.
-CELL_ROWS = 20_000
+CELL_ROWS = 2_000
 
 
 def whole_shares(weights: dict[str, float], total: int = SHARES) -> dict[str, int]:

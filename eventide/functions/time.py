@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 
 def seconds_to_ts(seconds: Column) -> Column:
-    """Epoch seconds as a UTC timestamp."""
-    return F.timestamp_seconds(seconds)
+    """Epoch seconds as a UTC timestamp; null where a timestamp cannot hold them."""
+    return F.timestamp_micros(F.try_multiply(seconds.cast("long"), F.lit(1_000_000).cast("long")))
 
 
 def millis_to_ts(millis: Column) -> Column:
-    """Epoch milliseconds as a UTC timestamp."""
-    return F.timestamp_millis(millis)
+    """Epoch milliseconds as a UTC timestamp; null where a timestamp cannot hold them."""
+    return F.timestamp_micros(F.try_multiply(millis.cast("long"), F.lit(1_000).cast("long")))
 
 
 def utc_day(seconds: Column) -> Column:
@@ -27,13 +27,13 @@ def utc_day(seconds: Column) -> Column:
 
 def tumbling_start_seconds(seconds: Column, size_s: int) -> Column:
     """Start, in epoch seconds, of the epoch-aligned window of ``size_s`` holding ``seconds``."""
-    return seconds - F.pmod(seconds, F.lit(size_s))
+    return F.try_subtract(seconds, F.pmod(seconds, F.lit(size_s)))
 
 
 def tumbling_bounds_seconds(seconds: Column, size_s: int) -> tuple[Column, Column]:
     """``(window_start, window_end)`` timestamps of the tumbling window holding ``seconds``."""
     start = tumbling_start_seconds(seconds, size_s)
-    return F.timestamp_seconds(start), F.timestamp_seconds(start + F.lit(size_s))
+    return seconds_to_ts(start), seconds_to_ts(F.try_add(start, F.lit(size_s).cast("long")))
 
 
 def tumbling_bounds(ts: Column, size_s: float) -> tuple[Column, Column]:

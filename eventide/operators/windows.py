@@ -27,8 +27,9 @@ def drop_late(df: DataFrame, time_s: str, order: str, size_s: int) -> DataFrame:
     """
     start, end = tumbling_bounds_seconds(F.col(time_s), size_s)
     seen = global_running_aggregate(df, [order], {"_max_before": running_max(F.col(time_s), exclusive=True)})
-    end_s = F.col(time_s) - F.pmod(F.col(time_s), F.lit(size_s)) + F.lit(size_s)
-    kept = seen.where(F.col("_max_before").isNull() | (F.col("_max_before") < end_s))
+    left = F.lit(size_s) - F.pmod(F.col(time_s), F.lit(size_s))
+    since = F.try_subtract("_max_before", F.col(time_s))  # null: further apart than a long holds
+    kept = seen.where(F.col("_max_before").isNull() | F.coalesce(since < left, F.col("_max_before") < F.col(time_s)))
     return kept.drop("_max_before").withColumns({"window_start": start, "window_end": end})
 
 

@@ -41,25 +41,29 @@ def read_log_path(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def stream_log(spark: SparkSession, folder: str, name: str, *, files_per_trigger: int | None = None,
                glob: str | None = None) -> DataFrame:
-    """Read log ``name`` as a stream of parquet files landing in ``folder``.
+    """Read log ``name`` as a stream of the parquet files of its table in ``folder``.
 
-    Files are picked up in arrival (modification time) order. By default the folder is
-    the table folder and only ``<name>.parquet`` is read; pass ``glob`` (for example
-    ``"*.parquet"``) for a landing folder that holds only this log. Existing files are
-    checked against the declared schema before the stream starts.
+    The table may be a single file or a folder of part files; a missing table is an error.
+    Pass ``glob`` (for example ``"*.parquet"``) to read a landing folder that holds only this
+    log, which may still be empty. Files are picked up in arrival (modification time) order.
+    Existing files are checked against the declared schema before the stream starts.
     """
     declared = schemas.LOGS[name]
-    pattern = glob if glob is not None else f"{name}.parquet"
+    path = folder if glob is not None else table_path(folder, name)
+    options = {} if glob is None else {"pathGlobFilter": glob}
     try:
-        probe = spark.read.option("pathGlobFilter", pattern).parquet(folder)
+        probe = spark.read.options(**options).parquet(path)
     except AnalysisException:
+        if glob is None:
+            raise
         probe = None  # nothing has landed yet; the stream checks files as they arrive
     if probe is not None:
         missing = [c for c in declared.fieldNames() if c not in probe.columns]
         if missing:
-            raise SchemaMismatch(f"{folder}: missing columns {missing}")
-        _check(probe.select(*declared.fieldNames()).schema, declared, folder)
-    reader = spark.readStream.schema(declared).option("pathGlobFilter", pattern)
+            raise SchemaMismatch(f"{path}: missing columns {missing}")
+        _check(probe.select(*declared.fieldNames()).schema, declared, path)
+    reader = spark.readStream.schema(declared).options(**options)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    # A stream takes a pattern for a file as well as for a folder, but a plain path for a folder only.
+    return reader.parquet(path if glob is not None else f"{path[:-1]}[{path[-1]}]")

@@ -42,23 +42,20 @@ def _paths(spark: SparkSession, job: str) -> tuple[str, str]:
 
 # --- landing raw logs ----------------------------------------------------------------
 
-def typed_events(df: DataFrame, name: str, replay_horizon: str | None = None) -> DataFrame:
+def typed_events(df: DataFrame, name: str) -> DataFrame:
     """One row per ``log_offset`` with the log's event-time column added.
 
-    Batch or stream. On a stream, de-duplication remembers every offset seen (exact,
-    state grows with the log) unless ``replay_horizon`` bounds how late a replayed copy
-    can arrive, measured in event time; then state older than the horizon is dropped.
+    Batch or stream. On a stream, every offset seen is remembered, so a copy is dropped and
+    a first delivery is kept however late it comes.
     """
     new_col, src, unit = EVENT_TIME[name]
     stamped = df.withColumn(new_col, millis_to_ts(F.col(src)) if unit == "ms" else seconds_to_ts(F.col(src)))
-    if df.isStreaming and replay_horizon:
-        return stamped.withWatermark(new_col, replay_horizon).dropDuplicatesWithinWatermark(["log_offset"])
     return stamped.dropDuplicates(["log_offset"])
 
 
-def land_log(stream: DataFrame, name: str, out: str, checkpoint: str, replay_horizon: str | None = None, **kw):
+def land_log(stream: DataFrame, name: str, out: str, checkpoint: str, **kw):
     """Append a raw log stream to a typed table at ``out``, one row per event."""
-    return append_to_files(typed_events(stream, name, replay_horizon), out, checkpoint, **kw)
+    return append_to_files(typed_events(stream, name), out, checkpoint, **kw)
 
 
 def _ingest(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -166,18 +163,9 @@ def ad_clicks_by_province_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, out, ["province", "ad_id"], "province string, ad_id long, n long")
 
 
-def _distinct_offsets(events: DataFrame, time_col: str, unit: str, replay_horizon: str | None) -> DataFrame:
-    """Drop replayed copies. Exact by default (every offset is remembered); with a
-    ``replay_horizon`` (how late a copy can arrive, in event time) state is bounded."""
-    if events.isStreaming and replay_horizon:
-        timed = with_event_time(events, time_col, unit, delay=replay_horizon, name="_dedup_time")
-        return timed.dropDuplicatesWithinWatermark(["log_offset"]).drop("_dedup_time")
-    return events.dropDuplicates(["log_offset"])
-
-
-def marketing_counts(events: DataFrame, replay_horizon: str | None = None) -> DataFrame:
+def marketing_counts(events: DataFrame) -> DataFrame:
     """Distinct events per channel and behavior; replays arriving later count once."""
-    return (_distinct_offsets(events, "ts_ms", "ms", replay_horizon).groupBy("channel", "behavior")
+    return (events.dropDuplicates(["log_offset"]).groupBy("channel", "behavior")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -188,10 +176,10 @@ def marketing_by_channel_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, out, ["channel", "behavior"], "channel string, behavior string, n long")
 
 
-def page_view_total(clicks: DataFrame, replay_horizon: str | None = None) -> DataFrame:
+def page_view_total(clicks: DataFrame) -> DataFrame:
     """One row ``('pv', n)``: distinct page-view events so far."""
-    views = clicks.where(F.col("behavior") == "pv").select("log_offset", "ts")
-    return (_distinct_offsets(views, "ts", "s", replay_horizon)
+    views = clicks.where(F.col("behavior") == "pv").select("log_offset")
+    return (views.dropDuplicates(["log_offset"])
             .groupBy(F.lit("pv").alias("metric")).agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -54,6 +54,10 @@ def upsert_changelog(stream: DataFrame, out: str, checkpoint: str, mode: str = "
     return drain(stream.writeStream.outputMode(mode).foreachBatch(changelog_batch_writer(out)), checkpoint, **kw)
 
 
+#: What reading a table says that no micro-batch has written to yet.
+_NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_latest(spark: SparkSession, out: str, keys: list[str], schema: str | None = None) -> DataFrame:
     """Current state of a changelog table: per key, the row of the latest batch.
 
@@ -61,8 +65,8 @@ def read_latest(spark: SparkSession, out: str, keys: list[str], schema: str | No
     """
     try:
         log = spark.read.parquet(out)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() not in _NOTHING_WRITTEN:
             raise
         return spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
@@ -74,5 +78,7 @@ def read_files(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """A file-sink table; empty (with ``schema``) when nothing was committed."""
     try:
         return spark.read.parquet(out)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in _NOTHING_WRITTEN:
+            raise
         return spark.createDataFrame([], schema)

@@ -23,6 +23,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 from eventide.session import ship_package
 
 
+#: Groups that keys are hashed into. Saved state belongs to its group, so the number must not follow
+#: the size of the cluster: a restart from a checkpoint needs the number it was made with.
+STATE_GROUPS = 64
+
+
 def _columns(chunks: Iterator[pd.DataFrame], names: list[str]) -> dict[str, np.ndarray] | None:
     """The key's rows of this micro-batch as one numpy array per column (None if empty)."""
     frames = [c for c in chunks if len(c)]
@@ -55,18 +60,16 @@ def _running_count(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
     yield rows[["log_offset", "position", "word", "n"]]
 
 
-def keyed_running_count(tokens: DataFrame, buckets: int | None = None) -> DataFrame:
+def keyed_running_count(tokens: DataFrame, buckets: int = STATE_GROUPS) -> DataFrame:
     """Stream of tokens ``(log_offset, position, word)`` → each token with its word's
     updated total, from per-word state.
 
-    Words are hashed into ``buckets`` state groups (default: four per shuffle
-    partition); each group keeps its words' totals and handles a micro-batch's tokens
+    Words are hashed into ``buckets`` state groups (a number that a checkpoint keeps); each group keeps its words' totals and handles a micro-batch's tokens
     with vectorised pandas, so the per-call cost is paid per bucket, not per word.
     """
     spark = tokens.sparkSession
     ship_package(spark)
-    n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (tokens.withColumn("_bucket", F.pmod(F.xxhash64("word"), F.lit(n)))
+    return (tokens.withColumn("_bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)))
             .groupBy("_bucket")
             .applyInPandasWithState(_running_count, RUNNING_COUNT_OUT, RUNNING_COUNT_STATE, "append",
                                     GroupStateTimeout.NoTimeout))
@@ -85,13 +88,11 @@ def _running_max(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
         return
     rows = pd.DataFrame(cols).sort_values(["id", "log_offset"], kind="stable")
     known = {i: (t, v) for i, t, v in zip(*state.get)} if state.exists else {}
-    prior = rows["id"].map(lambda i: known.get(i, (None, None)))
-    first_here = rows.groupby("id", sort=False)["ts"].transform("first")
-    prior_ts = prior.map(lambda p: p[0])
-    rows["first"] = prior_ts.where(prior_ts.notna(), first_here).astype("int64")
-    best = rows.groupby("id", sort=False)["vc"].cummax().astype("int64")
-    prior_vc = prior.map(lambda p: p[1]).astype("float64").fillna(float("-inf"))
-    rows["best"] = np.maximum(best.to_numpy(), prior_vc.to_numpy()).astype("int64")
+    ids = rows["id"].tolist()
+    first_here = rows.groupby("id", sort=False)["ts"].transform("first").tolist()
+    best_here = rows.groupby("id", sort=False)["vc"].cummax().tolist()
+    rows["first"] = [known[i][0] if i in known else ts for i, ts in zip(ids, first_here)]
+    rows["best"] = [max(known[i][1], vc) if i in known else vc for i, vc in zip(ids, best_here)]
     last = rows.drop_duplicates("id", keep="last")
     known.update({i: (int(t), int(v)) for i, t, v in zip(last["id"], last["first"], last["best"])})
     state.update((list(known), [t for t, _ in known.values()], [v for _, v in known.values()]))
@@ -99,14 +100,13 @@ def _running_max(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
                         "vc": rows["best"].astype("int32")})
 
 
-def keyed_running_max(readings: DataFrame, buckets: int | None = None) -> DataFrame:
+def keyed_running_max(readings: DataFrame, buckets: int = STATE_GROUPS) -> DataFrame:
     """Stream of readings → per reading, the sensor's maximum level so far with the
-    sensor's first ``ts``. Sensors are hashed into ``buckets`` state groups (default:
-    four per shuffle partition), each handling its sensors' rows with vectorised pandas."""
+    sensor's first ``ts``. Sensors are hashed into ``buckets`` state groups (a number that
+    a checkpoint keeps), each handling its sensors' rows with vectorised pandas."""
     spark = readings.sparkSession
     ship_package(spark)
-    n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (readings.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(n)))
+    return (readings.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
             .groupBy("_bucket")
             .applyInPandasWithState(_running_max, RUNNING_MAX_OUT, RUNNING_MAX_STATE, "append",
                                     GroupStateTimeout.NoTimeout))
@@ -160,18 +160,17 @@ def _str_or_none(v):
     return None if v is None or (isinstance(v, float) and v != v) else v
 
 
-def keyed_pair_once(tagged: DataFrame, buckets: int | None = None) -> DataFrame:
+def keyed_pair_once(tagged: DataFrame, buckets: int = STATE_GROUPS) -> DataFrame:
     """Stream of ``(tx_id, side, off, t, order_id, pay_channel)`` records → consume-once
     pairs; at most one record waits per transaction id.
 
-    Ids are hashed into ``buckets`` state groups (default: four per shuffle partition);
+    Ids are hashed into ``buckets`` state groups (a number that a checkpoint keeps);
     a group keeps the waiting records of its ids and walks a micro-batch's records in
     order, so the per-call cost is paid per bucket, not per id.
     """
     spark = tagged.sparkSession
     ship_package(spark)
-    n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (tagged.withColumn("_bucket", F.pmod(F.xxhash64("tx_id"), F.lit(n)))
+    return (tagged.withColumn("_bucket", F.pmod(F.xxhash64("tx_id"), F.lit(buckets)))
             .groupBy("_bucket")
             .applyInPandasWithState(_pair_once, PAIR_OUT, PAIR_STATE, "append", GroupStateTimeout.NoTimeout))
 
@@ -192,24 +191,14 @@ def _running_holder(mode: str):
             return
         rows = pd.DataFrame(cols).sort_values(["id", "log_offset"], kind="stable").reset_index(drop=True)
         known = {i: (v, t) for i, v, t in zip(*state.get)} if state.exists else {}
-        prior_vc = rows["id"].map(lambda i: known.get(i, (None, None))[0]).astype("float64")
-        prior_ts = rows["id"].map(lambda i: known.get(i, (None, None))[1]).astype("float64")
-        vc = rows["vc"].astype("int64")
-        run_max = vc.groupby(rows["id"], sort=False).cummax()
-        before = run_max.groupby(rows["id"], sort=False).shift(1)
-        before = before.where(before.notna(), prior_vc)
-        before = np.fmax(before.to_numpy(), prior_vc.to_numpy())
-        best_vc = np.fmax(run_max.to_numpy().astype("float64"), prior_vc.to_numpy())
-        if mode == "reduce":
-            out_ts = rows["ts"].to_numpy()
-        else:
-            wins = (vc.to_numpy() > before) if mode == "first" else (vc.to_numpy() >= before)
-            wins |= np.isnan(before)
-            holder_ts = pd.Series(np.where(wins, rows["ts"].to_numpy(), np.nan))
-            holder_ts = holder_ts.groupby(rows["id"], sort=False).ffill()
-            out_ts = holder_ts.where(holder_ts.notna(), prior_ts).to_numpy()
-        rows["out_ts"] = out_ts.astype("int64")
-        rows["out_vc"] = best_vc.astype("int64")
+        out_ts, out_vc, best = [], [], dict(known)
+        for i, ts, vc in zip(rows["id"].tolist(), rows["ts"].tolist(), rows["vc"].tolist()):
+            held = best.get(i)
+            if held is None or vc > held[0] or vc == held[0] and mode == "last":
+                held = best[i] = (vc, ts)
+            out_vc.append(held[0])
+            out_ts.append(ts if mode == "reduce" else held[1])
+        rows["out_ts"], rows["out_vc"] = out_ts, out_vc
         last = rows.drop_duplicates("id", keep="last")
         for i, v, t in zip(last["id"], last["out_vc"], last["out_ts"]):
             known[i] = (int(v), int(t) if mode != "reduce" else 0)
@@ -220,7 +209,7 @@ def _running_holder(mode: str):
     return step
 
 
-def keyed_running_holder(readings: DataFrame, mode: str, buckets: int | None = None) -> DataFrame:
+def keyed_running_holder(readings: DataFrame, mode: str, buckets: int = STATE_GROUPS) -> DataFrame:
     """Stream of readings → per reading, by ``mode``: ``"first"`` / ``"last"``: the
     reading holding the sensor's maximum level so far (earliest / latest winning ties);
     ``"reduce"``: the reading's own ts with the maximum level so far. Sensors are hashed
@@ -229,8 +218,7 @@ def keyed_running_holder(readings: DataFrame, mode: str, buckets: int | None = N
         raise ValueError(f"unknown mode {mode!r}")
     spark = readings.sparkSession
     ship_package(spark)
-    n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (readings.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(n)))
+    return (readings.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
             .groupBy("_bucket")
             .applyInPandasWithState(_running_holder(mode), RUNNING_MAX_OUT, RUNNING_HOLDER_STATE, "append",
                                     GroupStateTimeout.NoTimeout))
@@ -243,7 +231,7 @@ RUNNING_TOTAL_STATE = "keys array<string>, totals array<long>"
 
 
 def keyed_running_total(stream: DataFrame, keys: list[str], order: list[str], value: str | None = None,
-                        name: str = "n", buckets: int | None = None) -> DataFrame:
+                        name: str = "n", buckets: int = STATE_GROUPS) -> DataFrame:
     """Stream of rows → each row (its ``order`` and ``keys`` columns) with the running
     total of ``value`` (1 per row by default) of its key, held in bucketed state.
 
@@ -252,7 +240,6 @@ def keyed_running_total(stream: DataFrame, keys: list[str], order: list[str], va
     """
     spark = stream.sparkSession
     ship_package(spark)
-    n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = list(dict.fromkeys([*order, *keys]))
     out_schema = StructType([*[stream.schema[c] for c in cols], StructField(name, LongType())])
     val = F.col(value).cast("long") if value else F.lit(1).cast("long")
@@ -275,6 +262,6 @@ def keyed_running_total(stream: DataFrame, keys: list[str], order: list[str], va
 
     hashed = F.xxhash64(*[F.col(k) for k in keys])
     return (stream.select(*cols, val.alias("_v"))
-            .withColumn("_bucket", F.pmod(hashed, F.lit(n)))
+            .withColumn("_bucket", F.pmod(hashed, F.lit(buckets)))
             .groupBy("_bucket")
             .applyInPandasWithState(step, out_schema, RUNNING_TOTAL_STATE, "append", GroupStateTimeout.NoTimeout))

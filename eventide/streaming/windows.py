@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.functions.parsing import tokens
 from eventide.session import ship_package
+from eventide.streaming.stateful import STATE_GROUPS
 
 
 def timed_tokens(lines: DataFrame, time_col: str = "received_at", delay: str = "0 seconds") -> DataFrame:
@@ -100,13 +101,12 @@ COUNT_WINDOW_STATE = "words array<string>, seen array<long>, recent array<array<
 
 
 def count_window_stream(toks: DataFrame, size: int = 5, slide: int = 2, value: str | None = None,
-                        buckets: int | None = None) -> DataFrame:
+                        buckets: int = STATE_GROUPS) -> DataFrame:
     """Per word, on every ``slide``-th occurrence, the sum of its last ``size`` values
     (1 per token unless ``value`` names a column). Words are hashed into state groups
     that keep, per word, its count and its latest ``size - 1`` values."""
     spark = toks.sparkSession
     ship_package(spark)
-    n = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     val = F.col(value).cast("long") if value else F.lit(1).cast("long")
 
     def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -131,7 +131,7 @@ def count_window_stream(toks: DataFrame, size: int = 5, slide: int = 2, value: s
             yield pd.DataFrame(out, columns=["word", "log_offset", "position", "total"])
 
     return (toks.select("log_offset", "position", "word", val.alias("_v"))
-            .withColumn("_bucket", F.pmod(F.xxhash64("word"), F.lit(n)))
+            .withColumn("_bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)))
             .groupBy("_bucket")
             .applyInPandasWithState(step, COUNT_WINDOW_OUT, COUNT_WINDOW_STATE, "append",
                                     GroupStateTimeout.NoTimeout))

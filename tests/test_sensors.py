@@ -134,3 +134,15 @@ def test_record_parser_agrees_with_sensor_rule(spark, odd):
     feed = sensors.read_log(spark, odd, "sensor_feed")
     got = parse_records(feed, schemas.SENSOR_RECORD, delimiter=" ", keep=("log_offset",))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, readings(feed).collect()))
+
+
+def test_line_break_after_a_number_is_no_digit(spark):
+    lines = spark.createDataFrame([("s1 5 3",), ("s1 5 3\r",), ("s1 5\n 3",), ("s1 5 3\n",)], "line string")
+    assert [r.valid for r in with_reading(lines).collect()] == [True, False, False, False]
+
+
+def test_time_beyond_timestamps_keeps_the_reading(spark):
+    rows = [(1, "s1", 7), (2, "s1", 1_777_000_000_000_000), (3, "s1", (1 << 63) - 1), (4, "s1", 8)]
+    counts = event_time_window_counts(spark.createDataFrame(rows, "log_offset long, id string, ts long"), "id", "ts", "log_offset", 5)
+    found = {r.window_start and int(r.window_start.timestamp()): r.n for r in counts.collect()}
+    assert found[5] == 1 and sum(found.values()) == 3

@@ -9,6 +9,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from eventide.functions.parsing import readings
@@ -161,11 +162,39 @@ def test_event_time_window_stream_drops_late_rows(spark, scratch):
     assert got == [(0, 1), (5, 2), (10, 1)]
 
 
-def test_bounded_replay_state_counts_once(spark, odd, scratch):
-    # Late rows in the clickstream trail by at most hours, so a day-long horizon is exact.
-    out = _two_runs(spark, scratch, odd, "user_behavior",
-                    lambda s, o, c: jobs.upsert_changelog(jobs.page_view_total(s, replay_horizon="1 day"), o, c))
-    assert bag(read_latest(spark, out, ["metric"])) == bag(clickstream.page_views(spark, odd))
+def test_late_first_delivery_is_kept(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
+    columns = "log_offset long, user_id long, ip string, status string, ts long"
+    for rows in ([(1, 1, None, "fail", 1_000_000)], [(2, 1, None, "fail", 10), (1, 1, None, "fail", 1_000_000)]):
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(landing)
+        jobs.land_log(stream_log(spark, landing, "login_log", glob="*.parquet", files_per_trigger=1), "login_log", out, ckpt)
+    assert sorted(r.log_offset for r in spark.read.parquet(out).collect()) == [1, 2]
+
+
+def test_tables_stored_as_folders_of_part_files(spark, odd, scratch):
+    for name in ("ad_click_log", "sensor_feed", "text_lines"):
+        spark.read.parquet(os.path.join(odd, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    assert bag(jobs.ad_clicks_by_province_stream(spark, scratch)) == bag(advertising.ad_clicks_by_province(spark, odd))
+    assert bag(jobs.sensor_running_max_stream(spark, scratch)) == bag(sensors.sensor_running_max(spark, odd))
+    assert bag(jobs.stream_word_count(spark, scratch)) == bag(words.batch_word_count(spark, odd))
+    with pytest.raises(AnalysisException):
+        stream_log(spark, scratch, "order_log")
+
+
+def test_state_survives_a_restart_on_a_cluster_of_another_size(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
+    large = 9007199254740993  # a double cannot hold it
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for i, partitions in enumerate((4, 7)):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            rows = [(10 * i + k, f"s{k}", large + i, 5 - i) for k in range(6)]
+            spark.createDataFrame(rows, "log_offset long, id string, ts long, vc int").coalesce(1).write.mode("append").parquet(landing)
+            source = spark.readStream.schema("log_offset long, id string, ts long, vc int").parquet(landing)
+            append_to_files(keyed_running_max(source), out, ckpt)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {(r.ts, r.vc) for r in spark.read.parquet(out).collect()} == {(large, 5)}
 
 
 def test_reconcile_stream_survives_restart(spark, odd, scratch):

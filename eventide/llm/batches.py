@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -16,6 +17,17 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def set_aside(df: DataFrame, *own: str) -> DataFrame:
+    """The named columns of df, with all others in one struct ``rest``, where they cannot clash with new ones."""
+    others = [F.col(f"`{name}`") for name in df.columns if name not in own]
+    return df.select(*own, F.struct(F.lit(0), *others).alias("rest"))
+
+
+def put_back(df: DataFrame, columns: list[str], *own: str) -> DataFrame:
+    """The given columns again, after set_aside with the same own ones."""
+    return df.select(*[name if name in own else F.col(f"rest.`{name}`") for name in columns])
+
+
 def sorted_groups(frames: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
     """Runs of equal key values in rows sorted by key, also where a run spans several batches."""
     held: list[pd.DataFrame] = []

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from eventide.llm.batches import free_name
+from eventide.llm.batches import free_name, put_back, set_aside
 from eventide.llm.fingerprints import BASE, mixed, prefix_sums, span_hashes, window_hashes
 from eventide.session import materialize, new_run_dir, ship_package, table_path
 
@@ -368,10 +368,10 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
 
     Documents that have nothing left go; those that were empty before stay.
     """
-    found = repeated_spans(docs)
+    found = repeated_spans(set_aside(docs, "doc_id", "text"))
     left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    return (found.where("n_bytes = 0 or length(kept) > 0")
-            .withColumn("text", F.when(F.size("removed") == 0, F.col("text")).otherwise(left)).select(*docs.columns))
+    cut = found.where("n_bytes = 0 or length(kept) > 0").withColumn("text", F.when(F.size("removed") == 0, F.col("text")).otherwise(left))
+    return put_back(cut, docs.columns, "doc_id", "text")
 
 
 def repeated_span_report(spark: SparkSession, folder: str) -> DataFrame:

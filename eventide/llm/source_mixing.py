@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.batches import free_name
+from eventide.llm.batches import free_name, put_back, set_aside
 from eventide.session import table_path
 
 #: Shares that the weights are rounded to, at least one for each source.
@@ -115,8 +115,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
     """``docs`` sorted into the mixture, over files and within them; its columns are unchanged."""
-    mixed = mix_sources(docs, weights)
-    return mixed.repartitionByRange("position").sortWithinPartitions("position").select(*docs.columns)
+    mixed = mix_sources(set_aside(docs, "doc_id", "source"), weights)
+    return put_back(mixed.repartitionByRange("position").sortWithinPartitions("position"), docs.columns, "doc_id", "source")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,18 +11,22 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from collections.abc import Iterator
 
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from eventide.llm.batches import free_name
 from eventide.session import ship_package, table_path
 
 #: How byte-level vocabularies of this family cut a text into pieces.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces whose tokens a worker remembers at most.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 18
+#: Rows that are encoded and handed back at a time.
+STEP_ROWS = 200
 
 _NEVER = 1 << 62
 
@@ -148,15 +152,19 @@ def with_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     ship_package(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
     docs = docs.drop("token_ids", "decoded")
-    both = free_name(docs, "both")
+    at = [name.lower() for name in docs.columns].index("text")
+    names = [*docs.columns, "token_ids", "decoded"]
 
-    @F.udf("struct<token_ids: binary, decoded: string>", useArrow=True)
-    def coded(text):
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(definition.value)
-        ids = codec.encode(text or "")
-        return {"token_ids": ids, "decoded": codec.decode(ids)}
-
-    return docs.withColumn(both, coded("text")).select(*docs.columns, f"{both}.token_ids", f"{both}.decoded")
+        for batch in batches:
+            for start in range(0, len(batch), STEP_ROWS):
+                rows = batch.slice(start, STEP_ROWS)
+                ids = [codec.encode(text.as_py() or "") for text in rows.column(at)]
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.string())], names=names)
+
+    return docs.mapInArrow(coded, StructType([*docs.schema.fields, StructField("token_ids", BinaryType()), StructField("decoded", StringType())]))
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:

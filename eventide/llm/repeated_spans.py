@@ -35,7 +35,7 @@ from eventide.session import materialize, new_run_dir, ship_package, table_path
 
 WIDTH = 50
 ANCHOR = 24
-#: Text bytes of a batch. Buckets are as many as batches, so a larger corpus wants larger batches.
+#: Text bytes of a batch. There are twice as many buckets as batches, so a larger corpus wants larger batches.
 BATCH_BYTES = 4 << 20
 CACHED_BYTES = 1 << 18
 #: An anchor in more batches than this has its strings dealt out singly.
@@ -349,7 +349,7 @@ def repeated_spans(docs: DataFrame, *, common: int = COMMON) -> DataFrame:
     key, text = free_name(docs, "key"), free_name(docs, "content")
     rows = docs.select(F.col("doc_id").cast("long").alias(key), F.col("text").alias(text), *docs.columns)
     packed = _bucketed(rows.mapInArrow(_packed, "batch long, rows binary"))
-    buckets = max(8, packed.select("batch").count())
+    buckets = max(8, 2 * packed.select("batch").count())
     found = (packed.mapInPandas(_anchors(buckets), "batch long, bucket int, anchors binary, several binary")
              .groupBy("bucket").applyInPandas(_repeated(common), "batch long, bucket int, answers binary"))
     found = materialize(found.groupBy("batch").agg(F.collect_list(F.struct("bucket", "answers")).alias("found")), "anchors")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import regex
@@ -23,7 +23,7 @@ from eventide.session import ship_package, table_path
 
 #: How byte-level vocabularies of this family cut a text into pieces.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Pieces whose tokens a worker remembers at most.
+#: Pieces whose tokens a worker remembers: up to twice as many.
 REMEMBERED = 1 << 18
 #: Rows that are encoded and handed back at a time.
 STEP_ROWS = 200
@@ -39,16 +39,24 @@ def byte_letters() -> dict[str, int]:
 
 
 class _Remembered(dict):
-    """Encoded pieces by text; a missing one is made by the given function."""
+    """Encoded pieces by text; a missing one is made by the given function.
 
-    def __init__(self, make) -> None:
+    When it is full, the pieces become the older half; those still in use come back from there.
+    """
+
+    def __init__(self, make: Callable[[bytes], bytes]) -> None:
         super().__init__()
-        self.make = make
+        self.make, self.older = make, {}
 
     def __missing__(self, piece: str) -> bytes:
-        found = self[piece] = self.make(piece.encode("utf-8", "surrogatepass"))
+        found = self[piece] = self.older.get(piece) or self.make(piece.encode("utf-8", "surrogatepass"))
         return found
 
+    def forget(self) -> None:
+        if len(self) > REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+
 
 class BytePairs:
     """Encoder and decoder for the JSON file of a byte-level BPE tokenizer."""
@@ -117,8 +125,7 @@ class BytePairs:
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as 32-bit integers; names of special tokens in it become those tokens."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        self.known.forget()
         found = []
         for part in self.around.split(text) if self.special else [text]:
             if part in self.special:

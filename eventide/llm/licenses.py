@@ -71,7 +71,8 @@ def with_terms(rows: DataFrame) -> DataFrame:
 def fit_licenses(docs: DataFrame) -> PipelineModel:
     """Fit on the notices, and on at most PLAIN_ROWS paragraphs of ``docs`` without a licence as class 0."""
     phrases = "licen[sc]e|all rights reserved|permission is hereby|redistribution and use"
-    plain = (docs.select("doc_id", "text").where("text is not null").orderBy(F.xxhash64("doc_id")).limit(PLAIN_ROWS)
+    chosen = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id")).limit(PLAIN_ROWS).distinct()
+    plain = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
              .select(F.explode(F.split("text", "\n")).alias("paragraph"))
              .where((F.trim("paragraph") != "") & ~F.lower("paragraph").rlike(phrases))
              .orderBy(F.xxhash64("paragraph")).limit(PLAIN_ROWS).withColumn("label", F.lit(0.0)))

@@ -40,6 +40,10 @@ class Running:
     expr: Column
     exclusive: bool = False
 
+    def over_all(self) -> Column:
+        """The same aggregate over a whole group."""
+        return _AGG[self.kind](self.expr)
+
 
 def running_sum(expr: Column, exclusive: bool = False) -> Running:
     return Running("sum", expr, exclusive)

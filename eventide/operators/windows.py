@@ -7,7 +7,7 @@ bounded input and are written so that no key, however hot, lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.time import tumbling_bounds_seconds
@@ -61,16 +61,17 @@ def count_window_sums(df: DataFrame, keys: list[str], order: list[str], value: s
     return joined.select(*df.columns, "k", total.alias("total"))
 
 
-def gap_sessions(df: DataFrame, keys: list[str], time_us: str, gap_us: int, weight: str | None = None) -> DataFrame:
+def gap_sessions(df: DataFrame, keys: list[str], time_us: str, gap_us: int,
+                 sums: dict[str, Column] | None = None) -> DataFrame:
     """Sessions per key: a new session starts where the gap to the key's previous time is
     strictly more than ``gap_us``; times exactly one gap apart share a session.
 
-    Returns ``keys, session_start_us, session_end_us, n`` where the end is the last time
-    plus the gap and ``n`` sums ``weight`` (or counts rows). Equal times are folded first;
-    both scans (previous time, latest session start) are two-level running aggregates.
+    Returns ``keys, session_start_us, session_end_us`` and ``sums``, where the end is the last time
+    plus the gap and ``sums`` are columns to add up (by default ``n``, the rows). Equal times are folded
+    first; both scans (previous time, latest session start) are two-level running aggregates.
     """
-    w = F.col(weight) if weight else F.lit(1)
-    points = df.groupBy(*keys, time_us).agg(F.sum(w).alias("_n"))
+    sums = sums or {"n": F.lit(1)}
+    points = df.groupBy(*keys, time_us).agg(*[F.sum(column).alias(name) for name, column in sums.items()])
     prev = running_aggregate(points, keys, [time_us], {"_prev": running_max(F.col(time_us), exclusive=True)},
                              materialize_input=True)
     flagged = prev.withColumn(
@@ -79,4 +80,5 @@ def gap_sessions(df: DataFrame, keys: list[str], time_us: str, gap_us: int, weig
     started = running_aggregate(flagged.drop("_prev"), keys, [time_us],
                                 {"session_start_us": running_max(F.col("_start_here"))}, materialize_input=True)
     return (started.groupBy(*keys, "session_start_us")
-            .agg((F.max(time_us) + F.lit(gap_us)).alias("session_end_us"), F.sum("_n").cast("long").alias("n")))
+            .agg((F.max(time_us) + F.lit(gap_us)).alias("session_end_us"),
+                 *[F.sum(name).cast("long").alias(name) for name in sums]))

@@ -7,11 +7,12 @@ metrics need no de-duplication because a repeated row never adds a user.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import tumbling_bounds_seconds, utc_day
 from eventide.operators.running import global_running_aggregate, running_sum
+from eventide.operators.windows import gap_sessions
 from eventide.sources.tables import read_log
 
 HOUR = 3600
@@ -104,15 +105,22 @@ def page_views_running(spark: SparkSession, folder: str) -> DataFrame:
             .select("log_offset", F.col("n").cast("long").alias("n")))
 
 
-def running_distinct_count(events: DataFrame, key: str, order: str) -> DataFrame:
+def running_distinct_count(events: DataFrame, key: str, order: str, seen: DataFrame | None = None) -> DataFrame:
     """On every row, in ``order``, the number of distinct ``key`` values seen so far.
 
     Each key's first row is found by an aggregation (partial, so a hot key costs one
     row), then a global running sum counts first rows at or before each row. The first
     rows travel as extra marker rows, sorted before an event at the same position.
+    ``seen`` holds distinct values of earlier events, which count but are not new: their
+    number is one more marker row, without a position and so before all others.
     """
-    firsts = (events.groupBy(key).agg(F.min(order).alias(order))
-              .select(order, key, F.lit(1).alias("_first"), F.lit(0).alias("_is_event")))
+    firsts = events.groupBy(key).agg(F.min(order).alias(order))
+    if seen is not None:
+        firsts = firsts.join(seen.withColumnRenamed(key, "_seen"), F.col(key).eqNullSafe(F.col("_seen")), "left_anti")
+    firsts = firsts.select(order, key, F.lit(1).cast("long").alias("_first"), F.lit(0).alias("_is_event"))
+    if seen is not None:
+        firsts = firsts.unionByName(seen.agg(F.count(F.lit(1)).alias("_first"), F.lit(0).alias("_is_event")),
+                                    allowMissingColumns=True)
     marked = events.select(order, key, F.lit(0).alias("_first"), F.lit(1).alias("_is_event"))
     counted = global_running_aggregate(marked.unionByName(firsts), [order, "_is_event"],
                                        {"n": running_sum(F.col("_first"))}, materialize_input=True)
@@ -125,6 +133,79 @@ def unique_visitors_running(spark: SparkSession, folder: str) -> DataFrame:
     return running_distinct_count(events, "user_id", "log_offset").select("log_offset", "user_id", "n")
 
 
+def top_items_by_page_views_hourly(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` items with most page views of every event-time hour; of equal items the smaller id comes first."""
+    start, end = tumbling_bounds_seconds(F.col("ts"), HOUR)
+    bounds = ["window_start", "window_end"]
+    counts = (page_view_rows(read_log(spark, folder, "user_behavior")).dropDuplicates(["log_offset"])
+              .groupBy(start.alias(bounds[0]), end.alias(bounds[1]), "item_id").agg(F.count(F.lit(1)).alias("n")))
+    order = Window.partitionBy(*bounds).orderBy(F.desc("n"), "item_id")
+    return (counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select(*bounds, "rank", "item_id", "n"))
+
+
+def item_purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per item the users that viewed it, those that then put it in the cart, and those that then bought it.
+
+    Events of a user and item are ordered by time, then offset. Only the earliest view, and the earliest cart
+    event after it, decide whether later steps count, so each step joins one row per user and item.
+    """
+    pair = ["user_id", "item_id"]
+    events = read_log(spark, folder, "user_behavior").select(*pair, "behavior", F.struct("ts", "log_offset").alias("at"))
+
+    def earliest(behavior: str, name: str, after: DataFrame | None = None) -> DataFrame:
+        rows = events.where(F.col("behavior") == behavior)
+        if after is not None:
+            rows = rows.join(after.toDF(*pair, "previous"), pair).where("at > previous")
+        return rows.groupBy(*pair).agg(F.min("at").alias(name))
+
+    viewed = earliest("pv", "viewed")
+    carted = earliest("cart", "carted", viewed)
+    bought = earliest("buy", "bought", carted)
+    return (viewed.join(carted, pair, "left").join(bought, pair, "left")
+            .groupBy("item_id").agg(*[F.count(step).alias(step) for step in ("viewed", "carted", "bought")]))
+
+
+def user_sessions(spark: SparkSession, folder: str, gap_s: int = 1800) -> DataFrame:
+    """Visits of every user, separated by more than ``gap_s`` seconds without an event, with their events,
+    page views and purchases."""
+    events = read_log(spark, folder, "user_behavior").dropDuplicates(["log_offset"])
+    behavior = F.col("behavior")
+    sessions = gap_sessions(events.withColumn("t", F.col("ts") * 1_000_000), ["user_id"], "t", gap_s * 1_000_000, {
+        "events": F.lit(1), "page_views": F.when(behavior == "pv", 1).otherwise(0),
+        "purchases": F.when(behavior == "buy", 1).otherwise(0)})
+    return sessions.select("user_id", F.timestamp_micros("session_start_us").alias("session_start"),
+                           F.timestamp_micros("session_end_us").alias("session_end"), "events", "page_views", "purchases")
+
+
+TOP_ITEMS_BY_PAGE_VIEWS_HOURLY_SQL = """
+WITH c AS (SELECT ts - ts % 3600 AS h, item_id, count(DISTINCT log_offset) AS n
+           FROM user_behavior WHERE behavior = 'pv' GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY h ORDER BY n DESC, item_id) AS rank FROM c)
+SELECT make_timestamp(h * 1000000) AS window_start, make_timestamp((h + 3600) * 1000000) AS window_end, rank, item_id, n
+FROM r WHERE rank <= 10
+"""
+
+ITEM_PURCHASE_FUNNEL_SQL = """
+WITH e AS (SELECT user_id, item_id, behavior, {'ts': ts, 'log_offset': log_offset} AS place FROM user_behavior),
+v AS (SELECT user_id, item_id, min(place) AS place FROM e WHERE behavior = 'pv' GROUP BY 1, 2),
+c AS (SELECT user_id, item_id, min(e.place) AS place FROM e JOIN v USING (user_id, item_id)
+      WHERE behavior = 'cart' AND e.place > v.place GROUP BY 1, 2),
+b AS (SELECT DISTINCT user_id, item_id FROM e JOIN c USING (user_id, item_id) WHERE behavior = 'buy' AND e.place > c.place)
+SELECT item_id, count(*) AS viewed, (SELECT count(*) FROM c WHERE c.item_id = v.item_id) AS carted,
+       (SELECT count(*) FROM b WHERE b.item_id = v.item_id) AS bought
+FROM v GROUP BY item_id
+"""
+
+USER_SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT log_offset, user_id, behavior, ts FROM user_behavior),
+g AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts, log_offset) > 1800, true) AS new FROM e),
+s AS (SELECT *, sum(new::INT) OVER (PARTITION BY user_id ORDER BY ts, log_offset) AS k FROM g)
+SELECT user_id, make_timestamp(min(ts) * 1000000) AS session_start, make_timestamp((max(ts) + 1800) * 1000000) AS session_end,
+       count(*) AS events, count(*) FILTER (behavior = 'pv') AS page_views, count(*) FILTER (behavior = 'buy') AS purchases
+FROM s GROUP BY user_id, k
+"""
+
 PAGE_VIEWS_SQL = """
 SELECT 'pv' AS metric, count(DISTINCT log_offset) AS n
 FROM user_behavior WHERE behavior = 'pv'

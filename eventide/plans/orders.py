@@ -7,7 +7,7 @@ without an id never match. A replayed receipt (same ``log_offset``) is one recei
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.json import json_payload
@@ -81,6 +81,53 @@ def json_records(spark: SparkSession, folder: str) -> DataFrame:
     return order_payloads(read_log(spark, folder, "order_log"))
 
 
+def order_payment_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pay channel, how many seconds receipts follow their payments: extremes, mean and exact percentiles.
+
+    A percentile is the smallest delay that at least so many percent of the pairs do not exceed. Pairs are
+    counted per delay first, so a channel's window has at most one row per second of difference.
+    """
+    counts = (reconcile_orders(spark, folder).groupBy("pay_channel", (F.col("receipt_time") - F.col("pay_time")).alias("delay"))
+              .agg(F.count(F.lit(1)).alias("c")))
+    channel = Window.partitionBy("pay_channel")
+    ranked = counts.withColumns({"upto": F.sum("c").over(channel.orderBy("delay")), "all": F.sum("c").over(channel)})
+    return ranked.groupBy("pay_channel").agg(
+        F.sum("c").alias("n"), F.min("delay").alias("min_delay"), F.max("delay").alias("max_delay"),
+        (F.sum(F.col("c") * F.col("delay")) / F.sum("c")).alias("mean_delay"),
+        *[F.min(F.when(F.col("upto") * 100 >= F.col("all") * p, F.col("delay"))).alias(f"p{p}") for p in (50, 95, 99)])
+
+
+def unmatched_payments_report(spark: SparkSession, folder: str, delay: int = 900) -> DataFrame:
+    """Payments that had no receipt within ``delay`` seconds, as of the latest time in either log.
+
+    Payments without a transaction id can have no receipt; they skip the join, where they would all meet in one task.
+    """
+    orders, notices = read_log(spark, folder, "order_log"), read_log(spark, folder, "receipt_log")
+    now = orders.select("event_time").unionByName(notices.select("event_time")).agg(F.max("event_time")).first()[0]
+    due = F.col("pay_time") + delay
+    overdue = (orders.where("event_type = 'pay'")
+               .select(F.col("log_offset").alias("order_offset"), "order_id", "tx_id", F.col("event_time").alias("pay_time"))
+               .where(due < F.lit(now)))
+    earliest = notices.where("tx_id <> ''").groupBy("tx_id").agg(F.min("event_time").alias("received"))
+    waiting = (overdue.where("tx_id <> ''").join(earliest, "tx_id", "left")
+               .where(F.col("received").isNull() | (F.col("received") > due)).select(*overdue.columns))
+    return waiting.unionByName(overdue.where("coalesce(tx_id, '') = ''"))
+
+
+def unpaid_orders_report(spark: SparkSession, folder: str, limit: int = 900) -> DataFrame:
+    """Orders not paid within ``limit`` seconds of their creation, as of the latest time in the log."""
+    log = read_log(spark, folder, "order_log")
+    now = log.agg(F.max("event_time")).first()[0]
+
+    def first(event: str) -> Column:
+        return F.min(F.when(F.col("event_type") == event, F.col("event_time")))
+
+    due = F.col("create_time") + limit
+    return (log.groupBy("order_id").agg(first("create").alias("create_time"), first("pay").alias("pay_time"))
+            .where((due < F.lit(now)) & (F.col("pay_time").isNull() | (F.col("pay_time") > due)))
+            .select("order_id", "create_time"))
+
+
 RECONCILE_ORDERS_SQL = """
 WITH p AS (SELECT log_offset, order_id, tx_id, event_time FROM order_log WHERE event_type = 'pay' AND tx_id <> ''),
 r AS (SELECT DISTINCT log_offset, tx_id, pay_channel, event_time FROM receipt_log)
@@ -92,3 +139,24 @@ FROM p JOIN r ON p.tx_id = r.tx_id
 JSON_RECORDS_SQL = """
 SELECT log_offset, to_json(struct_pack(order_id, event_type, tx_id, event_time))::VARCHAR AS value FROM order_log
 """
+
+ORDER_PAYMENT_DELAY_STATS_SQL = f"""
+WITH d AS (SELECT pay_channel, receipt_time - pay_time AS delay FROM ({RECONCILE_ORDERS_SQL}))
+SELECT pay_channel, count(*) AS n, min(delay) AS min_delay, max(delay) AS max_delay, avg(delay) AS mean_delay,
+       quantile_disc(delay, 0.5) AS p50, quantile_disc(delay, 0.95) AS p95, quantile_disc(delay, 0.99) AS p99
+FROM d GROUP BY pay_channel
+"""
+
+UNMATCHED_PAYMENTS_REPORT_SQL = """
+SELECT log_offset AS order_offset, order_id, tx_id, event_time AS pay_time FROM order_log o
+WHERE event_type = 'pay'
+  AND event_time + 900 < (SELECT max(t) FROM (SELECT max(event_time) AS t FROM order_log UNION ALL SELECT max(event_time) FROM receipt_log))
+  AND NOT EXISTS (SELECT 1 FROM receipt_log r WHERE r.tx_id = o.tx_id AND r.tx_id <> '' AND r.event_time <= o.event_time + 900)
+"""
+
+UNPAID_ORDERS_REPORT_SQL = """
+WITH c AS (SELECT order_id, min(event_time) AS create_time FROM order_log WHERE event_type = 'create' GROUP BY order_id)
+SELECT order_id, create_time FROM c
+WHERE create_time + 900 < (SELECT max(event_time) FROM order_log)
+  AND NOT EXISTS (SELECT 1 FROM order_log p WHERE p.order_id = c.order_id AND event_type = 'pay' AND event_time <= create_time + 900)
+"""

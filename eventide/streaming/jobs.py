@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 
 from eventide.functions.parsing import readings, tokens, with_reading
 from eventide.functions.time import millis_to_ts, seconds_to_ts, with_event_time
-from eventide.plans.advertising import count_clicks
-from eventide.plans.orders import MATCH_COLUMNS
+from eventide.operators.running import running_max, running_sum
+from eventide.plans.advertising import KEYS, count_clicks
+from eventide.plans.clickstream import page_view_rows
+from eventide.plans.orders import MATCH_COLUMNS, payments, receipts
+from eventide.plans.words import tokenize, word_totals
 from eventide.session import new_run_dir
 from eventide.sources.tables import stream_log
+from eventide.streaming.carried import Step, append_carried, distinct_step, running_step, session_step
 from eventide.streaming.runner import append_to_files, drain, read_files, read_latest, upsert_changelog
 from eventide.streaming.stateful import (PAIR_OUT, RUNNING_COUNT_OUT, RUNNING_MAX_OUT, keyed_pair_once,
                                          keyed_running_count, keyed_running_max)
+from eventide.streaming.windows import COUNT_WINDOW_OUT, count_window_stream, timed_tokens, window_counts
 
 # Event-time column added when each log is landed: (new column, source column, unit).
 EVENT_TIME = {
@@ -203,15 +208,9 @@ def unique_visitors_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, out, ["metric"], "metric string, n long")
 
 
-def word_count_updates(lines: DataFrame) -> DataFrame:
-    """Occurrences per token of a stream (or table) of lines."""
-    return (lines.select(F.explode(tokens(F.col("line"))).alias("word"))
-            .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-
-
 def word_count_stream(lines: DataFrame, out: str, checkpoint: str, **kw):
     """Keep per-token totals of a line stream, upserted per micro-batch into ``out``."""
-    return upsert_changelog(word_count_updates(lines), out, checkpoint, **kw)
+    return upsert_changelog(word_totals(lines), out, checkpoint, **kw)
 
 
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,24 +260,114 @@ def sensor_running_max_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_files(spark, out, RUNNING_MAX_OUT)
 
 
-# --- reconciliation -------------------------------------------------------------------
+# --- one row per event with the value so far ------------------------------------------
+
+def _carried(spark: SparkSession, job: str, stream: DataFrame, step: Step, schema: str) -> DataFrame:
+    out, ckpt = _paths(spark, job)
+    append_carried(stream, step, out, ckpt)
+    return read_files(spark, out, schema).drop("batch_id")
+
+
+def click_totals(clicks: DataFrame) -> tuple[DataFrame, Step]:
+    """Every click with the clicks of its province and ad so far."""
+    return clicks.select("log_offset", *KEYS), running_step(KEYS, ["log_offset"], {"n": running_sum(F.lit(1))})
+
+
+def ad_clicks_running_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The click total of its province and ad on every click while the click log streams in."""
+    return _carried(spark, "ad_clicks_running_stream", *click_totals(stream_log(spark, folder, "ad_click_log")),
+                    "log_offset long, province string, ad_id long, n long")
+
+
+def page_view_counter(clicks: DataFrame) -> tuple[DataFrame, Step]:
+    """Every page view with the number of page views so far; one delivered again counts and appears once."""
+    return (page_view_rows(clicks).select("log_offset").dropDuplicates(["log_offset"]),
+            running_step([], ["log_offset"], {"n": running_sum(F.lit(1))}))
+
+
+def page_views_running_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The page-view counter on every page view while the clickstream streams in."""
+    return _carried(spark, "page_views_running_stream", *page_view_counter(stream_log(spark, folder, "user_behavior")),
+                    "log_offset long, n long")
+
+
+def visitor_counter(clicks: DataFrame) -> tuple[DataFrame, Step]:
+    """Every page view with the number of distinct visitors so far, remembered for the whole stream."""
+    return (page_view_rows(clicks).select("log_offset", "user_id").dropDuplicates(["log_offset"]),
+            distinct_step("user_id", "log_offset"))
+
+
+def unique_visitors_running_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of distinct visitors on every page view while the clickstream streams in."""
+    return _carried(spark, "unique_visitors_running_stream", *visitor_counter(stream_log(spark, folder, "user_behavior")),
+                    "log_offset long, user_id long, n long").select("log_offset", "user_id", "n")
+
 
-def _stream_payments(orders: DataFrame) -> DataFrame:
-    return (orders.where((F.col("event_type") == "pay") & (F.col("tx_id") != ""))
-            .select(F.col("log_offset").alias("order_offset"), "order_id", "tx_id",
-                    F.col("event_time").alias("pay_time")))
+def highest_levels(rd: DataFrame) -> tuple[DataFrame, Step]:
+    """Every reading with its sensor's highest level so far as ``first`` and ``last``: the readings that
+    reached it first and last."""
 
+    def holder(tie: Column) -> Column:
+        return F.struct("vc", tie.alias("tie"), "ts")
 
-def _stream_receipts(notices: DataFrame) -> DataFrame:
-    return (notices.dropDuplicates(["log_offset"])
-            .select(F.col("log_offset").alias("receipt_offset"), "tx_id",
-                    F.col("event_time").alias("receipt_time"), "pay_channel"))
+    return rd, running_step(["id"], ["log_offset"], {"first": running_max(holder(-F.col("log_offset"))),
+                                                     "last": running_max(holder(F.col("log_offset")))})
 
 
+def sensor_running_max_by_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """On every streamed reading its sensor's highest level so far, and when it was first and last reached."""
+    level = "struct<vc: int, tie: long, ts: long>"
+    found = _carried(spark, "sensor_running_max_by_stream", *highest_levels(readings(stream_log(spark, folder, "sensor_feed"))),
+                     f"log_offset long, id string, first {level}, last {level}")
+    return found.select("log_offset", "id", "first.vc", F.col("first.ts").alias("first_ts"), F.col("last.ts").alias("last_ts"))
+
+
+def folded_readings(rd: DataFrame) -> tuple[DataFrame, Step]:
+    """Every reading with its sensor's highest level so far as ``highest``."""
+    return rd, running_step(["id"], ["log_offset"], {"highest": running_max(F.col("vc"))})
+
+
+def sensor_running_reduce_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Every streamed reading folded into its sensor's last result: its own time, the highest level so far."""
+    found = _carried(spark, "sensor_running_reduce_stream", *folded_readings(readings(stream_log(spark, folder, "sensor_feed"))),
+                     "log_offset long, id string, ts long, highest int")
+    return found.select("log_offset", "id", "ts", F.col("highest").alias("vc"))
+
+
+# --- windows over the chat feed ---------------------------------------------------------
+
+def count_window_word_sum_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """On every second occurrence of a word in the streaming chat feed, the sum over its last five."""
+    out, ckpt = _paths(spark, "count_window_word_sum_stream")
+    append_to_files(count_window_stream(tokenize(stream_log(spark, folder, "text_lines"))), out, ckpt)
+    return read_files(spark, out, COUNT_WINDOW_OUT)
+
+
+def tumbling_window_word_sum_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each word in five-second windows of the streaming chat feed, once a window has closed."""
+    out, ckpt = _paths(spark, "tumbling_window_word_sum_stream")
+    toks = timed_tokens(stream_log(spark, folder, "text_lines"))
+    append_to_files(window_counts(toks, "received_at", "5 seconds"), out, ckpt)
+    return read_files(spark, out, "word string, window_start timestamp, window_end timestamp, n long")
+
+
+def word_sessions(lines: DataFrame, gap_us: int = 3_000_000) -> tuple[DataFrame, Step]:
+    """Sessions of each word that end after ``gap_us`` without it."""
+    return lines.select("received_at", F.explode_outer(tokens(F.col("line"))).alias("word")), session_step(gap_us)
+
+
+def session_window_word_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of each word, closed by three seconds without it, while the chat feed streams in."""
+    return _carried(spark, "session_window_word_stats_stream", *word_sessions(stream_log(spark, folder, "text_lines")),
+                    "word string, session_start timestamp, session_end timestamp, n long")
+
+
+# --- reconciliation -------------------------------------------------------------------
+
 def reconcile_stream(orders: DataFrame, notices: DataFrame) -> DataFrame:
     """Stream-stream inner join on ``tx_id``; both sides wait in state indefinitely and a
     replayed receipt is dropped before it can match again."""
-    return _stream_payments(orders).join(_stream_receipts(notices), "tx_id", "inner").select(*MATCH_COLUMNS)
+    return payments(orders).join(receipts(notices), "tx_id", "inner").select(*MATCH_COLUMNS)
 
 
 def reconcile_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,10 +380,10 @@ def reconcile_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def pair_once_stream(orders: DataFrame, notices: DataFrame) -> DataFrame:
     """Consume-once pairing over two streams, one waiting record per ``tx_id`` in state."""
-    pays = _stream_payments(orders).select(
+    pays = payments(orders).select(
         "tx_id", F.lit(0).alias("side"), F.col("order_offset").alias("off"), F.col("pay_time").alias("t"),
         "order_id", F.lit(None).cast("string").alias("pay_channel"))
-    recs = _stream_receipts(notices).select(
+    recs = receipts(notices).select(
         "tx_id", F.lit(1).alias("side"), F.col("receipt_offset").alias("off"), F.col("receipt_time").alias("t"),
         F.lit(None).cast("long").alias("order_id"), "pay_channel")
     return keyed_pair_once(pays.unionByName(recs))

@@ -1,10 +1,9 @@
 """A user-defined source that reads a raw sensor feed through parallel shard readers.
 
-The feed (parquet files with ``log_offset`` and ``line``) is cut into pieces — row
-groups, or row ranges of a row group when there are fewer row groups than shards — and
-the pieces are dealt to ``shards`` input partitions. Each shard's reader parses its own
+The feed (parquet files with ``log_offset`` and ``line``) is cut into pieces — files, or
+row groups and ranges of their rows when there are fewer files than shards — and the pieces are dealt to ``shards`` input partitions. Each shard's reader parses its own
 lines into readings and skips malformed ones, so the result is the same for any number
-of shards. The stream reader treats each new file as the next offset.
+of shards. The stream reader takes each new file once.
 
 Register once per session with :func:`register`, then
 ``spark.read.format("sharded_sensor").option("path", p).option("shards", 3).load()``.
@@ -12,14 +11,15 @@ Register once per session with :func:`register`, then
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from eventide.functions.parsing import parse_reading_text
-from eventide.session import ship_package
 
 SCHEMA = "log_offset long, id string, ts long, vc int"
 
@@ -38,16 +38,21 @@ def _feed_files(path: str) -> list[str]:
                   and not f.base_name.startswith(("_", ".")))
 
 
+#: A whole file, or rows ``start`` to ``start + length`` of one of its row groups.
+Piece = tuple[str, int | None, int, int]
+
+
 class ShardPartition(InputPartition):
-    def __init__(self, shard: int, pieces: list[tuple[str, int, int, int]]):
+    def __init__(self, shard: int, pieces: list[Piece]):
         super().__init__(shard)
         self.shard = shard
         self.pieces = pieces
 
 
-def _pieces(path: str, files: list[str], shards: int) -> list[tuple[str, int, int, int]]:
-    """``(file, row_group, start, length)`` pieces, at least ``shards`` of them when the
-    rows allow it."""
+def _pieces(path: str, files: list[str], shards: int) -> list[Piece]:
+    """At least ``shards`` pieces when the rows allow it; only fewer files than shards have their footers read."""
+    if len(files) >= shards:
+        return [(f, None, 0, 0) for f in files]
     fs, _ = _filesystem(path)
     groups = []
     for f in files:
@@ -61,19 +66,24 @@ def _pieces(path: str, files: list[str], shards: int) -> list[tuple[str, int, in
     return pieces
 
 
-def _deal(pieces: list, shards: int) -> list[ShardPartition]:
+def _deal(pieces: list[Piece], shards: int) -> list[ShardPartition]:
     return [ShardPartition(i, pieces[i::shards]) for i in range(shards)]
 
 
 def _read_shard(path: str, part: ShardPartition) -> Iterator[tuple]:
     fs, _ = _filesystem(path)
-    for f, g, start, length in part.pieces:
-        table = pq.ParquetFile(f, filesystem=fs).read_row_group(g, columns=["log_offset", "line"])
-        table = table.slice(start, length)
-        for offset, line in zip(table.column("log_offset").to_pylist(), table.column("line").to_pylist()):
-            parsed = parse_reading_text(line)
-            if parsed is not None:
-                yield (offset, *parsed)
+    columns = ["log_offset", "line"]
+    for f, group, start, length in part.pieces:
+        file = pq.ParquetFile(f, filesystem=fs)
+        if group is None:
+            batches = file.iter_batches(columns=columns)
+        else:
+            batches = [file.read_row_group(group, columns=columns).slice(start, length)]
+        for batch in batches:
+            for offset, line in zip(batch["log_offset"].to_pylist(), batch["line"].to_pylist()):
+                parsed = parse_reading_text(line)
+                if parsed is not None:
+                    yield (offset, *parsed)
 
 
 class ShardedSensorReader(DataSourceReader):
@@ -88,20 +98,22 @@ class ShardedSensorReader(DataSourceReader):
 
 
 class ShardedSensorStreamReader(DataSourceStreamReader):
-    """Offsets count feed files in name order; each micro-batch deals its new files'
-    pieces to the shards."""
+    """An offset names the files read so far, so a file is read once whatever its name and time.
+
+    Offsets grow with the folder; for landing folders of very many files use Spark's own file stream.
+    """
 
     def __init__(self, path: str, shards: int):
         self.path, self.shards = path, shards
 
     def initialOffset(self):
-        return {"files": 0}
+        return {"files": []}
 
     def latestOffset(self):
-        return {"files": len(_feed_files(self.path))}
+        return {"files": _feed_files(self.path)}
 
     def partitions(self, start, end):
-        files = _feed_files(self.path)[start["files"]:end["files"]]
+        files = sorted(set(end["files"]) - set(start["files"]))
         return _deal(_pieces(self.path, files, self.shards), self.shards)
 
     def read(self, partition: ShardPartition):
@@ -130,8 +142,14 @@ class ShardedSensorSource(DataSource):
 
 
 def register(spark) -> None:
-    ship_package(spark)
-    spark.dataSource.register(ShardedSensorSource)
+    """Make the source known to the session. Its code travels with it: the processes in which Spark plans a
+    stream have neither this package nor files sent to executors."""
+    package = sys.modules[__name__.split(".")[0]]
+    cloudpickle.register_pickle_by_value(package)
+    try:
+        spark.dataSource.register(ShardedSensorSource)
+    finally:
+        cloudpickle.unregister_pickle_by_value(package)
 
 
 def read_sharded(spark, path: str, shards: int = 3):

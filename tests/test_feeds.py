@@ -117,10 +117,34 @@ def test_sharded_stream_reads_new_files_after_restart(spark, odd, scratch):
     landing = os.path.join(scratch, "feed")
     os.makedirs(landing)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    shutil.copy(os.path.join(odd, "sensor_feed.parquet"), os.path.join(landing, "a.parquet"))
+    shutil.copy(os.path.join(odd, "sensor_feed.parquet"), os.path.join(landing, "m.parquet"))
     append_to_files(stream_sharded(spark, landing, 3), out, ckpt)
-    shutil.copy(os.path.join(odd, "sensor_feed.parquet"), os.path.join(landing, "b.parquet"))
+    for name in ("a", "z", "n"):  # before, after and next to the file already read
+        rows = spark.createDataFrame([(ord(name), f"{name} 1 2")], "log_offset long, line string")
+        rows.toPandas().to_parquet(os.path.join(landing, f"{name}.parquet"))
     append_to_files(stream_sharded(spark, landing, 3), out, ckpt)
     want = readings(read_log(spark, odd, "sensor_feed"))
     cols = ["log_offset", "id", "ts", "vc"]
-    assert _rows(spark.read.parquet(out), cols) == Counter({k: 2 * v for k, v in _rows(want, cols).items()})
+    added = Counter({(ord(name), name, 1, 2): 1 for name in "azn"})
+    assert _rows(spark.read.parquet(out), cols) == _rows(want, cols) + added
+
+
+def test_sharded_stream_from_another_working_directory(odd, scratch):
+    """A fresh process that finds the package by ``sys.path`` alone, as a submitted job does."""
+    import os
+    import subprocess
+    import sys
+
+    import eventide
+    root = os.path.dirname(os.path.dirname(eventide.__file__))
+    job = (f"import sys; sys.path.insert(0, {root!r})\n"
+           "from eventide.session import build_session\n"
+           "from eventide.sources.sharded import stream_sharded\n"
+           "from eventide.streaming.runner import append_to_files\n"
+           "spark = build_session('local[2]')\n"
+           "append_to_files(stream_sharded(spark, 'feed', 2), 'out', 'checkpoint')\n"
+           "assert spark.read.parquet('out').count() > 0\n")
+    job = job.replace("'feed'", repr(os.path.join(odd, "sensor_feed.parquet")))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", job], cwd=scratch, env=env, capture_output=True, text=True, timeout=120)
+    assert done.returncode == 0, done.stderr[-2000:]

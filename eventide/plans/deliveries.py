@@ -2,20 +2,21 @@
 writers, key-value stores and search indexes (``sensor_feed``).
 
 Jobs that need an external service take its address and credentials as arguments.
-The registered forms of the store-backed jobs deliver to folder-backed stand-ins (see
-:mod:`eventide.sinks.folder`) and return what the store holds afterwards; the Kafka and
-JDBC forms return the exact rows they would publish or insert.
+Jobs for key-value stores and indexes write the entries to a table first, send them on where the
+caller names a store, and return the table; the Kafka and JDBC forms return the exact rows to publish or insert.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.plans.sensors import READINGS_CTE, sensor_readings
-from eventide.session import new_run_dir
-from eventide.sinks import folder as stand_in
-from eventide.sinks.writers import (index_documents, kafka_messages, latest_json_by_key, write_jdbc,
+from eventide.session import materialize, new_run_dir
+from eventide.sinks.folder import json_lines_writer
+from eventide.sinks.writers import (IndexClient, KeyValueClient, index_documents, kafka_messages, latest_json_by_key, write_jdbc,
                                     write_kafka, write_key_values, write_labeled, write_per_task)
 
 READING_COLUMNS = ["id", "ts", "vc"]
@@ -58,7 +59,7 @@ def insert_readings(spark: SparkSession, folder: str, url: str, table: str, **jd
 def sensor_partition_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Readings delivered through one writer per task; returns what the writers received."""
     out = new_run_dir(spark, "sensor_partition_sink")
-    write_per_task(sensor_readings(spark, folder), stand_in.folder_writer_factory(stand_in.local_path(out)))
+    write_per_task(sensor_readings(spark, folder), json_lines_writer(out))
     return spark.read.schema("log_offset long, id string, ts long, vc int").json(out)
 
 
@@ -67,12 +68,13 @@ def latest_readings(readings: DataFrame) -> DataFrame:
     return latest_json_by_key(readings, "id", "log_offset", READING_COLUMNS)
 
 
-def sensor_latest_kv_sink(spark: SparkSession, folder: str, batch_size: int = 500) -> DataFrame:
-    """Each sensor's latest reading written to a key-value store; returns the store content."""
-    out = stand_in.local_path(new_run_dir(spark, "sensor_latest_kv_sink"))
-    write_key_values(latest_readings(sensor_readings(spark, folder)),
-                     lambda: stand_in.FolderKeyValueStore(out), batch_size)
-    return stand_in.read_key_values(spark, out)
+def sensor_latest_kv_sink(spark: SparkSession, folder: str, open_client: Callable[[], KeyValueClient] | None = None,
+                          batch_size: int = 500) -> DataFrame:
+    """Each sensor's latest reading as an entry of a key-value store, sent through ``open_client`` if given."""
+    entries = materialize(latest_readings(sensor_readings(spark, folder)), "sensor_latest_kv_sink")
+    if open_client is not None:
+        write_key_values(entries, open_client, batch_size)
+    return entries
 
 
 def sensor_documents(readings: DataFrame, index: str) -> DataFrame:
@@ -82,12 +84,12 @@ def sensor_documents(readings: DataFrame, index: str) -> DataFrame:
 
 
 def sensor_document_index(spark: SparkSession, folder: str, index: str = "sensor",
-                          flush_size: int = 500) -> DataFrame:
-    """Each sensor's latest reading indexed as a document; returns the index content."""
-    out = stand_in.local_path(new_run_dir(spark, "sensor_document_index"))
-    index_documents(sensor_documents(sensor_readings(spark, folder), index),
-                    lambda: stand_in.FolderIndex(out), flush_size)
-    return stand_in.read_index(spark, out)
+                          open_client: Callable[[], IndexClient] | None = None, flush_size: int = 500) -> DataFrame:
+    """Each sensor's latest reading as a document of a search index, sent through ``open_client`` if given."""
+    documents = materialize(sensor_documents(sensor_readings(spark, folder), index), "sensor_document_index")
+    if open_client is not None:
+        index_documents(documents, open_client, flush_size)
+    return documents
 
 
 # The JSON of a reading as DuckDB writes it; used by the statements below.

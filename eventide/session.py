@@ -8,6 +8,7 @@ import uuid
 import zipfile
 from pathlib import Path
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # Settings every job in this package relies on: UTC session time (dates and hour
@@ -88,6 +89,11 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def filesystem(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or address, for Python code in tasks, and the path in it."""
+    return fs.FileSystem.from_uri(path if ":/" in path else f"file://{os.path.abspath(path)}")
+
+
 _SHIPPED: set[str] = set()
 
 

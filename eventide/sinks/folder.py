@@ -1,107 +1,39 @@
-"""Folder-backed stand-ins for external stores, for running the sink jobs without a
-database, broker or index service.
-
-Each task writes JSON-lines files into a folder on storage every node sees; the readers
-rebuild the store's content with Spark. A write records a sequence stamp so that the
-last write per key wins, as it would in the real store.
-"""
+"""A per-task writer of JSON lines into a shared folder: a local mount, HDFS or an object store."""
 
 from __future__ import annotations
 
 import json
-import os
-import time
-import uuid
+from collections.abc import Callable
 
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def local_path(path: str) -> str:
-    """A ``file:`` URI as a path for Python file APIs (the folder must be mounted on every node)."""
-    return path[len("file:"):] if path.startswith("file:") else path
 
+from eventide.session import filesystem
 
-def _task_tag() -> str:
-    ctx = TaskContext.get()
-    if ctx is None:
-        return f"driver-{uuid.uuid4().hex}"
-    return f"{ctx.stageId()}-{ctx.partitionId()}-{ctx.attemptNumber()}-{uuid.uuid4().hex[:8]}"
 
+class JsonLinesWriter:
+    """One file per task, named after its partition, so a repeated task replaces its file.
 
-class FolderRecordWriter:
-    """Receives one task's records; on close the task's file appears under a name fixed
-    by its partition, so a retried task replaces the earlier attempt's file."""
+    Rows go to a file that readers ignore; ``commit`` gives it its name. A task that fails leaves no part of its rows.
+    """
 
     def __init__(self, folder: str):
-        ctx = TaskContext.get()
-        self.part = ctx.partitionId() if ctx is not None else 0
-        folder = local_path(folder)
-        os.makedirs(folder, exist_ok=True)
-        self.final = os.path.join(folder, f"part-{self.part:05d}.jsonl")
-        self.tmp = os.path.join(folder, f".{_task_tag()}.tmp")
-        self.fh = open(self.tmp, "w", encoding="utf-8")
-        self.opened = True
+        task = TaskContext.get()
+        self.files, root = filesystem(folder)
+        self.files.create_dir(root)
+        self.final = f"{root}/part-{task.partitionId():05d}.jsonl"
+        self.unfinished = f"{root}/_{task.taskAttemptId()}.jsonl"
+        self.out = self.files.open_output_stream(self.unfinished)
 
     def write(self, record: dict) -> None:
-        self.fh.write(json.dumps(record, separators=(",", ":"), ensure_ascii=False) + "\n")
-
-    def close(self) -> None:
-        if self.opened:
-            self.fh.close()
-            os.replace(self.tmp, self.final)
-            self.opened = False
-
-
-def folder_writer_factory(folder: str):
-    return lambda: FolderRecordWriter(folder)
-
-
-class FolderKeyValueStore:
-    """``set_many`` appends ``{key, value, seq}`` lines to this task's file."""
-
-    def __init__(self, folder: str):
-        folder = local_path(folder)
-        os.makedirs(folder, exist_ok=True)
-        self.fh = open(os.path.join(folder, f"kv-{_task_tag()}.jsonl"), "w", encoding="utf-8")
-
-    def set_many(self, pairs):
-        seq = time.time_ns()
-        for i, (k, v) in enumerate(pairs):
-            self.fh.write(json.dumps({"key": k, "value": v, "seq": seq + i}, ensure_ascii=False) + "\n")
-
-    def close(self):
-        self.fh.close()
-
-
-def read_key_values(spark: SparkSession, folder: str) -> DataFrame:
-    """The store's content: per key, the value of its last write."""
-    log = spark.read.schema("key string, value string, seq long").json(folder)
-    return log.groupBy("key").agg(F.max_by("value", "seq").alias("value"))
-
-
-class FolderIndex:
-    """``bulk`` parses the request's action/source line pairs and appends documents."""
-
-    def __init__(self, folder: str):
-        folder = local_path(folder)
-        os.makedirs(folder, exist_ok=True)
-        self.fh = open(os.path.join(folder, f"docs-{_task_tag()}.jsonl"), "w", encoding="utf-8")
+        self.out.write((json.dumps(record, separators=(",", ":"), ensure_ascii=False) + "\n").encode())
 
-    def bulk(self, body: str) -> None:
-        lines = body.rstrip("\n").split("\n")
-        seq = time.time_ns()
-        for i in range(0, len(lines), 2):
-            action = json.loads(lines[i])["index"]
-            doc = {"index": action["_index"], "doc_id": action["_id"], "source": lines[i + 1], "seq": seq + i}
-            self.fh.write(json.dumps(doc, ensure_ascii=False) + "\n")
+    def commit(self) -> None:
+        self.out.close()
+        self.files.move(self.unfinished, self.final)
 
     def close(self) -> None:
-        self.fh.close()
+        self.out.close()
 
 
-def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The index content: per ``(index, doc_id)``, the source of its last indexing."""
-    log = spark.read.schema("index string, doc_id string, source string, seq long").json(folder)
-    return log.groupBy("index", "doc_id").agg(F.max_by("source", "seq").alias("source"))
+def json_lines_writer(folder: str) -> Callable[[], JsonLinesWriter]:
+    return lambda: JsonLinesWriter(folder)

@@ -96,7 +96,11 @@ def write_jdbc(df: DataFrame, url: str, table: str, *, user: str | None = None,
 
 
 def stream_jdbc(stream: DataFrame, url: str, table: str, checkpoint: str, **jdbc_kw):
-    """Streaming form of :func:`write_jdbc`, one batched append per micro-batch."""
+    """Streaming form of :func:`write_jdbc`, one batched append per micro-batch.
+
+    Every row arrives at least once: a micro-batch that is repeated after a failure inserts its rows again.
+    Where that matters, include a key of the row and let a unique index of the table reject copies.
+    """
     kw = {k: jdbc_kw.pop(k) for k in ("trigger_once_available",) if k in jdbc_kw}
     return drain(stream.writeStream.foreachBatch(lambda b, _i: write_jdbc(b, url, table, **jdbc_kw)), checkpoint, **kw)
 
@@ -106,17 +110,20 @@ def stream_jdbc(stream: DataFrame, url: str, table: str, checkpoint: str, **jdbc
 class RecordWriter(Protocol):
     def write(self, record: dict) -> None: ...
 
+    def commit(self) -> None: ...
+
     def close(self) -> None: ...
 
 
 def write_per_task(df: DataFrame, open_writer: Callable[[], RecordWriter]) -> None:
-    """Open one writer per task, give it each of the task's rows, close it even on failure."""
+    """Open one writer per task, give it each of the task's rows, commit, and close it even on failure."""
 
     def run(rows: Iterable) -> None:
         writer = open_writer()
         try:
             for row in rows:
                 writer.write(row.asDict())
+            writer.commit()
         finally:
             writer.close()
 

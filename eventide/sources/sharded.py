@@ -20,16 +20,13 @@ from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from eventide.functions.parsing import parse_reading_text
+from eventide.session import filesystem
 
 SCHEMA = "log_offset long, id string, ts long, vc int"
 
 
-def _filesystem(path: str):
-    return pafs.FileSystem.from_uri(path if "://" in path else f"file://{path if path.startswith('/') else '/' + path}")
-
-
 def _feed_files(path: str) -> list[str]:
-    fs, root = _filesystem(path)
+    fs, root = filesystem(path)
     info = fs.get_file_info(root)
     if info.type == pafs.FileType.File:
         return [root]
@@ -53,7 +50,7 @@ def _pieces(path: str, files: list[str], shards: int) -> list[Piece]:
     """At least ``shards`` pieces when the rows allow it; only fewer files than shards have their footers read."""
     if len(files) >= shards:
         return [(f, None, 0, 0) for f in files]
-    fs, _ = _filesystem(path)
+    fs, _ = filesystem(path)
     groups = []
     for f in files:
         meta = pq.ParquetFile(f, filesystem=fs).metadata
@@ -71,7 +68,7 @@ def _deal(pieces: list[Piece], shards: int) -> list[ShardPartition]:
 
 
 def _read_shard(path: str, part: ShardPartition) -> Iterator[tuple]:
-    fs, _ = _filesystem(path)
+    fs, _ = filesystem(path)
     columns = ["log_offset", "line"]
     for f, group, start, length in part.pieces:
         file = pq.ParquetFile(f, filesystem=fs)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+import os
 
 import pytest
 
 from eventide.plans import deliveries
-from eventide.sinks import folder as stand_in
 from eventide.sinks.writers import bulk_body, index_documents, write_key_values
+from tests import stores
 from tests.oracle import assert_same
 
 CASES = [
@@ -35,10 +36,37 @@ def test_label_may_be_absent(spark, odd):
 
 def test_rewriting_store_changes_nothing(spark, odd, scratch):
     pairs = deliveries.latest_readings(deliveries.sensor_readings(spark, odd))
-    write_key_values(pairs, lambda: stand_in.FolderKeyValueStore(scratch), 7)
-    first = sorted(tuple(r) for r in stand_in.read_key_values(spark, scratch).collect())
-    write_key_values(pairs, lambda: stand_in.FolderKeyValueStore(scratch), 3)
-    assert sorted(tuple(r) for r in stand_in.read_key_values(spark, scratch).collect()) == first
+    write_key_values(pairs, lambda: stores.FolderKeyValueStore(scratch), 7)
+    first = sorted(tuple(r) for r in stores.read_key_values(spark, scratch).collect())
+    write_key_values(pairs, lambda: stores.FolderKeyValueStore(scratch), 3)
+    assert sorted(tuple(r) for r in stores.read_key_values(spark, scratch).collect()) == first
+
+
+def test_stores_hold_what_the_jobs_return(spark, odd, scratch):
+    entries = deliveries.sensor_latest_kv_sink(spark, odd, lambda: stores.FolderKeyValueStore(f"{scratch}/kv"), 7)
+    documents = deliveries.sensor_document_index(spark, odd, "levels", lambda: stores.FolderIndex(f"{scratch}/index"), 7)
+    assert sorted(stores.read_key_values(spark, f"{scratch}/kv").collect()) == sorted(entries.collect())
+    assert sorted(stores.read_index(spark, f"{scratch}/index").collect()) == sorted(documents.collect())
+
+
+def test_failed_task_leaves_no_rows(spark, scratch):
+    from eventide.sinks.folder import JsonLinesWriter
+    from eventide.sinks.writers import write_per_task
+
+    class Failing(JsonLinesWriter):
+        def write(self, record):
+            super().write(record)
+            if record["id"] == 7:
+                raise RuntimeError("disk full")
+
+        def close(self):
+            super().close()
+            open(f"{scratch}/closed-{self.final[-11:]}", "w").close()
+
+    with pytest.raises(Exception, match="disk full"):
+        write_per_task(spark.range(8).coalesce(1), lambda: Failing(f"{scratch}/out"))
+    assert os.listdir(scratch).count("closed-00000.jsonl") == 1
+    assert [name for name in os.listdir(f"{scratch}/out") if not name.startswith("_")] == []
 
 
 def test_bulk_body_shape():
@@ -84,13 +112,13 @@ def test_streamed_latest_values_equal_batch(spark, odd, scratch):
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     kv, idx = os.path.join(scratch, "kv"), os.path.join(scratch, "idx")
     src = readings(stream_log(spark, landing, "sensor_feed", glob="*.parquet", files_per_trigger=1))
-    stream_key_values(src, "id", "log_offset", ["id", "ts", "vc"], lambda: stand_in.FolderKeyValueStore(kv),
+    stream_key_values(src, "id", "log_offset", ["id", "ts", "vc"], lambda: stores.FolderKeyValueStore(kv),
                       os.path.join(scratch, "c1"))
-    stream_documents(src, "sensor", "id", "log_offset", ["id", "ts", "vc"], lambda: stand_in.FolderIndex(idx),
+    stream_documents(src, "sensor", "id", "log_offset", ["id", "ts", "vc"], lambda: stores.FolderIndex(idx),
                      os.path.join(scratch, "c2"))
     want = sorted(tuple(r) for r in deliveries.latest_readings(deliveries.sensor_readings(spark, odd)).collect())
-    assert sorted(tuple(r) for r in stand_in.read_key_values(spark, kv).collect()) == want
-    got_docs = sorted((r["doc_id"], r["source"]) for r in stand_in.read_index(spark, idx).collect())
+    assert sorted(tuple(r) for r in stores.read_key_values(spark, kv).collect()) == want
+    got_docs = sorted((r["doc_id"], r["source"]) for r in stores.read_index(spark, idx).collect())
     assert got_docs == want
 
 

@@ -7,13 +7,12 @@ bounded input and are written so that no key, however hot, lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import tumbling_bounds_seconds
 from eventide.operators.running import (global_running_aggregate, running_aggregate, running_max,
                                         running_sum)
-from eventide.session import materialize
 
 
 def drop_late(df: DataFrame, time_s: str, order: str, size_s: int) -> DataFrame:
@@ -40,25 +39,27 @@ def event_time_window_counts(df: DataFrame, key: str, time_s: str, order: str, s
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+#: Rows of one key that one window task holds when count windows are summed.
+COUNT_BLOCK = 1 << 20
+
+
 def count_window_sums(df: DataFrame, keys: list[str], order: list[str], value: str, size: int,
-                      slide: int) -> DataFrame:
+                      slide: int, block_rows: int = COUNT_BLOCK) -> DataFrame:
     """Per key, on every ``slide``-th row, the sum of ``value`` over the key's last ``size`` rows.
 
-    The k-th row of a key (k counted from 1 in ``order``) emits when ``k % slide == 0``;
-    its total is ``S(k) - S(k - size)`` for the running sum ``S``. ``S(k - size)`` is
-    found by an equi-join on ``(keys, k)``, which is unique per row, so hot keys spread
-    evenly over the join. Adds ``k`` and ``total``.
+    A key's rows are numbered (``k``, from 1 in ``order``) and cut into blocks, so that a hot key spreads over
+    tasks. The last ``size - 1`` rows of a block are copied to the next one, whose first sums reach back to them.
+    Adds ``k`` and ``total``.
     """
-    ran = running_aggregate(df, keys, order, {"k": running_sum(F.lit(1)), "_s": running_sum(F.col(value))})
-    # Read twice below (emitting rows and their size-back partners): computed once.
-    ran = materialize(ran.withColumn("k", F.col("k").cast("long")), "count_window")
-    emit = ran.where(F.col("k") % slide == 0)
-    back = ran.select(*[F.col(k).alias(f"_b_{k}") for k in keys], (F.col("k") + size).alias("_b_k"),
-                      F.col("_s").alias("_b_s"))
-    cond = [emit[k].eqNullSafe(back[f"_b_{k}"]) for k in keys] + [emit["k"] == back["_b_k"]]
-    joined = emit.join(back, cond, "left")
-    total = (F.col("_s") - F.coalesce(F.col("_b_s"), F.lit(0))).cast("long")
-    return joined.select(*df.columns, "k", total.alias("total"))
+    rows = max(block_rows, size)
+    place, before = F.col("k") - 1, size - 1
+    block = F.floor(place / rows)
+    blocks = F.when(F.pmod(place, F.lit(rows)) >= rows - before, F.array(block, block + 1)).otherwise(F.array(block))
+    numbered = running_aggregate(df, keys, order, {"k": running_sum(F.lit(1))})
+    last = Window.partitionBy(*keys, "_block").orderBy("k").rowsBetween(-before, Window.currentRow)
+    return (numbered.select("*", F.explode(blocks).alias("_block")).withColumn("total", F.sum(value).over(last).cast("long"))
+            .where((F.col("_block") == block) & (F.col("k") % slide == 0))
+            .select(*df.columns, F.col("k").cast("long").alias("k"), "total"))
 
 
 def gap_sessions(df: DataFrame, keys: list[str], time_us: str, gap_us: int,

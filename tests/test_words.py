@@ -133,3 +133,13 @@ def test_keyed_process_user_code_running_count(spark, odd):
                         "log_offset long, position int, word string, n long")
     want = words.running_word_count(spark, odd)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_count_windows_reach_back_over_blocks(spark):
+    from pyspark.sql import functions as F
+
+    from eventide.operators.windows import count_window_sums
+    rows = spark.range(23).select(F.lit("a").alias("word"), "id", (F.col("id") * F.col("id")).alias("v"))
+    for size, block in ((5, 7), (1, 4), (6, 6), (9, 2)):
+        got = {r.id: r.total for r in count_window_sums(rows, ["word"], ["id"], "v", size, 2, block).collect()}
+        assert got == {i: sum(j * j for j in range(max(0, i - size + 1), i + 1)) for i in range(1, 23, 2)}

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from eventide.llm.batches import free_name
 from eventide.session import materialize, ship_package, table_path
 
-#: Shorter lines, such as headings and list marks, repeat by nature and always stay.
-MIN_WORDS = 5
-
 
 def normalised(line: Column) -> Column:
     """Lower case, with single spaces between words."""
@@ -40,13 +37,14 @@ def _without_lines(texts: pd.Series, gone: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["removed", "kept_text"])
 
 
-def drop_repeated_lines(docs: DataFrame, *, min_words: int = MIN_WORDS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``removed`` and ``kept_text`` for every row.
 
     ``removed`` lists the ``[start, end)`` character offsets, in the original text, of the lines
-    that an earlier place has. Lines of fewer than ``min_words`` words stay. Repeated rows of
-    one id and text count as one document; a null ``doc_id`` comes before all others. Null texts
-    stay null. Columns of ``docs`` that have one of the new names are replaced.
+    that an earlier place has. Lines count whatever their length or script; only blank ones, which
+    part paragraphs, always stay. Repeated rows of one id and text count as one document; a null
+    ``doc_id`` comes before all others. Null texts stay null. Columns of ``docs`` that have one
+    of the new names are replaced.
     """
     ship_package(docs.sparkSession)
     docs = docs.drop("removed", "kept_text")
@@ -54,7 +52,7 @@ def drop_repeated_lines(docs: DataFrame, *, min_words: int = MIN_WORDS) -> DataF
     keyed = docs.withColumn(key, F.xxhash64("text"))
     lines = (keyed.select("doc_id", F.col(key).alias("text_key"), F.posexplode(F.split("text", "\n")).alias("number", "line"))
              .select("doc_id", "text_key", "number", normalised("line").alias("line"))
-             .where(F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1 >= min_words)
+             .where(F.col("line").rlike(r"[^\s\p{Z}]"))
              .select(F.md5("line").alias("digest"), F.struct("doc_id", "text_key", "number").alias("place")))
     first = materialize(lines.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1"), "lines")
     numbers = (lines.join(first, "digest").where("place != first").groupBy("place.doc_id", "place.text_key")

@@ -179,10 +179,17 @@ def test_earliest_line_stays(spark):
     line, other = "The same five words again", "Some other line of words"
     rows = [(2, f"{line}\n{other}\nshort"), (1, f"short\n  the SAME five  words again"), (3, f"{other}\n{other}"), (4, None), (5, "")]
     found = {x.doc_id: x for x in drop_repeated_lines(table(spark, rows)).collect()}
-    assert found[1].removed == [] and found[2].kept_text == f"{other}\nshort" and found[2].removed == [[0, len(line)]]
+    end = len(f"{line}\n{other}\n")
+    assert found[1].removed == [] and found[2].kept_text == other and found[2].removed == [[0, len(line)], [end, end + len("short")]]
     assert found[3].kept_text == "" and found[4].kept_text is None and found[5].kept_text == ""
 
 
+def test_lines_repeat_whatever_their_length_or_script(spark):
+    rows = [(1, "Menu\n\n今日は天気がいいので散歩に行きましょう。\n\u3000\n-"), (2, "new\n\n今日は天気がいいので散歩に行きましょう。\n\u3000\n-\n \nmenu")]
+    found = {x.doc_id: x.kept_text for x in drop_repeated_lines(table(spark, rows)).collect()}
+    assert found == {1: rows[0][1], 2: "new\n\n\u3000\n "}
+
+
 def test_licence_notices_are_found_and_prose_is_not(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     model = fit_licenses(docs)

@@ -88,9 +88,16 @@ class SlicedIndex:
         self.rows = np.packbits(np.arange(len(padded)) < n, bitorder="little").view(np.uint64)
         self.rest = self.vectors - self.low - (coarse.astype(np.int64) << self.step)
 
-    def best(self, query: np.ndarray, k: int, own: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and exact scores of the k best rows other than own, ties to the smaller id."""
-        k = min(k + (own is not None), len(self.ids))
+    def best(self, query: np.ndarray, k: int, own: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and exact scores of the k best rows of other ids than own, ties to the smaller id."""
+        rows, (first, last) = self.rows, (np.searchsorted(self.ids, own, side) for side in ("left", "right"))
+        if first < last:
+            others = np.unpackbits(rows.view(np.uint8), bitorder="little")
+            others[first:last] = 0
+            rows = np.packbits(others, bitorder="little").view(np.uint64)
+        k = min(k, len(self.ids) - int(last - first))
+        if not k:
+            return np.empty(0, np.int64), np.empty(0, np.int64)
         shift = max(0, int(np.abs(query).max()).bit_length() - WEIGHT_BITS)
         weights = (np.abs(query) + (1 << shift >> 1)) >> shift
         size = (int(weights.sum()) * ((1 << SLICES) - 1)).bit_length() + 1
@@ -107,14 +114,11 @@ class SlicedIndex:
         top = (1 << SLICES) - 1 << self.step
         errors = [np.minimum(0, drift * top).sum() + np.minimum(0, query * ((1 << self.step) - 1)).sum(),
                   np.maximum(0, drift * top).sum() + np.maximum(0, query * ((1 << self.step) - 1)).sum()]
-        least = kth_largest(total, self.rows, k) - int(-(-(errors[1] - errors[0]) // unit))
-        found = np.unpackbits((rows_at_least(total, max(0, least)) & self.rows).view(np.uint8), bitorder="little").nonzero()[0]
+        least = kth_largest(total, rows, k) - int(-(-(errors[1] - errors[0]) // unit))
+        found = np.unpackbits((rows_at_least(total, max(0, least)) & rows).view(np.uint8), bitorder="little").nonzero()[0]
         scores = self.vectors[found] @ query
-        ids = self.ids[found]
-        if own is not None:
-            scores, ids = scores[ids != own], ids[ids != own]
-        order = np.lexsort((ids, -scores))[:k]
-        return ids[order], scores[order]
+        order = np.lexsort((self.ids[found], -scores))[:k]
+        return found[order], scores[order]
 
 
 def _blocks(rows: int):
@@ -153,7 +157,7 @@ def _searched(k: int):
                 queries = np.frombuffer(queries, np.int32).reshape(len(query_ids), -1).astype(np.int64)
                 for own, query in zip(query_ids.tolist(), queries):
                     found, scores = index.best(query, k, own)
-                    yield pd.DataFrame({"query_id": own, "vec_id": found, "score": scores})
+                    yield pd.DataFrame({"query_id": own, "vec_id": index.ids[found], "score": scores, "block": block, "place": found})
     return search
 
 
@@ -162,19 +166,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     Vectors are arrays of whole numbers that fit 32 bits. The score is the inner product; ties go to
     the smaller id. A query is not compared with rows of its own id, nor with vectors of another
-    length. Rows with a null id or vector, or an empty vector, take no part.
+    length. Rows with a null id or vector, or an empty vector, take no part. Repeated rows of one
+    id and vector count once; an id with several vectors has a row for each.
     Returns ``query_id, rank`` (from 1), ``vec_id, score``; fewer than k rows where there are fewer.
     """
     ship_package(vectors.sparkSession)
     packed = "block long, size int, ids binary, vectors binary"
-    usable = lambda rows: rows.select("id", "vector").where("id is not null and size(vector) > 0")
+    usable = lambda rows: rows.select("id", "vector").where("id is not null and size(vector) > 0").distinct()
     blocks = materialize(usable(vectors).mapInPandas(_blocks(BLOCK_ROWS), packed), "index")
     parts = max(1, blocks.count())
     asked = (usable(queries).mapInPandas(_blocks(QUERY_ROWS), packed)
              .select("size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
                      F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")))
     best = (blocks.withColumn("part", F.pmod(F.xxhash64("block"), F.lit(parts)).cast("int")).join(asked, ["part", "size"])
-            .mapInPandas(_searched(k), "query_id long, vec_id long, score long").distinct())
+            .mapInPandas(_searched(k), "query_id long, vec_id long, score long, block long, place long").distinct())
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -86,6 +86,13 @@ def test_search_equals_all_scores(spark):
     assert nearest(table.where("id < 0"), table, 10).count() == 0
 
 
+def test_repeated_rows_take_no_places(spark):
+    rows = [(i, [100 - i, 1]) for i in range(30)] * 3 + [(0, [200 + i, 1]) for i in range(20)] + [(1, [99, 2])]
+    table = spark.createDataFrame(rows, "id long, vector array<int>").coalesce(1)
+    found = nearest(table, table.where("id = 0 and vector[0] = 100"), 10).orderBy("rank").collect()
+    assert [(x.vec_id, x.score) for x in found] == [(1, 9902), (1, 9901), *((i, 100 * (100 - i) + 1) for i in range(2, 10))]
+
+
 def test_archives_return_every_payload(spark, scratch):
     large = "<p>\r\n\r\nWARC/1.1 é</p>" * 9000
     rows = [(1, "http://a/ b", large), (2, None, large), (3, "x", "small"), (4, "x", "small"), (5, "x", None), (6, "x", ""), (7, "x", large + "."), (7, "x", large + "."),

@@ -3,7 +3,9 @@
 A multinomial logistic regression over hashed word n-grams names the licence family of every
 paragraph, or none. Its class for text without a licence is fitted on paragraphs of the corpus itself.
 A prediction counts when it is sure enough and when the paragraph also holds most of the word
-pairs of one of the family's notices. The job uses Spark ML and built-in functions only.
+pairs of one of the family's notices. Notices may be wrapped: what is classified are the fewest
+neighbouring lines that hold one. Version numbers do not count. The job uses Spark ML and built-in
+functions only.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from eventide.session import table_path
 
 #: Usual notices of each licence family.
 NOTICES = {
-    "apache-2.0": ["Licensed under the Apache License, Version 2.0.",
+    "apache": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
             "Released under the BSD License.", "Use of this source code is governed by a BSD-style license."],
@@ -35,11 +37,17 @@ NOTICES = {
             "Licensed under the GNU GPL version 2."],
     "mit": ["Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
-    "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "reserved": ["All rights reserved."],
 }
-#: A paragraph without any of these is not scored; every notice has one.
-CUES = ("licens", "reserved", "redistribution", "permission is")
+#: Lines without any of these are not scored; every notice has one.
+CUES = ("licens", "reserved", "redistribution", "permission")
+#: Lines that a notice can be wrapped into: one for each word of the longest.
+REACH = max(len(text.split()) for texts in NOTICES.values() for text in texts)
+#: Characters, at most, between the first and the last line of a notice.
+BETWEEN = 2 * max(len(text) for texts in NOTICES.values() for text in texts)
+#: Lines of a document that are looked at together.
+CHUNK = 64
 #: Paragraphs of the corpus, at most, that the class without a licence is fitted on.
 PLAIN_ROWS = 5_000
 FEATURES = 1 << 14
@@ -49,8 +57,10 @@ CONFIRMED = 0.8
 
 
 def paragraph_words(text: Column) -> Column:
-    """Lower-case letters and digits in runs; version numbers stay whole."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
+    """Lower-case letters and digits in runs, without version numbers; words parted at a hyphen are joined again."""
+    whole = F.regexp_replace(F.lower(text), r"(?<=\p{L})-[^\p{L}\p{N}]+(?=\p{L})", "-")
+    plain = F.regexp_replace(whole, r"\b(?:version|v)\b|-?v?[0-9]+(?:[.-][0-9]+)*\b", " ")
+    return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
 
 
 def word_pairs(words: Column) -> Column:
@@ -58,14 +68,34 @@ def word_pairs(words: Column) -> Column:
     return F.transform(words, lambda word, i: F.concat_ws(" ", word, F.get(words, i + 1)))
 
 
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` (from 0) and ``paragraph`` for every line with a word; null texts have none."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
-    return lines.where(F.trim("paragraph") != "")
+def has_cue(text: Column) -> Column:
+    return bound(F.lower(text), lambda lower: reduce(Column.__or__, [F.contains(lower, F.lit(cue)) for cue in CUES]))
+
+
+def cued_runs(docs: DataFrame) -> DataFrame:
+    """``doc_id, line, before, run``: neighbouring lines from ``line`` (from 0) on, as far as a notice
+    can reach, and the line before them. A line without a word ends a run; runs without a cue are left out."""
+    lines = F.concat(F.array(F.lit("")), F.split("text", "\n"))
+    chunk = lambda first: F.struct(first.alias("first"), F.slice("lines", first + 1, CHUNK + REACH).alias("lines"))
+    chunks = (docs.where(has_cue(F.col("text"))).select("doc_id", lines.alias("lines"))
+              .select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.size("lines") - 2, F.lit(CHUNK)), chunk)).alias("chunk"))
+              .select("doc_id", "chunk.*"))
+    wordless = lambda line: ~line.rlike(r"[\p{L}\p{N}]")
+    unbroken = lambda run: F.slice(run, 1, F.coalesce(F.nullif(F.array_position(F.transform(run, wordless), True), F.lit(0)), F.size(run) + 1).cast("int") - 1)
+    start = lambda i: F.struct((F.col("first") + i).alias("line"), F.get("lines", i).alias("before"),
+                               bound(F.slice("lines", i + 2, REACH), unbroken).alias("run"))
+    starts = F.transform(F.sequence(F.lit(0), F.least(F.lit(CHUNK), F.size("lines") - 1) - 1), start)
+    cued = F.filter(starts, lambda x: has_cue(F.array_join(x["run"], " ")))
+    return chunks.select("doc_id", F.explode(cued).alias("start")).select("doc_id", "start.*")
+
+
+def terms_of(text: Column) -> Column:
+    """The words of a text and their pairs."""
+    return bound(paragraph_words(text), lambda words: F.concat(words, word_pairs(words)))
 
 
 def with_terms(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("terms", bound(paragraph_words(F.col("paragraph")), lambda words: F.concat(words, word_pairs(words))))
+    return rows.withColumn("terms", terms_of(F.col("paragraph")))
 
 
 def fit_licenses(docs: DataFrame) -> PipelineModel:
@@ -89,18 +119,39 @@ def fit_licenses(docs: DataFrame) -> PipelineModel:
 def find_licenses(docs: DataFrame, model: PipelineModel) -> DataFrame:
     """Licence notices of ``docs(doc_id, text)``: ``doc_id, line, family, probability, paragraph``.
 
-    One row for each line that holds a notice; documents without one have no row. Null and
-    empty texts have no lines. Other columns of ``docs`` are ignored.
+    One row for each notice: its first line, and its lines joined by spaces. Documents without one
+    have no row. Null and empty texts have no lines. Other columns of ``docs`` are ignored.
     """
     names = F.array(F.lit(None).cast("string"), *map(F.lit, NOTICES))
-    notices = F.create_map(*[x for family, texts in NOTICES.items() for x in (F.lit(family), F.array(*map(F.lit, texts)))])
-    held = lambda notice: bound(word_pairs(paragraph_words(notice)), lambda pairs: F.size(F.array_intersect(pairs, "terms")) / F.size(F.array_distinct(pairs)))
-    cued = paragraphs(docs).withColumn("lower", F.lower("paragraph"))
-    cued = cued.where(reduce(Column.__or__, [F.contains("lower", F.lit(cue)) for cue in CUES]))
-    scored = model.transform(with_terms(cued)).where("prediction > 0")
-    return (scored.withColumn("family", F.get(names, F.col("prediction").cast("int")))
+    # Worked out once here: inside the query, they would be for every comparison.
+    known = docs.sparkSession.range(1).select(*[F.array(*[F.array_distinct(word_pairs(paragraph_words(F.lit(text)))) for text in texts])
+                                                for texts in NOTICES.values()]).first()
+    pairs = F.create_map(*[x for family, notices in zip(NOTICES, known)
+                           for x in (F.lit(family), F.array(*[F.array(*map(F.lit, notice)) for notice in notices]))])
+
+    def held(terms: Column) -> Column:
+        """Families of which the terms hold a notice."""
+        most = lambda notice: F.size(F.array_intersect(notice, terms)) >= CONFIRMED * F.size(notice)
+        return F.filter(F.array(*map(F.lit, NOTICES)), lambda family: F.exists(F.element_at(pairs, family), most))
+
+    none = F.array().cast("array<string>")
+
+    def held_by(lines: Column) -> Column:
+        return bound(F.array_join(lines, " "), lambda text: F.when(has_cue(text), bound(terms_of(text), held)).otherwise(none))
+
+    part = lambda first, n: F.slice("run", first, F.greatest(n, F.lit(0)))
+    n = F.col("n")
+    windows = (cued_runs(docs).withColumn("n", F.explode(F.sequence(F.lit(1), F.size("run"))))
+               .where(F.length(F.array_join(part(2, n - 2), " ")) <= BETWEEN)
+               .withColumn("paragraph", F.array_join(part(1, n), " ")).where(has_cue(F.col("paragraph"))))
+    # Fewer lines do not hold the notice, nor do as many that start one line earlier.
+    earlier = F.array_except(held_by(F.concat(F.array("before"), part(1, n - 1))), held_by(F.array("before")))
+    fewer = F.concat(held_by(part(2, n - 1)), held_by(part(1, n - 1)), F.when(n > 1, earlier).otherwise(none))
+    noticed = with_terms(windows).withColumn("held", held(F.col("terms"))).where(F.size("held") > 0)
+    noticed = noticed.withColumn("held", F.array_except("held", fewer)).where(F.size("held") > 0)
+    return (model.transform(noticed).where("prediction > 0").withColumn("family", F.get(names, F.col("prediction").cast("int")))
             .withColumn("probability", F.array_max(vector_to_array("probability")))
-            .where((F.col("probability") >= SURE) & F.exists(F.element_at(notices, F.col("family")), lambda notice: held(notice) >= CONFIRMED))
+            .where((F.col("probability") >= SURE) & F.array_contains("held", F.col("family")))
             .select("doc_id", "line", "family", "probability", "paragraph"))
 
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -200,6 +201,20 @@ def test_licence_notices_are_found_and_prose_is_not(spark, sf001):
     found = {(x.doc_id, x.line, x.family) for x in find_licenses(table(spark, [*rows, *plain]), model).collect()}
     assert found == {(i, 1, family) for i, (family, _) in enumerate(notices)}
 
+    # Notices as they stand in source files: wrapped, behind comment marks, and of other versions.
+    rows, want = [], []
+    for i, (family, text) in enumerate(notices):
+        for width in (20, 45, 72):
+            lines = textwrap.wrap(text, width)
+            rows.append((1000 * width + i, "\n".join(["Copyright some author", "", *[f" * {x}" for x in lines], " *", "More prose."])))
+            want.append((1000 * width + i, 2, family))
+    versions = [("cc-by-sa", "Licensed under CC BY-SA 3.0."), ("cc-by", "Licensed under CC BY 2.5."), ("gpl", "Licensed under the GNU GPL v3."),
+                ("apache", "Licensed under the Apache License, Version 1.1."), ("gpl", "Licensed under the GNU GPLv3.")]
+    rows += [(i, "\n" * 200 + text) for i, (_, text) in enumerate(versions)]
+    want += [(i, 200, family) for i, (family, _) in enumerate(versions)]
+    found = [(x.doc_id, x.line, x.family) for x in find_licenses(table(spark, rows), model).collect()]
+    assert sorted(found) == sorted(want)
+
 
 def test_empty_tables(spark):
     docs = table(spark, []).where(F.lit(True))

@@ -9,9 +9,13 @@ import random
 from collections import Counter
 
 import pytest
+import sentencepiece
 import tiktoken
+from tokenizers import Tokenizer
 
+from eventide.llm.byte_pairs import byte_letters
 from eventide.llm.chunked_tokens import PATTERN, RankedBytes, chunked_digests, rank_file, with_chunked_tokens
+from eventide.llm.token_alignment import alignment_report, model_file
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +65,48 @@ def test_digests_of_repeated_rows_null_ids_and_empty_tables(spark, library):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert Counter(map(tuple, chunked_digests(docs, rank_file()).collect())) == want
     assert chunked_digests(docs.where("false"), rank_file()).count() == 0
+
+
+def aligned(texts):
+    """The same report by comparing all ends of tokens, with the tokenizers' own libraries on whole texts."""
+    folder = os.environ["TOKENIZER_DIR"]
+    a = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    a.encode_special_tokens = True
+    b = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
+    letters = byte_letters()
+    rows, holders = [], Counter()
+    for text in texts:
+        ids_a = a.encode(" " + (text or ""), add_special_tokens=False).ids
+        ids_b = b.encode(text or "")
+        bytes_a = [bytes(letters[x] for x in a.id_to_token(i)) for i in ids_a]
+        bytes_b = [bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i) else b.id_to_piece(i).replace("▁", " ").encode() for i in ids_b]
+        if not text or not b"".join(bytes_a) == b"".join(bytes_b) == (" " + text).encode():
+            rows.append(([], [], [], []))
+            continue
+        ends_a, ends_b = ([sum(map(len, x[: i + 1])) for i in range(len(x))] for x in (bytes_a, bytes_b))
+        groups, last = [], 0
+        for end in sorted({*ends_a} & {*ends_b}):
+            groups.append(([i for i, x in zip(ids_a, ends_a) if last < x <= end], [i for i, x in zip(ids_b, ends_b) if last < x <= end]))
+            last = end
+        links = [(x, y) for g, h in groups for x in g for y in h]
+        rows.append((ids_a, ids_b, groups, links))
+        holders.update(set(links))
+    most = {}
+    for (x, _), n in holders.items():
+        most[x] = max(n, most.get(x, 0))
+    for ids_a, ids_b, groups, links in rows:
+        shown = ";".join(f"{','.join(map(str, g))}|{','.join(map(str, h))}" for g, h in groups)
+        yield (len(ids_a), len(ids_b), len(groups), len(links), sum(holders[x] == most[x[0]] for x in links), sum(holders[x] for x in links),
+               hashlib.sha256(shown.encode()).hexdigest() if shown else "")
+
+
+def test_alignment_equals_a_comparison_of_all_ends(spark, texts):
+    draw = random.Random(2)
+    words = ["".join(draw.choices("abcdeilnorst", k=draw.randint(1, 9))) for _ in range(150)]
+    texts = [x[:800] if x else x for x in texts] + [" ".join(draw.choices(words, k=40)) + draw.choice([".", "\n  x", " "]) for _ in range(150)]
+    texts += ["<s> a <|endoftext|>", "ﬁ Ⅳ é é", "a\n  b \n c\t \x1c d", texts[-1]]
+    names = [None, 5, 5, *range(100, 97 + len(texts))]
+    docs = spark.createDataFrame([(i, text, 1, "x") for i, text in zip(names, texts)], "doc_id long, text string, block int, links string").repartition(3)
+    found = alignment_report(docs, rank_file(), model_file()).collect()
+    assert Counter(map(tuple, found)) == Counter((i, *x) for i, x in zip(names, aligned(texts)))
+    assert alignment_report(docs.where("false"), rank_file(), model_file()).count() == 0

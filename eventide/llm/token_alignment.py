@@ -4,34 +4,29 @@ Both tokenizers cut the same bytes. Where both end a token, they cut a text into
 are linked. Most groups hold one token of each with the same bytes. These are known before any text is read:
 an array names, for each token of the first vocabulary, the one of the second with its bytes. Documents that
 hold such a link are counted in a vector as long as the vocabulary. Only other links are counted by a shuffle.
-
-A space behind a character that is no white space starts a new token in both tokenizers. The words between
-such spaces are therefore aligned by themselves, and each word once while a worker remembers it.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from eventide.llm.batches import put_back, set_aside
 from eventide.llm.chunked_tokens import PATTERN, rank_file, steps
 from eventide.session import materialize, ship_package, table_path
 
-#: Words whose alignment a worker remembers.
-REMEMBERED = 1 << 17
 #: Steps of rows whose links are counted, and get their counts, together.
 BLOCK_STEPS = 8
 
@@ -48,40 +43,47 @@ class Aligner:
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         names = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.bytes_b = [bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(names)]
-        self.size_a = {rank: len(token) for token, rank in a.items()}
-        #: A link is a * width + b.
-        self.width = len(names)
-        self.kind = np.min_scalar_type((max(a.values()) + 1) * self.width)
+        self.sizes_b = np.array([len(x) for x in self.bytes_b])
+        self.sizes_a, self.same = np.zeros(max(a.values()) + 1, np.int64), np.full(max(a.values()) + 1, -1, np.int64)
         written = {x: i for i, x in enumerate(self.bytes_b) if not (self.b.is_byte(i) or self.b.is_control(i) or self.b.is_unknown(i))}
-        self.same = np.full(max(a.values()) + 1, -1, np.int64)
         for token, rank in a.items():
-            self.same[rank] = written.get(token, -1)
-        words_apart = not any(re.search("[^▁]▁", x) for x in names)
-        self.words = re.compile(r"(?<=\S) (?!\Z)").split if words_apart else lambda text: [text]
-        self.known: dict[str, tuple | None] = {}
-
-    def learn(self, words: set[str]) -> None:
-        """Align words that are not known yet, each with a space before it."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [x for x in words if x not in self.known]
-        for word, b in zip(new, self.b.encode(new, num_threads=1)):
-            self.known[word] = self._aligned(f" {word}", b)
-
-    def _aligned(self, text: str, b: list[int]) -> tuple | None:
-        """Numbers of tokens and groups, the groups as text, and all links; nothing if b changes the text."""
-        if b"".join(map(self.bytes_b.__getitem__, b)) != text.encode():
-            return None
-        a = self.encode_a(text)
-        ends_a = list(accumulate(map(self.size_a.__getitem__, a)))
-        ends_b = list(accumulate(len(self.bytes_b[x]) for x in b))
-        groups, links, i, j = [], [], 0, 0
-        for end in sorted({*ends_a} & {*ends_b}):
-            k, m = ends_a.index(end, i) + 1, ends_b.index(end, j) + 1
-            groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
-            links += [x * self.width + y for x in a[i:k] for y in b[j:m]]
-            i, j = k, m
-        return len(a), len(b), len(groups), ";".join(groups), np.array(links, self.kind).tobytes()
+            self.sizes_a[rank], self.same[rank] = len(token), written.get(token, -1)
+        #: A link is a * width + b.
+        self.width = len(names)
+        self.kind = np.min_scalar_type(len(self.same) * self.width)
+        self.numbers = pa.array([str(i) for i in range(max(len(self.same), self.width))])
+
+    def align(self, texts: list[str | None]) -> list[pa.Array]:
+        """The columns ADDED but the last, for some texts at once."""
+        b = self.b.encode([x or "" for x in texts], num_threads=1)
+        used = [bool(x) and b"".join(map(self.bytes_b.__getitem__, ids)) == f" {x}".encode() for x, ids in zip(texts, b)]
+        a = [self.encode_a(f" {x}") if ok else [] for x, ok in zip(texts, used)]
+        b = [ids if ok else [] for ids, ok in zip(b, used)]
+        n_a, n_b = (np.array([len(ids) for ids in x]) for x in (a, b))
+        a, b = (np.fromiter(chain.from_iterable(x), np.int64, n.sum()) for x, n in ((a, n_a), (b, n_b)))
+        # Both end every text at the same byte, so ends can be counted through all of them.
+        ends_a, ends_b = self.sizes_a[a].cumsum(), self.sizes_b[b].cumsum()
+        places = np.searchsorted(ends_b, ends_a)
+        shared = ends_b[places] == ends_a
+        stops_a, stops_b = np.flatnonzero(shared) + 1, places[shared] + 1
+        group_ends = np.searchsorted(stops_a, n_a.cumsum(), "right")
+        in_a, in_b = np.diff(stops_a, prepend=0), np.diff(stops_b, prepend=0)
+        pairs = in_a * in_b
+        group, place = np.repeat(np.arange(len(pairs)), pairs), np.arange(pairs.sum()) - np.repeat(pairs.cumsum() - pairs, pairs)
+        links = a[(stops_a - in_a)[group] + place // in_b[group]] * self.width + b[(stops_b - in_b)[group] + place % in_b[group]]
+        n_links = np.diff(np.append(0, pairs.cumsum())[group_ends], prepend=0)
+        span = len(self.same) * self.width
+        distinct, times = np.unique(np.repeat(np.arange(len(texts)), n_links) * span + links, return_counts=True)
+        cuts = np.searchsorted(distinct, np.arange(1, len(texts)) * span)
+        shown = pc.binary_join_element_wise(*(_joined(self.numbers.take(pa.array(ids)), stops, ",") for ids, stops in ((a, stops_a), (b, stops_b))), "|")
+        packed = [pa.array([x.tobytes() for x in np.split(values, cuts)], pa.binary())
+                  for values in ((distinct % span).astype(self.kind), times.astype(np.uint32))]
+        return [*map(pa.array, (n_a, n_b, np.diff(group_ends, prepend=0), n_links)), _joined(shown, group_ends, ";"), *packed]
+
+
+def _joined(parts: pa.Array, stops: np.ndarray, by: str) -> pa.Array:
+    """Texts of the parts up to each stop."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, stops), pa.int32()), parts), by)
 
 
 _LOADED: dict[tuple[bytes, bytes], Aligner] = {}
@@ -114,20 +116,8 @@ def with_alignment(docs: DataFrame, vocabularies) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, first = aligner(*vocabularies.value), TaskContext.get().partitionId() << 32
         for step, part in enumerate(steps(batches)):
-            texts = [known.words(text) if text else [] for text in part.column("text").to_pylist()]
-            known.learn({word for words in texts for word in words})
-            made = []
-            for words in texts:
-                found = [known.known[word] for word in words]
-                if not found or None in found:
-                    made.append((0, 0, 0, 0, "", b"", b"", first + step // BLOCK_STEPS))
-                    continue
-                n_a, n_b, n_groups, groups, links = zip(*found)
-                links, times = np.unique(np.frombuffer(b"".join(links), known.kind), return_counts=True)
-                made.append((sum(n_a), sum(n_b), sum(n_groups), int(times.sum()), ";".join(groups), links.tobytes(),
-                             times.astype(np.uint32).tobytes(), first + step // BLOCK_STEPS))
-            kinds = [pa.string() if x.dataType == StringType() else pa.binary() if x.name in ("links", "times") else pa.int64() for x in added]
-            yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(x, kind) for x, kind in zip(zip(*made), kinds))], names=out.names)
+            made = known.align(part.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([*part.columns, *made, pa.array(np.full(len(part), first + step // BLOCK_STEPS))], names=out.names)
 
     return put_back(rows.mapInArrow(run, out), [*columns, *added.names], "text", *added.names)
 

@@ -24,7 +24,7 @@ from eventide.plans.words import tokenize, word_totals
 from eventide.session import new_run_dir
 from eventide.sources.tables import stream_log
 from eventide.streaming.carried import Step, append_carried, distinct_step, running_step, session_step
-from eventide.streaming.runner import append_to_files, drain, read_files, read_latest, upsert_changelog
+from eventide.streaming.runner import append_to_files, drain, read_files, read_latest, upsert_levels
 from eventide.streaming.stateful import (PAIR_OUT, RUNNING_COUNT_OUT, RUNNING_MAX_OUT, keyed_pair_once,
                                          keyed_running_count, keyed_running_max)
 from eventide.streaming.windows import COUNT_WINDOW_OUT, count_window_stream, timed_tokens, window_counts
@@ -157,8 +157,8 @@ def stamp_sensor_lines(spark: SparkSession, folder: str) -> DataFrame:
 # --- continuously updated metrics ----------------------------------------------------
 
 def click_counts_stream(clicks: DataFrame, out: str, checkpoint: str, **kw):
-    """Clicks per province and ad, updated per micro-batch into a changelog table."""
-    return upsert_changelog(count_clicks(clicks), out, checkpoint, **kw)
+    """Clicks per province and ad, updated per micro-batch in a table of levels."""
+    return upsert_levels(count_clicks(clicks), KEYS, out, checkpoint, **kw)
 
 
 def ad_clicks_by_province_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,7 +177,7 @@ def marketing_counts(events: DataFrame) -> DataFrame:
 def marketing_by_channel_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct app-store events per channel and behavior, kept up to date from the streaming log."""
     out, ckpt = _paths(spark, "marketing_by_channel_stream")
-    upsert_changelog(marketing_counts(stream_log(spark, folder, "marketing_events")), out, ckpt)
+    upsert_levels(marketing_counts(stream_log(spark, folder, "marketing_events")), ["channel", "behavior"], out, ckpt)
     return read_latest(spark, out, ["channel", "behavior"], "channel string, behavior string, n long")
 
 
@@ -191,7 +191,7 @@ def page_view_total(clicks: DataFrame) -> DataFrame:
 def page_views_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Total distinct page-view events, kept up to date from the streaming clickstream."""
     out, ckpt = _paths(spark, "page_views_stream")
-    upsert_changelog(page_view_total(stream_log(spark, folder, "user_behavior")), out, ckpt)
+    upsert_levels(page_view_total(stream_log(spark, folder, "user_behavior")), ["metric"], out, ckpt)
     return read_latest(spark, out, ["metric"], "metric string, n long")
 
 
@@ -204,13 +204,13 @@ def visitor_total(clicks: DataFrame) -> DataFrame:
 def unique_visitors_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct page-viewing users, kept up to date from the streaming clickstream."""
     out, ckpt = _paths(spark, "unique_visitors_stream")
-    upsert_changelog(visitor_total(stream_log(spark, folder, "user_behavior")), out, ckpt)
+    upsert_levels(visitor_total(stream_log(spark, folder, "user_behavior")), ["metric"], out, ckpt)
     return read_latest(spark, out, ["metric"], "metric string, n long")
 
 
 def word_count_stream(lines: DataFrame, out: str, checkpoint: str, **kw):
     """Keep per-token totals of a line stream, upserted per micro-batch into ``out``."""
-    return upsert_changelog(word_totals(lines), out, checkpoint, **kw)
+    return upsert_levels(word_totals(lines), ["word"], out, checkpoint, **kw)
 
 
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,7 +237,7 @@ def processing_time_counts(lines: DataFrame, size: str = "5 seconds", slide: str
 def processing_time_window_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Live word counts in five-second wall-clock windows while the chat feed streams in."""
     out, ckpt = _paths(spark, "processing_time_window_stream")
-    upsert_changelog(processing_time_counts(stream_log(spark, folder, "text_lines")), out, ckpt)
+    upsert_levels(processing_time_counts(stream_log(spark, folder, "text_lines")), ["word", "window_start"], out, ckpt)
     return read_latest(spark, out, ["word", "window_start"],
                        "word string, window_start timestamp, window_end timestamp, n long")
 

@@ -17,7 +17,7 @@ from eventide.plans import advertising, clickstream, marketing, orders, sensors,
 from eventide.sources.tables import read_log, stream_log
 from eventide.sources.text import text_stream
 from eventide.streaming import jobs
-from eventide.streaming.runner import append_to_files, read_latest
+from eventide.streaming.runner import append_to_files, current_levels, level_writer, read_latest
 from eventide.streaming.stateful import keyed_running_count, keyed_running_max
 from tests.oracle import assert_same
 
@@ -106,7 +106,7 @@ def _two_runs(spark, scratch, odd, name, build, parts=4):
 
 def test_marketing_counts_survive_restart(spark, odd, scratch):
     out = _two_runs(spark, scratch, odd, "marketing_events",
-                    lambda s, o, c: jobs.upsert_changelog(jobs.marketing_counts(s), o, c))
+                    lambda s, o, c: jobs.upsert_levels(jobs.marketing_counts(s), ["channel", "behavior"], o, c))
     got = read_latest(spark, out, ["channel", "behavior"])
     assert bag(got) == bag(marketing.marketing_by_channel(spark, odd))
 
@@ -268,7 +268,7 @@ def test_running_marketing_totals_stream_with_null_keys_and_replays(spark, odd,
 def test_processing_time_sliding_counts_cover_each_token_twice(spark, odd, scratch):
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     lines = stream_log(spark, odd, "text_lines")
-    jobs.upsert_changelog(jobs.processing_time_counts(lines, "6 seconds", "3 seconds"), out, ckpt)
+    jobs.upsert_levels(jobs.processing_time_counts(lines, "6 seconds", "3 seconds"), ["word", "window_start"], out, ckpt)
     got = read_latest(spark, out, ["word", "window_start"]).groupBy("word").agg(F.sum("n").alias("s"))
     totals = {r["word"]: r["n"] for r in words.batch_word_count(spark, odd).collect()}
     assert {r["word"]: r["s"] for r in got.collect()} == {w: 2 * n for w, n in totals.items()}
@@ -281,3 +281,17 @@ def test_labeled_stream_in_update_mode(spark, odd, scratch):
     got = read_latest(spark, out, ["province", "ad_id"])
     assert got.where("label <> 'clicks'").count() == 0
     assert bag(got, ["province", "ad_id", "n"]) == bag(advertising.ad_clicks_by_province(spark, odd))
+
+
+def test_levels_stay_few_and_hold_the_latest_rows(spark, scratch):
+    out, write, want = os.path.join(scratch, "out"), level_writer(["k"], os.path.join(scratch, "out")), {}
+    for batch_id in range(12):
+        rows = [(k if k else None, 100 * batch_id + k) for k in range(batch_id % 5)]
+        if batch_id == 6:
+            write = level_writer(["k"], out)  # as after a restart
+        for _ in range(2 if batch_id in (5, 7) else 1):  # some micro-batches are run again
+            write(spark.createDataFrame(rows, "k long, n long"), batch_id)
+        want |= dict(rows)
+        assert dict(map(tuple, read_latest(spark, out, ["k"]).collect())) == want
+    levels = current_levels(spark.read.parquet(out).inputFiles())
+    assert levels == [(11, 4), (7, 8)]

@@ -2,7 +2,7 @@
 
 A plain ``Window.partitionBy(key).orderBy(seq)`` sends every row of a key to one task,
 and an unkeyed ``Window.orderBy(seq)`` sends the whole table to one task. Here the order
-range is cut into buckets and the work is done in two levels:
+range is cut into buckets of about equal numbers of rows and the work is done in two levels:
 
 1. totals per ``(key, bucket)`` with a partial (map-side) aggregation;
 2. per key, the combined totals of all earlier buckets (the *carry*), over that small
@@ -60,25 +60,41 @@ def running_min(expr: Column, exclusive: bool = False) -> Running:
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
-def bucket_width(df: DataFrame, order_col: str, *, min_buckets: int | None = None,
-                 max_bucket_rows: int = MAX_BUCKET_ROWS) -> tuple[int, int]:
-    """Pick ``(low, width)`` so that buckets of ``width`` order values starting at
-    ``low`` hold about ``max_bucket_rows`` rows each and there are at least
-    ``min_buckets`` of them.
+#: Shares of the rows at which the order range is cut into stretches. A few times far from all others, or a
+#: quiet night, change the width of buckets in their own stretch only; the outer ones hold few rows.
+CUTS = [0.001, *(i / 24 for i in range(1, 24)), 0.999]
 
-    One small aggregate job reads the order column and the driver receives three
-    numbers. (Expressed as scalar subqueries instead, the bounds were recomputed for
-    every branch of the plan that buckets rows, so one eager job is cheaper.)
+#: First order value and bucket width of each stretch of the order range.
+Stretches = list[tuple[int, int]]
+
+
+def even_buckets(df: DataFrame, order_col: str, *, min_buckets: int | None = None,
+                 max_bucket_rows: int = MAX_BUCKET_ROWS) -> Stretches:
+    """Pick buckets of order values that hold about ``max_bucket_rows`` rows each, at least ``min_buckets`` in all.
+
+    One aggregate job reads the order column; the driver receives three numbers and a value
+    for each of :data:`CUTS` from a quantile sketch. (Expressed as scalar subqueries instead, the bounds
+    were recomputed for every branch of the plan that buckets rows, so one eager job is cheaper.)
     """
     if min_buckets is None:
         min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                 F.count(F.lit(1)).alias("n")).first()
+    order = F.col(order_col).cast("long")
+    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n"),
+                 F.percentile_approx(order, CUTS).alias("cuts")).first()
     if row is None or row["lo"] is None:
-        return 0, 1
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    buckets = max(min_buckets, -(-n // max_bucket_rows), 1)
-    return lo, max(1, -(-(hi - lo + 1) // buckets))
+        return [(0, 1)]
+    each = -(-max(min_buckets, -(-row["n"] // max_bucket_rows)) // len(CUTS))
+    starts = sorted({row["lo"], *row["cuts"]})
+    return [(low, max(1, -(-(end - low) // each))) for low, end in zip(starts, [*starts[1:], row["hi"] + 1])]
+
+
+def bucket_of(order: Column, stretches: Stretches) -> Column:
+    """The first order value of the bucket that holds ``order``, which ranks buckets like a number; null for null."""
+    if len(stretches) > 1:
+        middle = len(stretches) // 2
+        return F.when(order < stretches[middle][0], bucket_of(order, stretches[:middle])).otherwise(bucket_of(order, stretches[middle:]))
+    low, width = stretches[0]
+    return order - F.pmod(order - F.lit(low), F.lit(width))
 
 
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: dict[str, Running], *,
@@ -97,11 +113,8 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], aggs: di
     """
     if materialize_input:
         df = materialize(df, "running_input")
-    o0 = order[0]
-    lo, width = bucket_by if bucket_by is not None else bucket_width(df, o0)
-    # A bucket is named by its first order value, which orders buckets like an index.
-    offset = F.col(o0).cast("long") - F.lit(int(lo))
-    bucket = F.col(o0).cast("long") - F.pmod(offset, F.lit(int(width)))
+    stretches = [bucket_by] if bucket_by is not None else even_buckets(df, order[0])
+    bucket = bucket_of(F.col(order[0]).cast("long"), stretches)
     names = list(aggs)
     vals = {f"_v_{i}": aggs[n].expr for i, n in enumerate(names)}
 

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from eventide.operators.running import running_aggregate, running_max, running_min, running_sum
+from eventide.operators.running import bucket_of, even_buckets, running_aggregate, running_max, running_min, running_sum
 from tests.test_orders import _pair_once_rows, sequential_pairs
 
 
@@ -52,3 +52,15 @@ def test_hot_transaction_consume_once(spark):
                for i in range(3000)]
     records += [("cold", 1, 0, 5_000_000), ("cold", 2, 1, 6_000_000)]
     assert _pair_once_rows(spark, records) == sequential_pairs(records)
+
+
+def test_stray_values_leave_buckets_even(spark):
+    usual = F.expr("CASE WHEN id < 90000 THEN id ELSE 5000000 + id * 7 END")  # two busy stretches, far apart
+    strays = spark.createDataFrame([(-(10**17),), (10**17,), (None,)], "t long")
+    df = spark.range(100_000).select(usual.alias("t")).unionByName(strays)
+    stretches = even_buckets(df, "t", min_buckets=48)
+    found = {x["b"]: x["count"] for x in df.groupBy(bucket_of(F.col("t"), stretches).alias("b")).count().collect()}
+    assert found.pop(None) == 1 and len(found) >= 48
+    assert max(found.values()) < 3 * 100_000 / 48
+    bounds = df.where("t IS NOT NULL").groupBy(bucket_of(F.col("t"), stretches).alias("b")).agg(F.min("t").alias("lo"), F.max("t").alias("hi")).orderBy("b").collect()
+    assert all(x["b"] <= x["lo"] for x in bounds) and all(x["hi"] < y["b"] for x, y in zip(bounds, bounds[1:]))

@@ -1,11 +1,10 @@
-"""Licence notices in documents, by a trained classifier of paragraphs.
-
-A multinomial logistic regression over hashed word n-grams names the licence family of every
-paragraph, or none. Its class for text without a licence is fitted on paragraphs of the corpus itself.
-A prediction counts when it is sure enough and when the paragraph also holds most of the word
-pairs of one of the family's notices. Notices may be wrapped: what is classified are the fewest
-neighbouring lines that hold one. Version numbers do not count. The job uses Spark ML and built-in
-functions only.
+"""Licence notices in documents, by a trained classifier of sentences.
+
+A multinomial logistic regression over hashed words and word pairs names the licence family of every
+sentence that speaks of rights, or none. It is fitted on usual notices and on text of the corpus itself,
+which also sets how sure the model must be of a licence. A prediction counts when the sentence holds
+most of the word pairs of one of that family's notices. Notices may be wrapped, and stand behind comment marks;
+version numbers do not count. The job uses Spark ML and built-in functions only.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.pipeline import Pipeline
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.line_quality import bound
@@ -26,39 +25,39 @@ from eventide.session import table_path
 #: Usual notices of each licence family.
 NOTICES = {
     "apache": ["Licensed under the Apache License, Version 2.0.",
-                   "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."],
+                   "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
+                   "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS basis, without warranties or conditions of any kind."],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-            "Released under the BSD License.", "Use of this source code is governed by a BSD-style license."],
+            "Released under the BSD License.", "Use of this source code is governed by a BSD-style license.",
+            "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."],
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "gpl": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-            "Licensed under the GNU GPL version 2."],
+            "Licensed under the GNU GPL version 2.",
+            "You should have received a copy of the GNU General Public License along with this program."],
     "mit": ["Released under the MIT License.", "Licensed under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+            "The software is provided as is, without warranty of any kind, express or implied, including but not limited to the warranties of merchantability, fitness for a particular purpose and noninfringement."],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "reserved": ["All rights reserved."],
 }
-#: Lines without any of these are not scored; every notice has one.
-CUES = ("licens", "reserved", "redistribution", "permission")
-#: Lines that a notice can be wrapped into: one for each word of the longest.
-REACH = max(len(text.split()) for texts in NOTICES.values() for text in texts)
-#: Characters, at most, between the first and the last line of a notice.
-BETWEEN = 2 * max(len(text) for texts in NOTICES.values() for text in texts)
-#: Lines of a document that are looked at together.
-CHUNK = 64
+#: Sentences without any of these are not scored; every notice has one.
+CUES = ("licens", "licenc", "reserved", "redistribution", "permission", "warrant", "endorse")
 #: Paragraphs of the corpus, at most, that the class without a licence is fitted on.
 PLAIN_ROWS = 5_000
 FEATURES = 1 << 14
-SURE = 0.5
-#: Share of a notice's word pairs that a paragraph must hold.
+#: Share of the corpus' own sentences that the model may take for a licence before notices are compared.
+FALSE_ALARMS = 0.001
+#: Share of a notice's word pairs that a sentence must hold.
 CONFIRMED = 0.8
 
 
 def paragraph_words(text: Column) -> Column:
     """Lower-case letters and digits in runs, without version numbers; words parted at a hyphen are joined again."""
-    whole = F.regexp_replace(F.lower(text), r"(?<=\p{L})-[^\p{L}\p{N}]+(?=\p{L})", "-")
+    lower = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    whole = F.regexp_replace(lower, r"(?<=\p{L})-[^\p{L}\p{N}]+(?=\p{L})", "-")
     plain = F.regexp_replace(whole, r"\b(?:version|v)\b|-?v?[0-9]+(?:[.-][0-9]+)*\b", " ")
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
 
@@ -72,21 +71,32 @@ def has_cue(text: Column) -> Column:
     return bound(F.lower(text), lambda lower: reduce(Column.__or__, [F.contains(lower, F.lit(cue)) for cue in CUES]))
 
 
-def cued_runs(docs: DataFrame) -> DataFrame:
-    """``doc_id, line, before, run``: neighbouring lines from ``line`` (from 0) on, as far as a notice
-    can reach, and the line before them. A line without a word ends a run; runs without a cue are left out."""
-    lines = F.concat(F.array(F.lit("")), F.split("text", "\n"))
-    chunk = lambda first: F.struct(first.alias("first"), F.slice("lines", first + 1, CHUNK + REACH).alias("lines"))
-    chunks = (docs.where(has_cue(F.col("text"))).select("doc_id", lines.alias("lines"))
-              .select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.size("lines") - 2, F.lit(CHUNK)), chunk)).alias("chunk"))
-              .select("doc_id", "chunk.*"))
-    wordless = lambda line: ~line.rlike(r"[\p{L}\p{N}]")
-    unbroken = lambda run: F.slice(run, 1, F.coalesce(F.nullif(F.array_position(F.transform(run, wordless), True), F.lit(0)), F.size(run) + 1).cast("int") - 1)
-    start = lambda i: F.struct((F.col("first") + i).alias("line"), F.get("lines", i).alias("before"),
-                               bound(F.slice("lines", i + 2, REACH), unbroken).alias("run"))
-    starts = F.transform(F.sequence(F.lit(0), F.least(F.lit(CHUNK), F.size("lines") - 1) - 1), start)
-    cued = F.filter(starts, lambda x: has_cue(F.array_join(x["run"], " ")))
-    return chunks.select("doc_id", F.explode(cued).alias("start")).select("doc_id", "start.*")
+def sentences(text: Column) -> Column:
+    """A text in pieces that end behind an end mark or a line without a word. Marks before the first word of a line go."""
+    bare = F.regexp_replace(text, r"(?md)^[^\p{L}\p{N}\n]+(?=[\p{L}\p{N}])", "")
+    parted = F.regexp_replace(bare, r"(?md)^[^\p{L}\p{N}\n]*$", "\x01")
+    return F.split(parted, r"(?<=\x01)|(?<=[.!?]\s)(?=\p{Lu})|(?<=[\u3002\uff01\uff1f])")
+
+
+def line_breaks(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
+
+
+def cued_sentences(docs: DataFrame) -> DataFrame:
+    """``doc_id, sentence`` (its number), ``part, line, paragraph``: every sentence with a cue as part 0, and its lines with one.
+
+    A line may hold a notice among others that end without a mark.
+    """
+    found = (docs.where(has_cue(F.col("text"))).select("doc_id", sentences(F.col("text")).alias("sentences"))
+             .withColumn("breaks", F.transform("sentences", line_breaks)))
+    numbered = F.transform("sentences", lambda text, i: F.struct(i.alias("sentence"), text.alias("text")))
+    found = (found.select("doc_id", "breaks", F.explode(F.filter(numbered, lambda x: has_cue(x["text"]))).alias("x"))
+             .select("doc_id", "x.*", F.aggregate(F.slice("breaks", 1, F.col("x.sentence")), F.lit(0), lambda total, n: total + n).alias("first")))
+    leading = line_breaks(F.regexp_extract("text", r"^[^\p{L}\p{N}]*", 0))
+    lines = F.transform(F.split("text", "\n"), lambda text, i: F.struct((i + 1).alias("part"), (F.col("first") + i).alias("line"), text.alias("paragraph")))
+    whole = F.struct(F.lit(0).alias("part"), (F.col("first") + leading).alias("line"), F.col("text").alias("paragraph"))
+    parts = F.when(F.contains("text", F.lit("\n")), F.concat(F.array(whole), F.filter(lines, lambda x: has_cue(x["paragraph"])))).otherwise(F.array(whole))
+    return found.select("doc_id", "sentence", F.explode(parts).alias("x")).select("doc_id", "sentence", "x.*")
 
 
 def terms_of(text: Column) -> Column:
@@ -99,28 +109,39 @@ def with_terms(rows: DataFrame) -> DataFrame:
 
 
 def fit_licenses(docs: DataFrame) -> PipelineModel:
-    """Fit on the notices, and on at most PLAIN_ROWS paragraphs of ``docs`` without a licence as class 0."""
+    """Fit on the notices, and on sentences of at most PLAIN_ROWS paragraphs of ``docs`` without a licence as class 0.
+
+    A fifth of these is kept from the fit. The model's thresholds are set so that it takes no more than FALSE_ALARMS of it for a licence.
+    """
     phrases = "licen[sc]e|all rights reserved|permission is hereby|redistribution and use"
     chosen = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id")).limit(PLAIN_ROWS).distinct()
     plain = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-             .select(F.explode(F.split("text", "\n")).alias("paragraph"))
-             .where((F.trim("paragraph") != "") & ~F.lower("paragraph").rlike(phrases))
-             .orderBy(F.xxhash64("paragraph")).limit(PLAIN_ROWS).withColumn("label", F.lit(0.0)))
+             .select(F.explode(sentences(F.col("text"))).alias("paragraph"))
+             .where(F.col("paragraph").rlike(r"[\p{L}\p{N}]") & ~F.lower("paragraph").rlike(phrases))
+             .orderBy(F.xxhash64("paragraph")).limit(PLAIN_ROWS).withColumn("label", F.lit(0.0)).cache())
+    kept = F.pmod(F.xxhash64(F.lit("kept"), "paragraph"), F.lit(5)) == 0
     notices = docs.sparkSession.createDataFrame(
         [(notice, float(i)) for i, family in enumerate(NOTICES, 1) for notice in NOTICES[family]] + [("", 0.0)],
         "paragraph string, label double")
-    rows = notices.unionByName(plain).withColumn("weight", F.when(F.col("label") > 0, 20.0).otherwise(1.0))
-    return Pipeline(stages=[
+    rows = notices.unionByName(plain.where(~kept)).withColumn("weight", F.when(F.col("label") > 0, 20.0).otherwise(1.0))
+    model = Pipeline(stages=[
         HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True),
         LogisticRegression(weightCol="weight", family="multinomial", regParam=0.001, maxIter=50),
     ]).fit(with_terms(rows).select("terms", "label", "weight"))
+    scores = vector_to_array("probability")
+    alarm = F.array_max(F.slice(scores, 2, len(NOTICES))) / (F.array_max(F.slice(scores, 2, len(NOTICES))) + F.get(scores, F.lit(0)))
+    sure = model.transform(with_terms(plain.where(kept))).agg(F.percentile_approx(alarm, 1 - FALSE_ALARMS)).first()[0]
+    plain.unpersist()
+    sure = min(max(sure or 0.0, 0.5), 0.9)
+    model.stages[-1].setThresholds([1 - sure, *[sure] * len(NOTICES)])
+    return model
 
 
 def find_licenses(docs: DataFrame, model: PipelineModel) -> DataFrame:
     """Licence notices of ``docs(doc_id, text)``: ``doc_id, line, family, probability, paragraph``.
 
-    One row for each notice: its first line, and its lines joined by spaces. Documents without one
-    have no row. Null and empty texts have no lines. Other columns of ``docs`` are ignored.
+    One row for each sentence of a notice: its first line (from 0), and its text. Documents without one
+    have no row; repeated rows have theirs each. Null and empty texts have no sentences. Other columns of ``docs`` are ignored.
     """
     names = F.array(F.lit(None).cast("string"), *map(F.lit, NOTICES))
     # Worked out once here: inside the query, they would be for every comparison.
@@ -128,31 +149,13 @@ def find_licenses(docs: DataFrame, model: PipelineModel) -> DataFrame:
                                                 for texts in NOTICES.values()]).first()
     pairs = F.create_map(*[x for family, notices in zip(NOTICES, known)
                            for x in (F.lit(family), F.array(*[F.array(*map(F.lit, notice)) for notice in notices]))])
-
-    def held(terms: Column) -> Column:
-        """Families of which the terms hold a notice."""
-        most = lambda notice: F.size(F.array_intersect(notice, terms)) >= CONFIRMED * F.size(notice)
-        return F.filter(F.array(*map(F.lit, NOTICES)), lambda family: F.exists(F.element_at(pairs, family), most))
-
-    none = F.array().cast("array<string>")
-
-    def held_by(lines: Column) -> Column:
-        return bound(F.array_join(lines, " "), lambda text: F.when(has_cue(text), bound(terms_of(text), held)).otherwise(none))
-
-    part = lambda first, n: F.slice("run", first, F.greatest(n, F.lit(0)))
-    n = F.col("n")
-    windows = (cued_runs(docs).withColumn("n", F.explode(F.sequence(F.lit(1), F.size("run"))))
-               .where(F.length(F.array_join(part(2, n - 2), " ")) <= BETWEEN)
-               .withColumn("paragraph", F.array_join(part(1, n), " ")).where(has_cue(F.col("paragraph"))))
-    # Fewer lines do not hold the notice, nor do as many that start one line earlier.
-    earlier = F.array_except(held_by(F.concat(F.array("before"), part(1, n - 1))), held_by(F.array("before")))
-    fewer = F.concat(held_by(part(2, n - 1)), held_by(part(1, n - 1)), F.when(n > 1, earlier).otherwise(none))
-    noticed = with_terms(windows).withColumn("held", held(F.col("terms"))).where(F.size("held") > 0)
-    noticed = noticed.withColumn("held", F.array_except("held", fewer)).where(F.size("held") > 0)
-    return (model.transform(noticed).where("prediction > 0").withColumn("family", F.get(names, F.col("prediction").cast("int")))
-            .withColumn("probability", F.array_max(vector_to_array("probability")))
-            .where((F.col("probability") >= SURE) & F.array_contains("held", F.col("family")))
-            .select("doc_id", "line", "family", "probability", "paragraph"))
+    held = F.exists(F.element_at(pairs, F.col("family")), lambda notice: F.size(F.array_intersect(notice, "terms")) >= CONFIRMED * F.size(notice))
+    found = (model.transform(with_terms(cued_sentences(docs))).where("prediction > 0")
+             .withColumn("family", F.get(names, F.col("prediction").cast("int"))).where(held)
+             .withColumn("probability", F.get(vector_to_array("probability"), F.col("prediction").cast("int"))))
+    # A line that holds a notice by itself names its place better than the sentence around it.
+    by_line = F.max("part").over(Window.partitionBy("doc_id", "sentence")) > 0
+    return found.withColumn("by_line", by_line).where((F.col("part") > 0) == F.col("by_line")).select("doc_id", "line", "family", "probability", "paragraph")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

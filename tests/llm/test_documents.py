@@ -221,3 +221,13 @@ def test_empty_tables(spark):
     for operator in (near_duplicate_groups, drop_near_duplicates, repeated_spans, drop_repeated_spans, clean_lines, drop_repeated_lines,
                      lambda x: with_tokens(x, tokenizer_file())):
         assert operator(docs).count() == 0
+
+
+def test_licence_notices_in_odd_places(spark, sf001):
+    model = fit_licenses(spark.read.parquet(os.path.join(sf001, "documents.parquet")))
+    rows = [(1, "Released under the MIT Licence"), (2, "menu\nhome page\nLicensed under CC BY 4.0\nnews and more\nsports" + " word" * 5000),
+            (2, "menu\nhome page\nLicensed under CC BY 4.0\nnews and more\nsports" + " word" * 5000), (None, "# All rights reserved."),
+            (3, "A licence to fish is sold here.\n\nPermission to land was given."), (4, None), (5, " \n")]
+    found = Counter((x.doc_id, x.line, x.family) for x in find_licenses(table(spark, rows), model).collect())
+    assert found == Counter({(1, 0, "mit"): 1, (2, 2, "cc-by"): 2, (None, 0, "reserved"): 1})
+    assert find_licenses(table(spark, []).where("true"), model).count() == 0

@@ -231,3 +231,37 @@ def test_licence_notices_in_odd_places(spark, sf001):
     found = Counter((x.doc_id, x.line, x.family) for x in find_licenses(table(spark, rows), model).collect())
     assert found == Counter({(1, 0, "mit"): 1, (2, 2, "cc-by"): 2, (None, 0, "reserved"): 1})
     assert find_licenses(table(spark, []).where("true"), model).count() == 0
+
+
+def repeated(rows):
+    """Offsets that lines and pairs of sentences of earlier places cover, by a table of all units; ids are distinct and not null."""
+    seen, found = {}, {}
+    plain = lambda x: re.sub(r"\s+", " ", x.lower()).strip(" ")
+    for name, text in sorted(rows):
+        gone = set()
+        for kind, parts, size in (("line", (text or "").split("\n"), 1), ("pair", re.split(r"(?<=[.!?。！？])", text or ""), 2)):
+            start = 0
+            for i, part in enumerate(parts):
+                whole = "".join(parts[i : i + size])
+                unit, place = (kind, plain(whole)), (name, i)
+                if unit[1].strip() and (size == 1 and unit[1] or len(unit[1].split(" ")) >= 8 and i + 1 < len(parts)):
+                    first = seen.setdefault(unit, place)
+                    if first != place and (size == 1 or first[0] != name):
+                        gone |= set(range(start, start + len(whole)))
+                start += len(part) + (kind == "line")
+        found[name] = gone
+    return found
+
+
+def test_passages_repeat_inside_longer_lines_and_wrapped_differently(spark):
+    draw = random.Random(4)
+    words = lambda n: " ".join("".join(draw.choices("abcdeé", k=draw.randint(2, 7))) for _ in range(n))
+    passage = [f"{words(12).capitalize()}{draw.choice('.!?')}" for _ in range(5)]
+    rows = [(i, "\n".join(f"{words(9)}. {words(7)}!" for _ in range(draw.randint(1, 5)))) for i in range(30)]
+    rows += [(100, f"{words(9)}. {' '.join(passage)} {words(9)}."), (101, f"{words(5)}. {' '.join(passage)} {words(30)}"),
+             (102, "\n".join(textwrap.wrap(" ".join(passage), 30))), (103, f"{passage[0]} {passage[0]} {passage[0]}"), (104, "... ... !!!"), (105, "... x. ...")]
+    found = {x.doc_id: x for x in drop_repeated_lines(table(spark, rows)).collect()}
+    want = repeated(rows)
+    assert {i: {k for a, b in x.removed for k in range(a, b)} for i, x in found.items()} == want
+    assert not want[100] and len(want[101]) >= len(" ".join(passage)) and found[102].kept_text == ""
+    assert passage[2] not in found[101].kept_text and found[101].kept_text.startswith(rows[31][1][:8])

@@ -265,3 +265,12 @@ def test_passages_repeat_inside_longer_lines_and_wrapped_differently(spark):
     assert {i: {k for a, b in x.removed for k in range(a, b)} for i, x in found.items()} == want
     assert not want[100] and len(want[101]) >= len(" ".join(passage)) and found[102].kept_text == ""
     assert passage[2] not in found[101].kept_text and found[101].kept_text.startswith(rows[31][1][:8])
+
+
+def test_wrong_decoded_text_stops_the_pipeline(spark, rows, monkeypatch):
+    import corpus_pipeline
+    docs = table(spark, rows).drop("token_ids")
+    assert corpus_pipeline.tokenized(spark, docs, "").select("text").count() == len(rows)
+    monkeypatch.setattr(corpus_pipeline, "with_tokens", lambda docs, _: docs.withColumn("decoded", F.lit("other")))
+    with pytest.raises(Exception, match="a decoded text differs"):
+        corpus_pipeline.tokenized(spark, docs, "").collect()

@@ -8,6 +8,7 @@ that fails can be repeated without those before it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.llm.byte_pairs import tokenizer_file, with_tokens
 from eventide.llm.near_duplicates import drop_near_duplicates
@@ -40,7 +41,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Adds the token ids of every text; the decoded text must equal it, or the job fails."""
     coded = with_tokens(docs, tokenizer_file())
-    return coded.selectExpr("*", "assert_true(decoded = coalesce(text, '')) AS checked").drop("decoded", "checked")
+    checked = F.when(F.col("decoded") == F.coalesce("text", F.lit("")), F.col("text")).otherwise(F.raise_error(F.lit("a decoded text differs")))
+    return coded.withColumn("text", checked).drop("decoded")
 
 
 STAGES = [

@@ -30,7 +30,9 @@ def append_carried(stream: DataFrame, step: Step, out: str, checkpoint: str, **k
     def write(batch: DataFrame, batch_id: int) -> None:
         places = [f"{checkpoint}/carried/{i}" for i in (0, 1)]
         held = batch.sparkSession.read.parquet(places[(batch_id - 1) % 2]) if batch_id else None
-        rows, carried = step(materialize(batch, "micro_batch"), held)
+        staged = f"{checkpoint}/carried/rows"  # one place, which the next micro-batch takes over
+        batch.write.mode("overwrite").parquet(staged)
+        rows, carried = step(batch.sparkSession.read.parquet(staged), held)
         rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
         carried.write.mode("overwrite").parquet(places[batch_id % 2])
 

@@ -385,7 +385,7 @@ def pair_once_stream(orders: DataFrame, notices: DataFrame) -> DataFrame:
         "order_id", F.lit(None).cast("string").alias("pay_channel"))
     recs = receipts(notices).select(
         "tx_id", F.lit(1).alias("side"), F.col("receipt_offset").alias("off"), F.col("receipt_time").alias("t"),
-        F.lit(None).cast("long").alias("order_id"), "pay_channel")
+        F.lit(0).cast("long").alias("order_id"), "pay_channel")  # a null beside them would round large ids
     return keyed_pair_once(pays.unionByName(recs))
 
 

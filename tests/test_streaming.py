@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from eventide import schemas
 from eventide.functions.parsing import readings
 from eventide.plans import advertising, clickstream, marketing, orders, sensors, words
 from eventide.sources.tables import read_log, stream_log
@@ -295,3 +296,11 @@ def test_levels_stay_few_and_hold_the_latest_rows(spark, scratch):
         assert dict(map(tuple, read_latest(spark, out, ["k"]).collect())) == want
     levels = current_levels(spark.read.parquet(out).inputFiles())
     assert levels == [(11, 4), (7, 8)]
+
+
+def test_streamed_pairs_keep_large_order_ids(spark, scratch):
+    large = 2**53 + 1
+    landed = {"order_log": [(1, large, "pay", "a", 10), (2, large + 2, "pay", "b", 11)], "receipt_log": [(3, "a", "x", 12), (4, "b", None, 13)]}
+    for name, rows in landed.items():
+        spark.createDataFrame(rows, schemas.LOGS[name]).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    assert {x.tx_id: x.order_id for x in jobs.match_once_stream(spark, scratch).collect()} == {"a": large, "b": large + 2}

@@ -1 +1 @@
-"""Streaming jobs, per-key state and window operators; runner and changelog result tables."""
+"""Streaming jobs, per-key state and window operators; runner and result tables that merge."""

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.llm.source_mixing import BLOCK_ROWS, fair_period, fair_plan, in_mixed_order, mix_sources
+from eventide.llm.source_mixing import BLOCK_ROWS, fair_slots, flattened_weights, in_mixed_order, mix_sources
 from eventide.llm.toxicity import FactorizationMachine, document_toxicity, drop_toxic, term_slots
 from eventide.llm.vector_search import nearest, whole_vectors
 from eventide.llm.web_archive import chunked, page_records, parse_records, read_archives, unchunked, write_archives
@@ -41,20 +41,23 @@ def test_texts_without_terms_and_labels_of_one_kind(spark):
     assert drop_toxic(docs, model).count() == 3
 
 
-@pytest.mark.parametrize("shares", [{"a": 1}, {"a": 3, "b": 5, "c": 1, None: 1}, {str(i): i for i in range(1, 20)}])
-def test_fair_period_stays_within_one_block(shares):
-    given, total = Counter(), sum(shares.values())
-    for slot, name in enumerate(fair_period(shares), 1):
-        given[name] += 1
-        assert all(abs(given[x] - slot * n / total) < 1 for x, n in shares.items())
-    assert given == shares
+@pytest.mark.parametrize("weights", [[1], [10, *[1] * 20], [0.1, 0.7, 2 ** 0.5, 1e-4], [x ** 0.5 for x in range(1, 200)]])
+def test_sources_stay_within_one_block_of_their_weights(weights):
+    blocks, total = 3_000_000 // BLOCK_ROWS, sum(weights)
+    given, goal = np.zeros(len(weights)), np.array(weights) / total
+    slots = fair_slots(weights, [blocks] * len(weights))
+    for slot, (source, block) in enumerate(slots[:blocks], 1):
+        assert block == given[source]
+        given[source] += 1
+        assert abs(given - slot * goal).max() < 1 + 1e-6
 
 
-def test_plan_fills_every_slot_once():
-    blocks = {"a": 7, "b": 100, "c": 1, None: 13}
-    slots = Counter(start + i // len(places) * period + places[i % len(places)]
-                    for _, first, last, start, period, places in fair_plan({"a": 3, "b": 2, "c": 4, None: 1}, blocks) for i in range(last - first))
-    assert slots == Counter(range(sum(blocks.values())))
+def test_every_block_has_one_slot():
+    blocks = [7, 0, 100, 1, 13]
+    slots = fair_slots([3, 5, 2, 4, 0.3], blocks)
+    assert sorted(slots) == [(i, n) for i, size in enumerate(blocks) for n in range(size)]
+    many = fair_slots([1 + i % 7 for i in range(1000)], [1 + i % 50 for i in range(1000)])
+    assert len(set(many)) == sum(1 + i % 50 for i in range(1000))
 
 
 def test_mixture_holds_every_row(spark):
@@ -66,6 +69,20 @@ def test_mixture_holds_every_row(spark):
     assert abs(early["a"] - early["b"]) <= BLOCK_ROWS
     assert Counter(map(tuple, in_mixed_order(docs, {"a": 1}).collect())) == Counter(map(tuple, docs.collect()))
     assert mix_sources(docs.where("doc_id < 0"), {}).count() == 0
+    assert in_mixed_order(docs.where("doc_id < 0"), {}).count() == 0
+
+
+def test_mixture_of_many_sources_keeps_all_weights(spark, monkeypatch):
+    monkeypatch.setattr("eventide.llm.source_mixing.BLOCK_ROWS", 1)
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, NULL, CONCAT('s', id % 300)) AS source")
+    weights = flattened_weights(docs, 1)
+    assert len(weights) == 201
+    rows = in_mixed_order(docs, weights).select("source", F.spark_partition_id().alias("part")).collect()
+    assert [x.part for x in rows] == sorted(x.part for x in rows)
+    given = Counter()
+    for place, row in enumerate(rows[:11_700], 1):  # here the first source runs out
+        given[row.source] += 1
+        assert abs(given[row.source] - place * weights[row.source] / 12_000) < 1
 
 
 def test_search_equals_all_scores(spark):

@@ -24,7 +24,7 @@ from eventide.session import ship_package, table_path
 #: How byte-level vocabularies of this family cut a text into pieces.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces whose tokens a worker remembers: up to twice as many.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 16
 #: Rows that are encoded and handed back at a time.
 STEP_ROWS = 200
 

@@ -80,10 +80,17 @@ def _matrix(frame: pd.DataFrame) -> np.ndarray:
 
 
 def _blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Regions, or at most BLOCK sorted neighbours of a large one."""
-    for region in sorted_groups(frames, "region"):
-        for start in range(0, len(region), BLOCK):
-            yield region.iloc[start : start + BLOCK]
+    """Regions, or at most BLOCK sorted neighbours of a large one. No more than a block waits for its next rows."""
+    held = None
+    for frame in frames:
+        frame = frame if held is None else pd.concat([held, frame], ignore_index=True)
+        starts = [*(frame["region"] != frame["region"].shift()).to_numpy().nonzero()[0].tolist(), len(frame)]
+        cuts = [cut for start, end in zip(starts, starts[1:]) for cut in range(start, end, BLOCK)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield frame.iloc[start:end]
+        held = frame.iloc[cuts[-1]:].copy() if cuts else None
+    if held is not None:
+        yield held
 
 
 def _typical(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -222,7 +229,9 @@ def near_duplicate_groups(docs: DataFrame, *, percent: int = 85) -> DataFrame:
                .select("region", "set_id", F.when(F.col("count") > BLOCK, F.col("below")).alias("below")))
     crowded = materialize(crowded.join(sets.select("set_id", "signature"), "set_id"), "regions")
 
-    in_order = lambda rows: rows.repartitionByRange("region", "below").sortWithinPartitions("region", "below", "set_id")
+    # A large region may be dealt over several tasks, even where all its signatures are equal; a small one stays whole.
+    finest = F.when(F.col("below").isNotNull(), F.col("set_id"))
+    in_order = lambda rows: rows.repartitionByRange("region", "below", finest).sortWithinPartitions("region", "below", "set_id")
     large = crowded.where("below is not null")
     hubs = (in_order(large).select("region", "set_id", "signature")
             .mapInPandas(_typical, "region long, agreement int, set_id binary, signature binary")

@@ -6,7 +6,7 @@ the row after the exchange (``spark_partition_id()``), so placement can be check
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,19 +30,9 @@ def shuffle_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
             .drop("_route").withColumn("part_id", F.spark_partition_id()))
 
 
-def _route_values(spark, n: int) -> list[int]:
-    """For each target partition k < n, a long value that ``repartition(n, col)`` sends to k.
-
-    Found by partitioning a small range of longs the same way; the driver receives n values.
-    """
-    span = 64 * n
-    while True:
-        probe = (spark.range(0, span).repartition(n, "id")
-                 .groupBy(F.spark_partition_id().alias("p")).agg(F.min("id").alias("v")))
-        found = {r["p"]: r["v"] for r in probe.collect()}
-        if len(found) == n:
-            return [found[k] for k in range(n)]
-        span *= 4
+def _position(row_id: Column) -> Column:
+    """Place of a row in its partition, from 0, out of its ``monotonically_increasing_id``."""
+    return row_id.bitwiseAND(F.lit((1 << 33) - 1))
 
 
 def rebalance(df: DataFrame, n: int) -> DataFrame:
@@ -51,7 +41,7 @@ def rebalance(df: DataFrame, n: int) -> DataFrame:
     Rows are numbered globally without moving them: per-input-partition counts (one
     number per input partition reaches the driver) give each partition its starting
     number, and a row's number is that start plus its position. Row number modulo ``n``
-    is its target, reached through a hash exchange on a routing value known to land there.
+    is its partition.
     """
     spark = df.sparkSession
     tagged = df.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
@@ -64,18 +54,22 @@ def rebalance(df: DataFrame, n: int) -> DataFrame:
         return df.withColumn("part_id", F.spark_partition_id())
     # One row per input partition: small by construction, so it is broadcast.
     start_of = spark.createDataFrame(starts, "_pid int, _start long")
-    routes = F.array(*[F.lit(v).cast("long") for v in _route_values(spark, n)])
-    position = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    target = F.pmod(F.col("_start") + position, F.lit(n))
-    return (tagged.join(F.broadcast(start_of), "_pid")
-            .withColumn("_route", F.element_at(routes, (target + 1).cast("int")))
-            .repartition(n, "_route").drop("_pid", "_mid", "_start", "_route")
-            .withColumn("part_id", F.spark_partition_id()))
+    target = F.pmod(F.col("_start") + _position(F.col("_mid")), F.lit(n)).cast("int")
+    return (tagged.join(F.broadcast(start_of), "_pid").repartitionById(n, target)
+            .drop("_pid", "_mid", "_start").withColumn("part_id", F.spark_partition_id()))
 
 
 def rescale(df: DataFrame, n: int) -> DataFrame:
-    """Change the partition count to ``n``: merge neighbouring partitions without a
-    shuffle when shrinking, spread round-robin when growing."""
+    """Change the partition count to ``n`` so that each partition exchanges rows with few others.
+
+    When shrinking, neighbouring partitions are merged without a shuffle. When growing, each
+    one deals its rows in turn over its own share of the new ones, which no other feeds
+    (where ``n`` is no multiple of the old count, shares differ by one partition).
+    """
     current = df.rdd.getNumPartitions()
-    moved = df.coalesce(n) if n < current else df.repartition(n)
-    return moved.withColumn("part_id", F.spark_partition_id())
+    if n <= current:
+        return df.coalesce(n).withColumn("part_id", F.spark_partition_id())
+    tagged = df.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+    first, end = (F.floor((F.col("_pid") + i) * n / max(1, current)) for i in (0, 1))
+    target = (first + F.pmod(_position(F.col("_mid")), end - first)).cast("int")
+    return tagged.repartitionById(n, target).drop("_pid", "_mid").withColumn("part_id", F.spark_partition_id())

@@ -105,26 +105,21 @@ def page_views_running(spark: SparkSession, folder: str) -> DataFrame:
             .select("log_offset", F.col("n").cast("long").alias("n")))
 
 
-def running_distinct_count(events: DataFrame, key: str, order: str, seen: DataFrame | None = None) -> DataFrame:
+def running_distinct_count(events: DataFrame, key: str, order: str, firsts: DataFrame | None = None, before: int = 0) -> DataFrame:
     """On every row, in ``order``, the number of distinct ``key`` values seen so far.
 
     Each key's first row is found by an aggregation (partial, so a hot key costs one
     row), then a global running sum counts first rows at or before each row. The first
     rows travel as extra marker rows, sorted before an event at the same position.
-    ``seen`` holds distinct values of earlier events, which count but are not new: their
-    number is one more marker row, without a position and so before all others.
+    Where earlier events had ``before`` values, ``firsts`` holds the first rows of the new ones.
     """
-    firsts = events.groupBy(key).agg(F.min(order).alias(order))
-    if seen is not None:
-        firsts = firsts.join(seen.withColumnRenamed(key, "_seen"), F.col(key).eqNullSafe(F.col("_seen")), "left_anti")
-    firsts = firsts.select(order, key, F.lit(1).cast("long").alias("_first"), F.lit(0).alias("_is_event"))
-    if seen is not None:
-        firsts = firsts.unionByName(seen.agg(F.count(F.lit(1)).alias("_first"), F.lit(0).alias("_is_event")),
-                                    allowMissingColumns=True)
+    if firsts is None:
+        firsts = events.groupBy(key).agg(F.min(order).alias(order))
+    firsts = firsts.select(order, key, F.lit(1).alias("_first"), F.lit(0).alias("_is_event"))
     marked = events.select(order, key, F.lit(0).alias("_first"), F.lit(1).alias("_is_event"))
     counted = global_running_aggregate(marked.unionByName(firsts), [order, "_is_event"],
                                        {"n": running_sum(F.col("_first"))}, materialize_input=True)
-    return counted.where(F.col("_is_event") == 1).select(order, key, F.col("n").cast("long").alias("n"))
+    return counted.where(F.col("_is_event") == 1).select(order, key, (F.col("n") + before).cast("long").alias("n"))
 
 
 def unique_visitors_running(spark: SparkSession, folder: str) -> DataFrame:

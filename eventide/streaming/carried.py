@@ -1,7 +1,7 @@
 """Streams whose micro-batches go through the batch operators, with a table carried from one to the next.
 
 The operators split hot keys over tasks, so a micro-batch may hold one key only and be as large as a whole
-log. What later micro-batches need (totals per key, users seen, open sessions) is a table in the stream's
+log. What later micro-batches need (totals per key, open sessions) is a table in the stream's
 checkpoint folder. It has two places that take turns: a micro-batch reads what the one before it left and
 writes the other place. A micro-batch that is run again therefore finds the same input and replaces its own output.
 """
@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.operators.running import Running, running_aggregate
 from eventide.operators.windows import gap_sessions
-from eventide.plans.clickstream import running_distinct_count
 from eventide.session import materialize
 from eventide.streaming.runner import drain
 
@@ -58,17 +57,6 @@ def running_step(keys: list[str], order: list[str], aggs: dict[str, Running]) ->
     return step
 
 
-def distinct_step(key: str, order: str) -> Step:
-    """On every row the number of distinct ``key`` values so far; the values seen are carried on."""
-
-    def step(batch: DataFrame, held: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        values = batch.select(key)
-        return (running_distinct_count(batch, key, order, seen=held),
-                (values if held is None else values.unionByName(held)).distinct())
-
-    return step
-
-
 def session_step(gap_us: int) -> Step:
     """Sessions per word of lines ``(received_at, word)``, each once, when a line after its end has arrived.
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.parsing import readings, tokens, with_reading
 from eventide.functions.time import millis_to_ts, seconds_to_ts, with_event_time
@@ -23,8 +24,9 @@ from eventide.plans.orders import MATCH_COLUMNS, payments, receipts
 from eventide.plans.words import tokenize, word_totals
 from eventide.session import new_run_dir
 from eventide.sources.tables import stream_log
-from eventide.streaming.carried import Step, append_carried, distinct_step, running_step, session_step
+from eventide.streaming.carried import Step, append_carried, running_step, session_step
 from eventide.streaming.runner import append_to_files, drain, read_files, read_latest, upsert_levels
+from eventide.streaming.seen import append_distinct
 from eventide.streaming.stateful import (PAIR_OUT, RUNNING_COUNT_OUT, RUNNING_MAX_OUT, keyed_pair_once,
                                          keyed_running_count, keyed_running_max)
 from eventide.streaming.windows import COUNT_WINDOW_OUT, count_window_stream, timed_tokens, window_counts
@@ -291,16 +293,17 @@ def page_views_running_stream(spark: SparkSession, folder: str) -> DataFrame:
                     "log_offset long, n long")
 
 
-def visitor_counter(clicks: DataFrame) -> tuple[DataFrame, Step]:
+def visitor_counter(clicks: DataFrame, out: str, checkpoint: str, **kw) -> StreamingQuery:
     """Every page view with the number of distinct visitors so far, remembered for the whole stream."""
-    return (page_view_rows(clicks).select("log_offset", "user_id").dropDuplicates(["log_offset"]),
-            distinct_step("user_id", "log_offset"))
+    views = page_view_rows(clicks).select("log_offset", "user_id").dropDuplicates(["log_offset"])
+    return append_distinct(views, "user_id", "log_offset", out, checkpoint, **kw)
 
 
 def unique_visitors_running_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The number of distinct visitors on every page view while the clickstream streams in."""
-    return _carried(spark, "unique_visitors_running_stream", *visitor_counter(stream_log(spark, folder, "user_behavior")),
-                    "log_offset long, user_id long, n long").select("log_offset", "user_id", "n")
+    out, ckpt = _paths(spark, "unique_visitors_running_stream")
+    visitor_counter(stream_log(spark, folder, "user_behavior"), out, ckpt)
+    return read_files(spark, out, "log_offset long, user_id long, n long").select("log_offset", "user_id", "n")
 
 
 def highest_levels(rd: DataFrame) -> tuple[DataFrame, Step]:

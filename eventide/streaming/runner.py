@@ -63,6 +63,16 @@ def merged_levels(batch_id: int) -> list[Level]:
     return found
 
 
+def levels_before(batch_id: int) -> list[Level]:
+    """The levels that cover all micro-batches before this one: one for each 1 of its binary number."""
+    found, end = [], batch_id
+    while end:
+        size = end & -end
+        found.append((end - 1, size))
+        end -= size
+    return found
+
+
 def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Each key's row of the latest micro-batch, with ``batch_id``."""
     values = [name for name in rows.columns if name not in keys and name != "merged"]
@@ -126,6 +136,11 @@ def read_latest(spark: SparkSession, out: str, keys: list[str], schema: str | No
         if schema is None or error.getCondition() not in _NOTHING_WRITTEN:
             raise
         return spark.createDataFrame([], schema)
+    return read_levels(spark, out, levels, keys)
+
+
+def read_levels(spark: SparkSession, out: str, levels: list[Level], keys: list[str]) -> DataFrame:
+    """Per key, the row of the latest micro-batch in the given levels."""
     rows = spark.read.option("basePath", out).parquet(*[_level_path(out, level) for level in levels])
     return _latest(rows, keys).drop("batch_id")
 

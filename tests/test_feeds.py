@@ -100,6 +100,14 @@ def test_rescale_shrinks_without_shuffle(spark, odd):
     assert _rows(out, src.columns) == _rows(src, src.columns)
 
 
+def test_rescale_feeds_own_share_of_new_partitions(spark):
+    from eventide.operators.partitioning import rescale
+    src = spark.range(0, 300, 1, 3).withColumn("origin", F.spark_partition_id())
+    found = rescale(src, 7).groupBy("origin", "part_id").count().collect()
+    assert {x["part_id"]: x["origin"] for x in found} == {0: 0, 1: 0, 2: 1, 3: 1, 4: 2, 5: 2, 6: 2}
+    assert len(found) == 7 and max(x["count"] for x in found) <= 50
+
+
 def test_union_of_any_number_of_feeds(spark, odd):
     from eventide.operators.combine import union_all
     a = read_log(spark, odd, "text_lines")

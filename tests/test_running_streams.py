@@ -10,6 +10,8 @@ from eventide.plans import advertising, clickstream, sensors, words
 from eventide.sources.tables import read_log
 from eventide.streaming import jobs
 from eventide.streaming.carried import append_carried
+from eventide.streaming.runner import current_levels
+from eventide.streaming.seen import append_distinct
 from tests.test_streaming import _two_runs, bag
 
 
@@ -49,15 +51,37 @@ def test_stream_equals_batch(spark, odd, stream, batch):
 CARRIED = [
     ("ad_click_log", jobs.click_totals, advertising.ad_clicks_running),
     ("user_behavior", jobs.page_view_counter, clickstream.page_views_running),
-    ("user_behavior", jobs.visitor_counter, clickstream.unique_visitors_running),
     ("sensor_feed", lambda s: jobs.folded_readings(readings(s)),
      lambda spark, d: sensors.sensor_running_reduce(spark, d).withColumnRenamed("vc", "highest")),
     ("text_lines", jobs.word_sessions, closed(words.session_window_word_stats, "session_end", True)),
 ]
 
 
-@pytest.mark.parametrize("table,build,batch", CARRIED, ids=["clicks", "page views", "visitors", "levels", "sessions"])
+@pytest.mark.parametrize("table,build,batch", CARRIED, ids=["clicks", "page views", "levels", "sessions"])
 def test_carried_values_survive_restart(spark, odd, scratch, table, build, batch):
     out = _two_runs(spark, scratch, odd, table, lambda s, o, c: append_carried(*build(s), o, c))
     want = batch(spark, odd)
     assert bag(spark.read.parquet(out), want.columns) == bag(want)
+
+
+def test_visitors_seen_survive_restart(spark, odd, scratch):
+    out = _two_runs(spark, scratch, odd, "user_behavior", jobs.visitor_counter)
+    want = clickstream.unique_visitors_running(spark, odd)
+    assert bag(spark.read.parquet(out), want.columns) == bag(want)
+
+
+def test_only_touched_bitmaps_are_written(spark, scratch):
+    batches = [[1, 2, None, 1], [-5, 0, 40_000, 2], [None, 2, 3], [3, 1 << 40, -(1 << 40), 32_768, 32_769], [9, 9]]
+    source, out, ckpt = (f"{scratch}/{name}" for name in ("in", "out", "ckpt"))
+    seen, want = set(), []
+    for i, users in enumerate(batches):
+        rows = [(10 * i + j, user) for j, user in enumerate(users)]
+        spark.createDataFrame(rows, "at long, user long").coalesce(1).write.mode("append").parquet(source)
+        for at, user in rows:
+            seen.add(user)
+            want.append((at, user, len(seen)))
+        append_distinct(spark.readStream.schema("at long, user long").parquet(source), "user", "at", out, ckpt)
+    assert sorted(map(tuple, spark.read.parquet(out).select("at", "user", "n").collect())) == want
+    blocks = f"{ckpt}/seen/blocks"
+    assert current_levels(spark.read.parquet(blocks).inputFiles()) == [(4, 1), (3, 4)]
+    assert spark.read.parquet(f"{blocks}/batch_id=4").count() == 1

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventide.plans.sensors import READINGS_CTE, sensor_readings
 from eventide.session import materialize, new_run_dir
 from eventide.sinks.folder import json_lines_writer
+from eventide.sinks.published import publish, read_published
 from eventide.sinks.writers import (IndexClient, KeyValueClient, index_documents, kafka_messages, latest_json_by_key, write_jdbc,
                                     write_kafka, write_key_values, write_labeled, write_per_task)
 
@@ -63,6 +64,13 @@ def sensor_partition_sink(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("log_offset long, id string, ts long, vc int").json(out)
 
 
+def sensor_published_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings delivered as a whole: none is visible before all are written. Returns what was published."""
+    out = new_run_dir(spark, "sensor_published_sink")
+    publish(sensor_readings(spark, folder), out)
+    return read_published(spark, out, "log_offset long, id string, ts long, vc int")
+
+
 def latest_readings(readings: DataFrame) -> DataFrame:
     """Per sensor, the JSON of its latest reading (largest offset): ``(key, value)``."""
     return latest_json_by_key(readings, "id", "log_offset", READING_COLUMNS)

@@ -138,13 +138,13 @@ class ShardedSensorSource(DataSource):
         return ShardedSensorStreamReader(*self._args())
 
 
-def register(spark) -> None:
-    """Make the source known to the session. Its code travels with it: the processes in which Spark plans a
+def register(spark, source: type[DataSource] = ShardedSensorSource) -> None:
+    """Make a source or sink known to the session. Its code travels with it: the processes in which Spark plans a
     stream have neither this package nor files sent to executors."""
     package = sys.modules[__name__.split(".")[0]]
     cloudpickle.register_pickle_by_value(package)
     try:
-        spark.dataSource.register(ShardedSensorSource)
+        spark.dataSource.register(source)
     finally:
         cloudpickle.unregister_pickle_by_value(package)
 

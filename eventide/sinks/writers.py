@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.json import json_payload
 from eventide.session import ship_package
-from eventide.streaming.runner import drain
+from eventide.streaming.runner import drain, level_path
 
 
 # --- labeled result table ------------------------------------------------------------
@@ -34,14 +34,14 @@ def write_labeled(df: DataFrame, out: str, label: str | None, mode: str = "appen
 
 
 def stream_labeled(stream: DataFrame, out: str, label: str | None, checkpoint: str, output_mode: str = "append", **kw):
-    """Streaming form: append mode uses the file sink; update mode writes each
-    micro-batch's changed rows to ``out/batch_id=<n>``."""
+    """Streaming form: append mode uses the file sink; update mode keeps each micro-batch's
+    changed rows as a level of its own, for :func:`eventide.streaming.runner.read_latest`."""
     rows = labeled(stream, label)
     if output_mode == "append":
         return drain(rows.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, **kw)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(level_path(out, (batch_id, 1)))
 
     return drain(rows.writeStream.outputMode(output_mode).foreachBatch(write), checkpoint, **kw)
 

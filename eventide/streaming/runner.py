@@ -50,7 +50,7 @@ def append_to_files(stream: DataFrame, out: str, checkpoint: str, **kw) -> Strea
 Level = tuple[int, int]
 
 
-def _level_path(out: str, level: Level) -> str:
+def level_path(out: str, level: Level) -> str:
     return f"{out}/batch_id={level[0]}/merged={level[1]}"
 
 
@@ -88,13 +88,13 @@ def level_writer(keys: list[str], out: str) -> Callable[[DataFrame, int], None]:
         merged = merged_levels(batch_id)
         rows = batch
         if merged:
-            held = batch.sparkSession.read.option("basePath", out).parquet(*[_level_path(out, level) for level in merged])
+            held = batch.sparkSession.read.option("basePath", out).parquet(*[level_path(out, level) for level in merged])
             rows = _latest(held.drop("merged").unionByName(batch.withColumn("batch_id", F.lit(batch_id))), keys).drop("batch_id")
         level = (batch_id, 1 << len(merged))
-        rows.write.mode("overwrite").parquet(_level_path(out, level))
+        rows.write.mode("overwrite").parquet(level_path(out, level))
         # What the micro-batch before this one merged is needed no more: that one is complete.
         for old in written.intersection(merged_levels(batch_id - 1) if batch_id else []):
-            files, path = filesystem(_level_path(out, old))
+            files, path = filesystem(level_path(out, old))
             files.delete_dir(path)
             written.discard(old)
         written.add(level)
@@ -141,7 +141,7 @@ def read_latest(spark: SparkSession, out: str, keys: list[str], schema: str | No
 
 def read_levels(spark: SparkSession, out: str, levels: list[Level], keys: list[str]) -> DataFrame:
     """Per key, the row of the latest micro-batch in the given levels."""
-    rows = spark.read.option("basePath", out).parquet(*[_level_path(out, level) for level in levels])
+    rows = spark.read.option("basePath", out).parquet(*[level_path(out, level) for level in levels])
     return _latest(rows, keys).drop("batch_id")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import tumbling_bounds_seconds
+from eventide.operators.distinct import distinct_events
 from eventide.operators.running import running_aggregate, running_max, running_sum
 from eventide.sources.tables import read_log
 
@@ -63,7 +64,7 @@ def credited_purchases(clicks: DataFrame, purchases: DataFrame) -> DataFrame:
 def ad_purchase_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks of every ad, and the purchases and buyers whose latest click before was on it."""
     clicks = read_log(spark, folder, "ad_click_log")
-    purchases = read_log(spark, folder, "user_behavior").where("behavior = 'buy'").dropDuplicates(["log_offset"])
+    purchases = distinct_events(read_log(spark, folder, "user_behavior").where("behavior = 'buy'"))
     credited = (credited_purchases(clicks, purchases).where("ad_id IS NOT NULL").groupBy("ad_id")
                 .agg(F.count(F.lit(1)).alias("purchases"), F.count_distinct("user_id").alias("buyers")))
     return (clicks.groupBy("ad_id").agg(F.count(F.lit(1)).alias("clicks")).join(credited, "ad_id", "left")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.time import tumbling_bounds_seconds, utc_day
+from eventide.functions.time import tumbling_bounds_seconds, tumbling_start_seconds, utc_day
+from eventide.operators.distinct import distinct_events, distinct_shares, task_count
 from eventide.operators.running import global_running_aggregate, running_sum
 from eventide.operators.windows import gap_sessions
 from eventide.sources.tables import read_log
@@ -28,7 +29,7 @@ def page_view_rows(clicks: DataFrame) -> DataFrame:
 
 def page_view_events(clicks: DataFrame) -> DataFrame:
     """One row per distinct page-view event: ``log_offset``, ``user_id``, ``ts``."""
-    return page_view_rows(clicks).select("log_offset", "user_id", "ts").dropDuplicates(["log_offset"])
+    return distinct_events(page_view_rows(clicks).select("log_offset", "user_id", "ts"))
 
 
 def count_page_views(clicks: DataFrame) -> DataFrame:
@@ -129,14 +130,19 @@ def unique_visitors_running(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_items_by_page_views_hourly(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """The ``k`` items with most page views of every event-time hour; of equal items the smaller id comes first."""
-    start, end = tumbling_bounds_seconds(F.col("ts"), HOUR)
-    bounds = ["window_start", "window_end"]
-    counts = (page_view_rows(read_log(spark, folder, "user_behavior")).dropDuplicates(["log_offset"])
-              .groupBy(start.alias(bounds[0]), end.alias(bounds[1]), "item_id").agg(F.count(F.lit(1)).alias("n")))
-    order = Window.partitionBy(*bounds).orderBy(F.desc("n"), "item_id")
+    """The ``k`` items with most page views of every event-time hour; of equal items the smaller id comes first.
+
+    Views are counted within each share of the offsets first, so a hot item sends one row per share and hour.
+    """
+    hour = tumbling_start_seconds(F.col("ts"), HOUR).alias("hour")
+    views = page_view_rows(read_log(spark, folder, "user_behavior")).select("log_offset", "item_id", hour)
+    tasks = task_count(views)
+    counts = (distinct_shares(views, tasks).groupBy("share", "hour", "item_id").agg(F.count(F.lit(1)).alias("n"))
+              .repartition(tasks, "hour", "item_id").groupBy("hour", "item_id").agg(F.sum("n").alias("n")))
+    order = Window.partitionBy("hour").orderBy(F.desc("n"), "item_id")
+    start, end = tumbling_bounds_seconds(F.col("hour"), HOUR)
     return (counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select(*bounds, "rank", "item_id", "n"))
+            .select(start.alias("window_start"), end.alias("window_end"), "rank", "item_id", "n"))
 
 
 def item_purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +170,7 @@ def item_purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def user_sessions(spark: SparkSession, folder: str, gap_s: int = 1800) -> DataFrame:
     """Visits of every user, separated by more than ``gap_s`` seconds without an event, with their events,
     page views and purchases."""
-    events = read_log(spark, folder, "user_behavior").dropDuplicates(["log_offset"])
+    events = distinct_events(read_log(spark, folder, "user_behavior").select("log_offset", "user_id", "behavior", "ts"))
     behavior = F.col("behavior")
     sessions = gap_sessions(events.withColumn("t", F.col("ts") * 1_000_000), ["user_id"], "t", gap_s * 1_000_000, {
         "events": F.lit(1), "page_views": F.when(behavior == "pv", 1).otherwise(0),

@@ -9,17 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.distinct import distinct_events
 from eventide.operators.running import running_aggregate, running_sum
 from eventide.sources.tables import read_log
 
 KEYS = ["channel", "behavior"]
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per ``log_offset``; replayed copies are equal, so any copy serves."""
-    return events.dropDuplicates(["log_offset"])
-
-
 def count_by(events: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct events per ``keys``."""
     return events.groupBy(*keys).agg(F.count_distinct("log_offset").alias("n"))

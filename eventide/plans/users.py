@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import millis_to_ts, seconds_to_ts, tumbling_bounds_seconds
+from eventide.operators.distinct import distinct_events
 from eventide.sources.tables import read_log
 
 
@@ -37,7 +38,7 @@ def user_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
             .unionByName(events("marketing_events", only("behavior", installs="install"), millis_to_ts(F.col("ts_ms"))))
             .unionByName(events("login_log", only("status", failed_logins="fail"))))
     counts = ["page_views", "purchases", "ad_clicks", "installs", "failed_logins"]
-    return rows.dropDuplicates(["log_offset"]).groupBy("user_id").agg(
+    return distinct_events(rows).groupBy("user_id").agg(
         *[F.count_if(F.col("kind").eqNullSafe(kind)).alias(kind) for kind in counts],
         F.min("at").alias("first_seen"), F.max("at").alias("last_seen"))
 
